@@ -45,7 +45,7 @@ def _accepted(feed: DataFrame, categories: DataFrame) -> DataFrame:
 def _stored_keys(stored: DataFrame) -> DataFrame:
     """One row per stored (store, name) with the brand of its first product."""
     return (stored.groupBy("store", F.col("name").alias("nome"))
-                  .agg(F.min_by("brand", "product_id").alias("_stored_brand"))
+                  .agg(F.min_by(F.coalesce("brand", F.lit("")), "product_id").alias("_stored_brand"))
                   .withColumn("_stored", F.lit(True)))
 
 

@@ -1,7 +1,9 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""All reference SQL statements (DuckDB dialect), keyed by job name.
 
-Each constant is a query over views named like the stored tables; the tests
-compare the Spark job with it.
+The statements live beside the jobs they describe; this module only
+gathers them for the tests.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from shelfprice.plans import catalogue, loads, reports
+
+ORACLE_SQL: dict[str, str] = {**reports.ORACLE_SQL, **loads.ORACLE_SQL, **catalogue.ORACLE_SQL}

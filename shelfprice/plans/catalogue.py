@@ -145,3 +145,85 @@ def catalogue_extract(spark: SparkSession, root: str) -> DataFrame:
     feed = catalogue_extract_job(t.sitemap_docs, t.shop_pages, t.category_rules, t.blocked_terms,
                                  new_run_dir(spark, "catalogue_extract") + "/feed")
     return feed.select(*FEED_COLUMNS)
+
+
+# ----- reference SQL (DuckDB): a regex reading of the documents, independent of the XML parser -----
+
+_NAME = "[A-Za-z_][A-Za-z0-9_.-]*"
+
+_DOCS = rf"""docs AS (
+  SELECT doc_id, store, url AS doc_url, xml,
+         regexp_extract(xml, '^(?:\s|<\?[^>]*\?>)*<(?:{_NAME}:)?({_NAME})', 1) AS root
+  FROM sitemap_docs WHERE xml IS NOT NULL),
+entries AS (
+  SELECT doc_id, store, doc_url, root,
+         regexp_extract_all(xml, '<(?:{_NAME}:)?loc>([^<]*)</(?:{_NAME}:)?loc>', 1) AS locs
+  FROM docs WHERE regexp_matches(xml, '</(?:{_NAME}:)?' || root || '>\s*$')),
+locs AS (
+  SELECT doc_id, store, doc_url, root, CAST(generate_subscripts(locs, 1) AS INTEGER) AS position,
+         regexp_replace(replace(unnest(locs), '&amp;', '&'), '^\s+|\s+$', '', 'g') AS url
+  FROM entries)"""
+
+SITEMAP_URLS_SQL = f"WITH {_DOCS} SELECT doc_id, store, position, url FROM locs WHERE root = 'urlset'"
+
+SITEMAP_INDEX_LINKS_SQL = f"""WITH {_DOCS}
+SELECT doc_id, store, position, url AS child_url FROM locs WHERE root = 'sitemapindex' AND contains(url, 'product')"""
+
+FILTER_PRODUCT_URLS_SQL = f"""WITH {_DOCS}
+SELECT doc_id, store, position, url FROM locs WHERE root = 'urlset' AND contains(lower(url), '/p')"""
+
+EXCLUDE_BLOCKED_URLS_SQL = f"""WITH {_DOCS}
+SELECT doc_id, store, position, url FROM locs l WHERE root = 'urlset'
+  AND NOT EXISTS (SELECT 1 FROM blocked_terms b WHERE contains(lower(l.url), b.term))"""
+
+_CLASSIFIED = f"""{_DOCS},
+classified AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT l.doc_id, l.store, l.position, l.url, r.category, CAST(r.priority AS INTEGER) AS priority,
+           row_number() OVER (PARTITION BY l.doc_id, l.position ORDER BY r.priority) AS rn
+    FROM locs l JOIN category_rules r ON contains(lower(l.url), r.pattern) WHERE l.root = 'urlset')
+  WHERE rn = 1),
+passing AS (
+  SELECT * FROM locs l WHERE root = 'urlset' AND contains(lower(url), '/p')
+    AND NOT EXISTS (SELECT 1 FROM blocked_terms b WHERE contains(lower(l.url), b.term))),
+selected AS (
+  SELECT DISTINCT p.store, p.url, c.category FROM passing p JOIN classified c USING (doc_id, position)),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY store, url ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM shop_pages WHERE status = 200) WHERE rn = 1)"""
+
+CLASSIFY_URLS_SQL = f"WITH {_CLASSIFIED} SELECT doc_id, store, position, url, category, priority FROM classified"
+
+ATTACH_PAGES_SQL = f"""WITH {_CLASSIFIED}
+SELECT s.store, s.url, s.category, l.page_id, l.fetched_at FROM selected s JOIN latest l USING (store, url)"""
+
+SITEMAP_COVERAGE_SQL = f"""WITH {_CLASSIFIED}
+SELECT s.store, s.url, s.category,
+       (SELECT count(*) FROM shop_pages p WHERE p.store = s.store AND p.url = s.url AND p.status <> 200) AS n_failed
+FROM selected s
+WHERE NOT EXISTS (SELECT 1 FROM shop_pages p WHERE p.store = s.store AND p.url = s.url AND p.status = 200)"""
+
+UNCLASSIFIED_PRODUCT_URLS_SQL = f"""WITH {_CLASSIFIED}
+SELECT store, url, count(*) AS n_listed FROM passing p
+WHERE NOT EXISTS (SELECT 1 FROM classified c WHERE c.doc_id = p.doc_id AND c.position = p.position)
+GROUP BY store, url"""
+
+LATEST_PAGE_PER_URL_SQL = """SELECT store, url, page_id, fetched_at, n_fetches FROM (
+  SELECT *, row_number() OVER (PARTITION BY store, url ORDER BY (status = 200 AND html IS NOT NULL) DESC,
+                                fetched_at DESC, page_id DESC) AS rn,
+         count(*) OVER (PARTITION BY store, url) AS n_fetches,
+         count(*) FILTER (WHERE status = 200 AND html IS NOT NULL) OVER (PARTITION BY store, url) AS n_ok
+  FROM shop_pages) WHERE rn = 1 AND n_ok > 0"""
+
+ORACLE_SQL = {
+    "sitemap_urls": SITEMAP_URLS_SQL,
+    "sitemap_index_links": SITEMAP_INDEX_LINKS_SQL,
+    "filter_product_urls": FILTER_PRODUCT_URLS_SQL,
+    "exclude_blocked_urls": EXCLUDE_BLOCKED_URLS_SQL,
+    "classify_urls": CLASSIFY_URLS_SQL,
+    "attach_pages": ATTACH_PAGES_SQL,
+    "sitemap_coverage": SITEMAP_COVERAGE_SQL,
+    "unclassified_product_urls": UNCLASSIFIED_PRODUCT_URLS_SQL,
+    "latest_page_per_url": LATEST_PAGE_PER_URL_SQL,
+}

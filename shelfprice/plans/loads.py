@@ -199,3 +199,151 @@ def catalogue_refresh(spark: SparkSession, root: str) -> DataFrame:
     path = stage_table(t.stored_products, run + "/stored_products")
     res = product_load_job(feed, path, t.basket_categories, run + "/feed_outcomes")
     return res.table
+
+
+# ----- reference SQL (DuckDB), one statement per job, over views named like the tables -----
+
+_PARSED = r"""parsed AS (
+  SELECT batch_id, seq, series, landed_at, data, valor,
+         CAST(date_trunc('month', coalesce(try_strptime(data, '%d/%m/%Y'), try_strptime(data, '%Y-%m-%d'))) AS DATE) AS month,
+         CASE WHEN regexp_full_match(replace(valor, ',', '.'), '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN CAST(replace(valor, ',', '.') AS DOUBLE) END AS rate_pct
+  FROM rate_feed),
+p AS (SELECT *, month IS NOT NULL AND rate_pct IS NOT NULL AS ok FROM parsed)"""
+
+_RATE_TAGS = f"""{_PARSED},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY series, month ORDER BY landed_at, batch_id, seq) AS rn
+           FROM p WHERE ok AND series IS NOT NULL),
+tagged AS (
+  SELECT r.*, CASE WHEN EXISTS (SELECT 1 FROM stored_rates s WHERE s.series = r.series AND s.month = r.month)
+                   THEN 'duplicate' WHEN rn = 1 THEN 'inserted' ELSE 'duplicate' END AS outcome FROM ranked r
+  UNION ALL
+  SELECT *, NULL AS rn, 'rejected' AS outcome FROM p WHERE NOT (ok AND series IS NOT NULL))"""
+
+PARSE_RATE_ROWS_SQL = f"WITH {_PARSED} SELECT batch_id, seq, series, landed_at, month, rate_pct, ok FROM p"
+
+RATE_QUARANTINE_SQL = f"""WITH {_PARSED}
+SELECT batch_id, seq, series, data, valor, CASE WHEN month IS NULL THEN 'bad_date' ELSE 'bad_value' END AS reason
+FROM p WHERE NOT ok"""
+
+READ_RATE_FEED_SQL = f"""WITH {_PARSED}
+SELECT batch_id, seq, series, data, valor, month_day AS month FROM (
+  SELECT *, CAST(coalesce(try_strptime(data, '%d/%m/%Y'), try_strptime(data, '%Y-%m-%d')) AS DATE) AS month_day FROM p)
+WHERE month_day BETWEEN DATE '2015-01-01' AND DATE '2024-12-31'"""
+
+NEW_RATES_SQL = f"""WITH {_RATE_TAGS}
+SELECT series, month, rate_pct, batch_id, seq FROM tagged WHERE outcome = 'inserted'"""
+
+RATE_REVISIONS_SQL = f"""WITH {_PARSED},
+g AS (SELECT DISTINCT series, month, batch_id, seq, landed_at, rate_pct FROM p WHERE ok)
+SELECT g.series, g.month, g.batch_id, g.seq, g.landed_at, s.rate_pct AS stored_pct, g.rate_pct AS feed_pct
+FROM g JOIN stored_rates s USING (series, month) WHERE abs(g.rate_pct - s.rate_pct) > 0.000001"""
+
+ANNUAL_INFLATION_FROM_FEED_SQL = f"""WITH {_PARSED},
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series, month ORDER BY landed_at, batch_id, seq) AS rn
+                         FROM p WHERE ok) WHERE rn = 1)
+SELECT series, CAST(year(month) AS INTEGER) AS year, round((product(1 + rate_pct / 100) - 1) * 100, 4) AS annual_pct,
+       count(*) AS n_months FROM first GROUP BY 1, 2"""
+
+RATE_INGEST_SQL = f"""WITH {_RATE_TAGS},
+top AS (SELECT coalesce(max(rate_id), 0) AS m FROM stored_rates)
+SELECT rate_id, series, month, rate_pct FROM stored_rates
+UNION ALL
+SELECT m + row_number() OVER (ORDER BY landed_at, batch_id, seq, series, month), series, month, rate_pct
+FROM tagged, top WHERE outcome = 'inserted'"""
+
+_FEED_TAGS = """f AS (
+  SELECT pf.*, c.category_id, (pf.nome IS NOT NULL AND pf.nome <> '') AS named
+  FROM product_feed pf LEFT JOIN (SELECT category AS categoria, category_id FROM basket_categories) c
+       ON pf.categoria = c.categoria),
+firsts AS (SELECT store, nome, min(seq) AS first_seq, arg_min(coalesce(marca, ''), seq) AS first_brand
+           FROM f WHERE named AND category_id IS NOT NULL GROUP BY 1, 2),
+st AS (SELECT store, name AS nome, arg_min(coalesce(brand, ''), product_id) AS stored_brand
+       FROM stored_products GROUP BY 1, 2),
+tagged AS (
+  SELECT f.*, fi.first_seq, fi.first_brand, st.stored_brand, st.nome IS NOT NULL AS is_stored,
+         CASE WHEN NOT f.named THEN 'unnamed' WHEN f.category_id IS NULL THEN 'unknown_category'
+              WHEN st.nome IS NOT NULL THEN 'duplicate' WHEN f.seq = fi.first_seq THEN 'inserted'
+              ELSE 'duplicate' END AS outcome
+  FROM f LEFT JOIN firsts fi ON f.store = fi.store AND f.nome = fi.nome
+         LEFT JOIN st ON f.store = st.store AND f.nome = st.nome)"""
+
+CLEAN_FEED_ROWS_SQL = """SELECT seq, store, categoria, nome, coalesce(marca, '') AS marca,
+  coalesce(preco, CAST(0 AS DECIMAL(18,2))) AS preco, volume, coalesce(preco_por_kg, CAST(0 AS DECIMAL(18,2))) AS preco_por_kg, url
+FROM product_feed WHERE nome IS NOT NULL AND nome <> ''"""
+
+RESOLVE_CATEGORY_SQL = """SELECT f.seq, f.store, f.categoria, c.category_id
+FROM product_feed f JOIN basket_categories c ON f.categoria = c.category"""
+
+NEW_PRODUCTS_SQL = f"""WITH {_FEED_TAGS}
+SELECT seq, store, category_id, nome, coalesce(marca, '') AS marca, coalesce(preco, CAST(0 AS DECIMAL(18,2))) AS preco,
+       volume, coalesce(preco_por_kg, CAST(0 AS DECIMAL(18,2))) AS preco_por_kg, url
+FROM tagged WHERE outcome = 'inserted'"""
+
+ASSIGN_IDS_SQL = f"""WITH {_FEED_TAGS},
+top AS (SELECT coalesce(max(product_id), 0) AS m FROM stored_products)
+SELECT seq, m + row_number() OVER (ORDER BY seq) AS product_id FROM tagged, top WHERE outcome = 'inserted'"""
+
+FEED_QUARANTINE_SQL = f"""WITH {_FEED_TAGS}
+SELECT seq, store, categoria, nome, outcome AS reason,
+       CASE WHEN outcome = 'duplicate' AND NOT is_stored THEN first_seq END AS kept_by
+FROM tagged WHERE outcome <> 'inserted'"""
+
+LOST_BRAND_DUPLICATES_SQL = f"""WITH {_FEED_TAGS},
+d AS (SELECT seq, store, nome, coalesce(marca, '') AS marca,
+             CASE WHEN is_stored THEN stored_brand ELSE first_brand END AS kept_brand
+      FROM tagged WHERE outcome = 'duplicate')
+SELECT * FROM d WHERE marca <> kept_brand"""
+
+LOAD_AUDIT_SQL = f"""WITH {_FEED_TAGS.replace('tagged AS', 'ptagged AS')},
+{_RATE_TAGS[:_RATE_TAGS.index('tagged AS')]}rtagged AS {_RATE_TAGS[_RATE_TAGS.index('tagged AS') + len('tagged AS'):]}
+SELECT 'products' AS load, outcome, count(*) AS n FROM ptagged GROUP BY outcome
+UNION ALL
+SELECT 'rates' AS load, outcome, count(*) AS n FROM rtagged GROUP BY outcome"""
+
+PRODUCT_LOAD_SQL = f"""WITH {_FEED_TAGS},
+top AS (SELECT coalesce(max(product_id), 0) AS m FROM stored_products)
+SELECT * FROM stored_products
+UNION ALL
+SELECT m + row_number() OVER (ORDER BY seq) AS product_id, store, category_id, nome AS name,
+       coalesce(marca, '') AS brand, coalesce(preco, CAST(0 AS DECIMAL(18,2))) AS price, volume AS pack_label,
+       coalesce(preco_por_kg, CAST(0 AS DECIMAL(18,2))) AS unit_price, url
+FROM tagged, top WHERE outcome = 'inserted'"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'stored_products' AS table_name, 'not_null:category_id' AS check_name, count(*) FILTER (WHERE category_id IS NULL) AS violations FROM stored_products
+UNION ALL SELECT 'stored_products', 'not_null:name', count(*) FILTER (WHERE name IS NULL) FROM stored_products
+UNION ALL SELECT 'stored_products', 'not_null:price', count(*) FILTER (WHERE price IS NULL) FROM stored_products
+UNION ALL SELECT 'stored_products', 'unique:product_id', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM stored_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)
+UNION ALL SELECT 'stored_products', 'unique:store,name', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM stored_products WHERE store IS NOT NULL AND name IS NOT NULL GROUP BY store, name HAVING count(*) > 1)
+UNION ALL SELECT 'stored_products', 'fk:category_id', count(*) FROM stored_products p
+  WHERE category_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM basket_categories c WHERE c.category_id = p.category_id)
+UNION ALL SELECT 'stored_rates', 'not_null:month', count(*) FILTER (WHERE month IS NULL) FROM stored_rates
+UNION ALL SELECT 'stored_rates', 'not_null:rate_pct', count(*) FILTER (WHERE rate_pct IS NULL) FROM stored_rates
+UNION ALL SELECT 'stored_rates', 'unique:rate_id', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM stored_rates WHERE rate_id IS NOT NULL GROUP BY rate_id HAVING count(*) > 1)
+UNION ALL SELECT 'stored_rates', 'unique:series,month', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM stored_rates WHERE series IS NOT NULL AND month IS NOT NULL GROUP BY series, month HAVING count(*) > 1)
+UNION ALL SELECT 'basket_categories', 'unique:category', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM basket_categories WHERE category IS NOT NULL GROUP BY category HAVING count(*) > 1)"""
+
+ORACLE_SQL = {
+    "parse_rate_rows": PARSE_RATE_ROWS_SQL,
+    "rate_quarantine": RATE_QUARANTINE_SQL,
+    "read_rate_feed": READ_RATE_FEED_SQL,
+    "new_rates": NEW_RATES_SQL,
+    "rate_revisions": RATE_REVISIONS_SQL,
+    "annual_inflation_from_feed": ANNUAL_INFLATION_FROM_FEED_SQL,
+    "rate_ingest": RATE_INGEST_SQL,
+    "clean_feed_rows": CLEAN_FEED_ROWS_SQL,
+    "resolve_category": RESOLVE_CATEGORY_SQL,
+    "new_products": NEW_PRODUCTS_SQL,
+    "assign_ids": ASSIGN_IDS_SQL,
+    "feed_quarantine": FEED_QUARANTINE_SQL,
+    "lost_brand_duplicates": LOST_BRAND_DUPLICATES_SQL,
+    "load_audit": LOAD_AUDIT_SQL,
+    "product_load": PRODUCT_LOAD_SQL,
+    "check_constraints": CHECK_CONSTRAINTS_SQL,
+}

@@ -63,7 +63,7 @@ DEFAULT_MIN_YEAR = 2016
 
 # Largest configuration table (rules, blocked terms) inlined into expressions;
 # larger tables go through a shuffled substring join instead.
-MAX_INLINE_ROWS = 5000
+MAX_INLINE_ROWS = 256
 
 # Largest number of rows a small dimension (categories, year factors) may have
 # to be broadcast.

@@ -1,8 +1,8 @@
 """Substring matching of texts against a table of patterns.
 
 Configuration tables of rules and blocked terms are small and fixed; when
-their size is checked below a bound they are inlined as an array literal, so
-every row is matched in a narrow projection with no join and no shuffle.
+their size is checked below a bound they are inlined as literal expressions,
+so every row is matched in a narrow projection with no join and no shuffle.
 Beyond the bound, an exact shuffled join on leading k-grams is used: each
 text emits its k-grams with positions (bounded by its length), each pattern
 its first k characters, and candidate pairs are verified in place.

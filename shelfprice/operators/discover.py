@@ -3,18 +3,20 @@
 Sitemaps are parsed with ``from_xml`` after namespace prefixes are dropped
 and stray ampersands (as in unescaped query strings) are escaped; a null or
 truncated body parses to null and yields no rows. The rule and block tables
-are small and fixed, so after a size check they are inlined into the
+are small and fixed, so after a size check they are inlined into compiled
 expressions and each URL is matched without a join.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.config import MAX_INLINE_ROWS
-from shelfprice.functions.matching import inline_struct_array, small_rows, substring_pairs
-from shelfprice.functions.text import unicode_trim
+from shelfprice.functions.matching import small_rows, substring_pairs
+from shelfprice.functions.text import computed, unicode_trim
 
 # Namespace prefix of an opening or closing tag, e.g. '<sm:' or '</s:'.
 _TAG_PREFIX = r"<(/?)[A-Za-z_][\w.\-]*:"
@@ -36,10 +38,12 @@ def _loc_entries(docs: DataFrame, root: str, child: str, out_col: str) -> DataFr
     """One row per ``<child><loc>`` of documents whose root is ``root``."""
     parsed = F.from_xml(_clean_xml(F.col("xml")), f"`{child}` array<struct<loc:string>>")
     locs = F.filter(parsed[child], lambda e: e["loc"].isNotNull())
-    return (docs.where(F.regexp_extract("xml", _ROOT, 1) == root)
-                .select("doc_id", "store", F.posexplode(locs).alias("_pos", "_e"))
-                .select("doc_id", "store", (F.col("_pos") + 1).cast("int").alias("position"),
-                        unicode_trim(F.col("_e.loc")).alias(out_col)))
+    entries = (docs.where(F.regexp_extract("xml", _ROOT, 1) == root)
+                   .select("doc_id", "store", F.posexplode(locs).alias("_pos", "_e"))
+                   .select("doc_id", "store", (F.col("_pos") + 1).cast("int").alias("position"),
+                           unicode_trim(F.col("_e.loc")).alias(out_col)))
+    # keep the trimmed location computed once, below any filter on it
+    return computed(entries)
 
 
 def sitemap_urls(docs: DataFrame) -> DataFrame:
@@ -68,14 +72,19 @@ def filter_product_urls(urls: DataFrame, marker: str = PRODUCT_MARKER) -> DataFr
 
 def exclude_blocked_urls(urls: DataFrame, terms: DataFrame,
                          max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
-    """Drop locations whose lower-cased text contains any blocked term."""
+    """Drop locations whose lower-cased text contains any blocked term.
+
+    A checked-small term table becomes one OR of ``instr`` tests, compiled
+    with the rest of the stage; a large one goes through the shuffled
+    substring join.
+    """
     rows = small_rows(terms.select("term").where(F.col("term").isNotNull()), max_inline)
     if rows is not None:
         if not rows:
             return urls
-        blocked = F.array(*[F.lit(r["term"]) for r in rows])
         low = F.lower("url")
-        return urls.where(~F.exists(blocked, lambda t: F.instr(low, t) > 0))
+        hit = reduce(lambda a, b: a | b, [F.instr(low, F.lit(r["term"])) > 0 for r in rows])
+        return urls.where(~hit)
     keyed = urls.withColumn("_uid", F.monotonically_increasing_id())
     hits = substring_pairs(keyed, ["_uid"], F.lower("url"), terms, "term").select("_uid")
     return keyed.join(hits, "_uid", "left_anti").drop("_uid")
@@ -94,13 +103,19 @@ def classify_urls(urls: DataFrame, rules: DataFrame,
         if not rows:
             return urls.withColumn("category", F.lit(None).cast("string")) \
                        .withColumn("priority", F.lit(None).cast("int")).limit(0)
-        table = inline_struct_array(rows, rule_cols)
+        # one CASE over the rules in priority order: the first true branch wins
         low = F.lower("url")
-        best = F.array_min(F.filter(table, lambda r: F.instr(low, r["pattern"]) > 0))
-        return (urls.withColumn("_rule", best)
+        ordered = sorted(rows, key=lambda r: r["priority"])
+        rule = None
+        for r in ordered:
+            cond = F.instr(low, F.lit(r["pattern"])) > 0
+            value = F.struct(F.lit(r["priority"]).cast("int").alias("priority"),
+                             F.lit(r["category"]).alias("category"))
+            rule = F.when(cond, value) if rule is None else rule.when(cond, value)
+        return (urls.withColumn("_rule", rule)
                     .where(F.col("_rule").isNotNull())
                     .withColumn("category", F.col("_rule.category"))
-                    .withColumn("priority", F.col("_rule.priority").cast("int"))
+                    .withColumn("priority", F.col("_rule.priority"))
                     .drop("_rule"))
     keyed = urls.withColumn("_uid", F.monotonically_increasing_id())
     hits = substring_pairs(keyed, ["_uid"], F.lower("url"), rules.select(*rule_cols), "pattern")
@@ -114,8 +129,8 @@ def classify_urls(urls: DataFrame, rules: DataFrame,
 def selected_urls(docs: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:
     """Distinct (store, url) product locations that pass both filters and get a category."""
     urls = exclude_blocked_urls(filter_product_urls(sitemap_urls(docs)), terms)
-    return (classify_urls(urls, rules)
-            .groupBy("store", "url").agg(F.min("category").alias("category")))
+    # the category depends on the URL alone, so (store, url, category) is distinct per (store, url)
+    return classify_urls(urls, rules).select("store", "url", "category").distinct()
 
 
 def latest_ok_pages(pages: DataFrame, require_html: bool = False) -> DataFrame:

@@ -115,7 +115,7 @@ def extract_records(docs: DataFrame, pages: DataFrame, rules: DataFrame, terms:
     page and turned into feed records."""
     urls = D.linked_child_urls(docs)
     urls = D.exclude_blocked_urls(D.filter_product_urls(urls), terms)
-    sel = D.classify_urls(urls, rules).groupBy("store", "url").agg(F.min("category").alias("category"))
+    sel = D.classify_urls(urls, rules).select("store", "url", "category").distinct()
     return X.product_records(D.attach_pages(sel, pages, keep_html=True))
 
 
@@ -126,14 +126,15 @@ def catalogue_extract_job(docs: DataFrame, pages: DataFrame, rules: DataFrame, t
                           feed_path: str) -> DataFrame:
     """Extract the product feed and write it, replacing any earlier feed.
 
-    Records are numbered in URL order (``seq``) without a single-task sort;
-    pages with bad JSON simply yield nothing. Returns the feed read back.
+    ``seq`` (arrival order) ascends with the URL: a distributed range sort,
+    then ids that grow across and within the sorted partitions. Pages with
+    bad JSON simply yield nothing. Returns the feed read back.
     """
-    from shelfprice.functions.ordering import with_position
     from shelfprice.sources.tables import write_product_feed
 
     records = extract_records(docs, pages, rules, terms)
-    numbered = with_position(records, ["url", "store"], "seq", start=1)
+    numbered = (records.orderBy("url", "store")
+                       .withColumn("seq", F.monotonically_increasing_id() + 1))
     return write_product_feed(numbered, feed_path)
 
 

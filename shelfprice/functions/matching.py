@@ -22,11 +22,6 @@ def small_rows(table: DataFrame, max_rows: int = MAX_INLINE_ROWS):
     return rows if len(rows) <= max_rows else None
 
 
-def inline_struct_array(rows, fields: list[str]) -> Column:
-    """An array literal of structs built from a small, checked table."""
-    return F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
-
-
 def substring_pairs(texts: DataFrame, key_cols: list[str], text: Column,
                     patterns: DataFrame, pattern_col: str) -> DataFrame:
     """All (key, pattern row) pairs where the pattern occurs in ``text``.

@@ -113,6 +113,12 @@ def _tagged_feed(spark: SparkSession, root: str) -> DataFrame:
     return L.tag_feed_rows(t.product_feed, t.stored_products, t.basket_categories)
 
 
+def unknown_feed_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Feed category values the load cannot resolve, with a suggested category."""
+    t = Tables(spark, root)
+    return L.unknown_feed_categories(t.product_feed, t.basket_categories)
+
+
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Feed rows the product load skips, with the reason."""
     return L.feed_quarantine(_tagged_feed(spark, root))
@@ -329,7 +335,15 @@ UNION ALL SELECT 'stored_rates', 'unique:series,month', coalesce(sum(n), 0) FROM
 UNION ALL SELECT 'basket_categories', 'unique:category', coalesce(sum(n), 0) FROM (
   SELECT count(*) AS n FROM basket_categories WHERE category IS NOT NULL GROUP BY category HAVING count(*) > 1)"""
 
+UNKNOWN_FEED_CATEGORIES_SQL = """WITH counts AS (
+  SELECT categoria, count(*) AS n_rows FROM product_feed WHERE categoria IS NOT NULL GROUP BY categoria),
+unknown AS (SELECT * FROM counts WHERE categoria NOT IN (SELECT category FROM basket_categories))
+SELECT u.categoria, u.n_rows, c.category AS suggested_category
+FROM unknown u LEFT JOIN basket_categories c
+  ON lower(strip_accents(trim(u.categoria))) = lower(strip_accents(trim(c.category)))"""
+
 ORACLE_SQL = {
+    "unknown_feed_categories": UNKNOWN_FEED_CATEGORIES_SQL,
     "parse_rate_rows": PARSE_RATE_ROWS_SQL,
     "rate_quarantine": RATE_QUARANTINE_SQL,
     "read_rate_feed": READ_RATE_FEED_SQL,

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-import reference_extract as R
+import plain_extract as R
 from shelfprice.operators import extract as X
 
 

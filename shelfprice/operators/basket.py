@@ -293,3 +293,20 @@ def unit_mismatch_products(products: DataFrame, categories: DataFrame) -> DataFr
                     .where(F.col("label_unit").isNotNull()).join(cats, "category_id"))
     return (rows.where(F.lower("label_unit") != F.lower("category_unit"))
                 .select("product_id", "store", "category_id", "pack_label", "label_unit", "category_unit"))
+
+
+def store_price_level(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per store, how its cheapest unit prices compare with the market's.
+
+    For each basket category the store carries, the ratio of its lowest unit
+    price to the lowest over all stores; the store's level is the median of
+    those ratios (1.0 = as cheap as the cheapest shop in every category).
+    """
+    rows = _in_basket(products, categories).drop("category")
+    best = _winners(rows, ["store"], ("cheapest",)).select("store", "category_id", "unit_price")
+    market = rows.groupBy("category_id").agg(F.min("unit_price").alias("_market"))
+    ratios = best.join(market, "category_id").withColumn(
+        "_ratio", (F.col("unit_price") / F.col("_market")).cast("double"))
+    return ratios.groupBy("store").agg(
+        F.count(F.lit(1)).alias("n_categories"),
+        F.percentile("_ratio", F.lit(0.5)).alias("price_level"))

@@ -57,6 +57,13 @@ def unclassified_product_urls(spark: SparkSession, root: str) -> DataFrame:
     return D.unclassified_product_urls(t.sitemap_docs, t.category_rules, t.blocked_terms)
 
 
+def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per category rule, listed product URLs it matches and wins."""
+    t = Tables(spark, root)
+    urls = D.exclude_blocked_urls(D.filter_product_urls(D.sitemap_urls(t.sitemap_docs)), t.blocked_terms)
+    return D.rule_hit_counts(urls, t.category_rules)
+
+
 def approx_distinct_listed_urls(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct listed URLs per store."""
     return D.approx_distinct_listed_urls(Tables(spark, root).sitemap_docs)
@@ -217,7 +224,17 @@ LATEST_PAGE_PER_URL_SQL = """SELECT store, url, page_id, fetched_at, n_fetches F
          count(*) FILTER (WHERE status = 200 AND html IS NOT NULL) OVER (PARTITION BY store, url) AS n_ok
   FROM shop_pages) WHERE rn = 1 AND n_ok > 0"""
 
+RULE_HIT_COUNTS_SQL = f"""WITH {_CLASSIFIED},
+pairs AS (SELECT p.doc_id, p.position, r.priority FROM passing p JOIN category_rules r ON contains(lower(p.url), r.pattern)),
+wins AS (SELECT doc_id, position, min(priority) AS win FROM pairs GROUP BY ALL),
+counted AS (SELECT priority, count(*) AS n_matched, count(*) FILTER (WHERE priority = win) AS n_won
+            FROM pairs JOIN wins USING (doc_id, position) GROUP BY priority)
+SELECT CAST(r.priority AS INTEGER) AS priority, r.pattern, r.category,
+       coalesce(n_matched, 0) AS n_matched, coalesce(n_won, 0) AS n_won
+FROM category_rules r LEFT JOIN counted c USING (priority)"""
+
 ORACLE_SQL = {
+    "rule_hit_counts": RULE_HIT_COUNTS_SQL,
     "sitemap_urls": SITEMAP_URLS_SQL,
     "sitemap_index_links": SITEMAP_INDEX_LINKS_SQL,
     "filter_product_urls": FILTER_PRODUCT_URLS_SQL,

@@ -104,6 +104,12 @@ def approx_unit_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return B.approx_unit_price_quantiles(t.stored_products, t.basket_categories)
 
 
+def store_price_level(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, the median ratio of its cheapest unit prices to the market's."""
+    t = Tables(spark, root)
+    return B.store_price_level(t.stored_products, t.basket_categories)
+
+
 def product_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
     """Names sold by several stores, with their price spread."""
     return B.product_price_dispersion(Tables(spark, root).stored_products)
@@ -402,7 +408,14 @@ BASKET_HISTORY_ALL_SERIES_SQL = f"""WITH {_SUMMARY},
 v AS (SELECT base + extra AS v FROM summary WHERE store = 's000-0001' AND pick = 'cheapest')
 SELECT series, year, CAST(round(CAST(v AS DOUBLE) / d_start, 2) AS DECIMAL(18,2)) AS value FROM fk, v"""
 
+STORE_PRICE_LEVEL_SQL = f"""WITH {_IN_BASKET},
+best AS (SELECT store, category_id, min(unit_price) AS u FROM rows GROUP BY ALL),
+market AS (SELECT category_id, min(unit_price) AS m FROM rows GROUP BY ALL)
+SELECT store, count(*) AS n_categories, median(CAST(u AS DOUBLE) / CAST(m AS DOUBLE)) AS price_level
+FROM best JOIN market USING (category_id) GROUP BY store"""
+
 ORACLE_SQL = {
+    "store_price_level": STORE_PRICE_LEVEL_SQL,
     "priced_products": PRICED_PRODUCTS_SQL,
     "cheapest_per_category": CHEAPEST_PER_CATEGORY_SQL,
     "priciest_per_category": PRICIEST_PER_CATEGORY_SQL,

@@ -133,18 +133,23 @@ def selected_urls(docs: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFr
     return classify_urls(urls, rules).select("store", "url", "category").distinct()
 
 
-def latest_ok_pages(pages: DataFrame, require_html: bool = False) -> DataFrame:
-    """The latest status-200 fetch of each (store, url), ties to the larger page_id.
+def latest_per_url(rows: DataFrame) -> DataFrame:
+    """The row with the latest fetched_at of each (store, url), ties to the larger page_id.
 
     ``row_number() == 1`` directly above the window lets Spark cut each
     partition to one row per key before the shuffle, so a hot store or a
     much-refetched URL does not reach one task whole.
     """
+    w = Window.partitionBy("store", "url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def latest_ok_pages(pages: DataFrame, require_html: bool = False) -> DataFrame:
+    """The latest status-200 fetch of each (store, url)."""
     ok = pages.where(F.col("status") == 200)
     if require_html:
         ok = ok.where(F.col("html").isNotNull())
-    w = Window.partitionBy("store", "url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return ok.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return latest_per_url(ok)
 
 
 def attach_pages(selected: DataFrame, pages: DataFrame, keep_html: bool = False) -> DataFrame:

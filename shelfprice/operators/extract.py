@@ -242,6 +242,38 @@ def product_records(attached: DataFrame) -> DataFrame:
         "url")
 
 
+RECORD_FIELDS = ["nome", "marca", "preco", "volume", "preco_por_kg"]
+
+
+def page_offers(pages: DataFrame) -> DataFrame:
+    """The offer of every status-200 fetch, read where the page is scanned.
+
+    Only the compact record (name, brand, price, label, unit price and
+    ``is_valid``) leaves the scan, so choosing each URL's latest fetch and
+    joining it with the selected URLs never moves HTML through a shuffle.
+    Brand fallback and unit price are computed for valid offers only.
+    """
+    ok = pages.where(F.col("status") == 200).select("page_id", "store", "url", "fetched_at", "html")
+    offers = with_offer(ok)
+    valid = F.col("is_valid")
+    return offers.select(
+        "page_id", "store", "url", "fetched_at", "is_valid",
+        F.col("name").alias("nome"),
+        F.when(valid, resolved_brand(F.col("ld_brand"), F.col("html"))).alias("marca"),
+        F.col("price").alias("preco"),
+        F.col("pack_label").alias("volume"),
+        F.when(valid, unit_price(F.col("price"), F.col("size_qty"))).alias("preco_por_kg"))
+
+
+def records_of_latest_pages(selected: DataFrame, pages: DataFrame) -> DataFrame:
+    """Feed records of the selected URLs whose latest successful fetch has a valid offer."""
+    from shelfprice.operators.discover import latest_per_url
+
+    latest = latest_per_url(page_offers(pages))
+    return (selected.join(latest, ["store", "url"]).where("is_valid")
+                    .select("page_id", "store", F.col("category").alias("categoria"), *RECORD_FIELDS, "url"))
+
+
 def fetch_health(pages: DataFrame) -> DataFrame:
     """Per store: fetch counts by status and the share of ok pages with a product."""
     ok = (F.col("status") == 200) & F.col("html").isNotNull()

@@ -113,7 +113,7 @@ def product_records(spark: SparkSession, root: str) -> DataFrame:
     """Feed records of every attached page with a valid offer."""
     t = Tables(spark, root)
     sel = D.selected_urls(t.sitemap_docs, t.category_rules, t.blocked_terms)
-    return X.product_records(D.attach_pages(sel, t.shop_pages, keep_html=True))
+    return X.records_of_latest_pages(sel, t.shop_pages)
 
 
 def extract_records(docs: DataFrame, pages: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def extract_records(docs: DataFrame, pages: DataFrame, rules: DataFrame, terms:
     urls = D.linked_child_urls(docs)
     urls = D.exclude_blocked_urls(D.filter_product_urls(urls), terms)
     sel = D.classify_urls(urls, rules).select("store", "url", "category").distinct()
-    return X.product_records(D.attach_pages(sel, pages, keep_html=True))
+    return X.records_of_latest_pages(sel, pages)
 
 
 FEED_COLUMNS = ["store", "url", "categoria", "nome", "marca", "preco", "volume", "preco_por_kg"]

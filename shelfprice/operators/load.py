@@ -69,6 +69,9 @@ def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
     duplicates ``kept_by`` (the seq that took the key; null if it was stored).
 
     Reasons are decided in order: unnamed, unknown_category, duplicate.
+    The first row per key comes from a partial-then-final ``min(seq)``
+    aggregation; joining it back to the feed rows is where one very frequent
+    product lands in one partition, which adaptive execution splits.
     """
     key = list(key)
     named = F.col("nome").isNotNull() & (F.col("nome") != "")
@@ -78,7 +81,7 @@ def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
                       .groupBy(*key).agg(F.min("seq").alias("_first"),
                                          F.min_by(F.coalesce("marca", F.lit("")), "seq").alias("_first_brand")))
     tagged = (with_cat.join(firsts, key, "left").join(_stored_keys(stored), key, "left"))
-    outcome = (F.when(~named | F.col("nome").isNull(), F.lit("unnamed"))
+    outcome = (F.when(~named, F.lit("unnamed"))
                 .when(F.col("category_id").isNull(), F.lit("unknown_category"))
                 .when(F.col("_stored").isNotNull(), F.lit("duplicate"))
                 .when(F.col("seq") == F.col("_first"), F.lit("inserted"))

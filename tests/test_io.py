@@ -57,3 +57,19 @@ def test_rate_feed_range(spark, data_dir):
     feed = spark.read.parquet(os.path.join(data_dir, "odd", "rate_feed.parquet"))
     rows = tables.read_rate_feed(feed, "2015-01-01", "2024-12-31").collect()
     assert rows and all(r.month.year in range(2015, 2025) for r in rows)
+
+
+def test_malformed_json_lines_are_dropped(spark):
+    # made-up feed file with one broken line between two good ones
+    path = fresh_path(spark, "feed_json")
+    import os as _os
+
+    _os.makedirs(path, exist_ok=True)
+    with open(f"{path}/part-0.json", "w", encoding="utf-8") as f:
+        f.write('{"seq": 1, "store": "s", "nome": "Sal 1kg", "preco": 2.5}\n')
+        f.write('{"seq": 2, "store": "s", "nome": \n')
+        f.write('{"seq": 3, "store": "s", "nome": "Café 500g", "preco": "x"}\n')
+    rows = tables.read_product_feed(spark, path, fmt="json").collect()
+    # the broken line and the record whose price is not a number are both dropped
+    assert [r.seq for r in rows] == [1]
+    assert rows[0].preco == Decimal("2.50")

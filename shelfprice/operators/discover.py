@@ -112,11 +112,10 @@ def classify_urls(urls: DataFrame, rules: DataFrame,
             value = F.struct(F.lit(r["priority"]).cast("int").alias("priority"),
                              F.lit(r["category"]).alias("category"))
             rule = F.when(cond, value) if rule is None else rule.when(cond, value)
-        return (urls.withColumn("_rule", rule)
+        return (urls.select("*", rule.alias("_rule"))
                     .where(F.col("_rule").isNotNull())
-                    .withColumn("category", F.col("_rule.category"))
-                    .withColumn("priority", F.col("_rule.priority"))
-                    .drop("_rule"))
+                    .select(*urls.columns, F.col("_rule.category").alias("category"),
+                            F.col("_rule.priority").alias("priority")))
     keyed = urls.withColumn("_uid", F.monotonically_increasing_id())
     hits = substring_pairs(keyed, ["_uid"], F.lower("url"), rules.select(*rule_cols), "pattern")
     best = hits.groupBy("_uid").agg(F.min(F.struct("priority", "category")).alias("_rule"))

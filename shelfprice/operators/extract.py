@@ -90,10 +90,9 @@ def with_ld_fields(df: DataFrame, obj_col: str = "_ld") -> DataFrame:
     places.
     """
     obj = F.col(obj_col)
-    staged = (df.withColumn("_b", F.try_variant_get(obj, "$.brand", "variant"))
-                .withColumn("_o", F.try_variant_get(obj, "$.offers", "variant"))
-                .withColumn("_bt", _vtype(F.col("_b")))
-                .withColumn("_ot", _vtype(F.col("_o")))
+    staged = (df.withColumns({"_b": F.try_variant_get(obj, "$.brand", "variant"),
+                              "_o": F.try_variant_get(obj, "$.offers", "variant")})
+                .withColumns({"_bt": _vtype(F.col("_b")), "_ot": _vtype(F.col("_o"))})
                 .withColumn("_lp", F.when(F.col("_ot").startswith("OBJECT"),
                                           F.try_variant_get("_o", "$.lowPrice", "variant")))
                 .withColumn("_lpt", _vtype(F.col("_lp")))
@@ -102,11 +101,11 @@ def with_ld_fields(df: DataFrame, obj_col: str = "_ld") -> DataFrame:
                                            .otherwise(F.try_variant_get("_o", "$.price", "variant"))))
                 .withColumn("_cht", _vtype(F.col("_ch"))))
     return (staged
-            .withColumn("name", F.try_variant_get(obj, "$.name", "string"))
-            .withColumn("ld_brand",
-                        F.when(F.col("_bt").startswith("OBJECT"), F.try_variant_get("_b", "$.name", "string"))
-                         .when(F.col("_bt") == "STRING", F.try_variant_get("_b", "$", "string")))
-            .withColumn("price", F.round(_price_of(F.col("_ch"), F.col("_cht")), 2).cast("decimal(18,2)"))
+            .withColumns({
+                "name": F.try_variant_get(obj, "$.name", "string"),
+                "ld_brand": (F.when(F.col("_bt").startswith("OBJECT"), F.try_variant_get("_b", "$.name", "string"))
+                              .when(F.col("_bt") == "STRING", F.try_variant_get("_b", "$", "string"))),
+                "price": F.round(_price_of(F.col("_ch"), F.col("_cht")), 2).cast("decimal(18,2)")})
             .drop("_b", "_o", "_bt", "_ot", "_lp", "_lpt", "_ch", "_cht"))
 
 
@@ -141,18 +140,18 @@ def with_pack_size(df: DataFrame, name_col: str = "name") -> DataFrame:
     case. The label is the shortest decimal text of the size plus the unit.
     """
     staged = (df.withColumn("_m", F.nullif(F.regexp_extract(F.col(name_col), PACK_SIZE, 0), F.lit("")))
-                .withColumn("_num", F.regexp_extract("_m", PACK_SIZE, 1))
-                .withColumn("_unit", F.lower(F.regexp_extract("_m", PACK_SIZE, 2))))
+                .withColumns({"_num": F.regexp_extract("_m", PACK_SIZE, 1),
+                              "_unit": F.lower(F.regexp_extract("_m", PACK_SIZE, 2))}))
     value = F.translate("_num", ",", ".").try_cast("double")
-    staged = staged.withColumn(
-        "size_qty", F.when(F.col("_m").isNotNull(),
-                           F.when(F.col("_unit").isin("g", "ml"), value / 1000.0).otherwise(value)))
     unit = F.col("_unit")
     size_unit = (F.when(unit.isin("kg", "g"), F.lit("kg"))
                   .when(unit.isin("ml", "litro", "litros"), F.lit("L"))
                   .when(unit == "l", F.lit("l")))
-    return (staged.withColumn("size_unit", F.when(F.col("_m").isNotNull(), size_unit))
-                  .withColumn("pack_label", F.concat(shortest_decimal_text(F.col("size_qty")),
+    staged = staged.withColumns({
+        "size_qty": F.when(F.col("_m").isNotNull(),
+                           F.when(unit.isin("g", "ml"), value / 1000.0).otherwise(value)),
+        "size_unit": F.when(F.col("_m").isNotNull(), size_unit)})
+    return (staged.withColumn("pack_label", F.concat(shortest_decimal_text(F.col("size_qty")),
                                                      F.col("size_unit")))
                   .drop("_m", "_num", "_unit"))
 

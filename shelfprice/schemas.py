@@ -70,7 +70,17 @@ SHOP_PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+CATEGORY_RULES = T.StructType([
+    T.StructField("priority", T.IntegerType()),
+    T.StructField("pattern", T.StringType()),
+    T.StructField("category", T.StringType()),
+])
+
+BLOCKED_TERMS = T.StructType([T.StructField("term", T.StringType())])
+
 TABLE_SCHEMAS = {
+    "category_rules": CATEGORY_RULES,
+    "blocked_terms": BLOCKED_TERMS,
     "basket_categories": BASKET_CATEGORIES,
     "stored_products": STORED_PRODUCTS,
     "product_feed": PRODUCT_FEED,

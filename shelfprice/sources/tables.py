@@ -19,8 +19,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table; the declared schema is applied when known."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one stored table; the declared schema is applied when known, which
+    also spares reading file footers to infer it."""
+    schema = schemas.TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 class Tables:

@@ -64,14 +64,19 @@ def new_products(feed: DataFrame, stored: DataFrame, categories: DataFrame,
 
 
 def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
-                  key: tuple[str, ...] = FEED_KEY) -> DataFrame:
-    """Every feed row with its outcome, category_id, defaults applied, and for
-    duplicates ``kept_by`` (the seq that took the key; null if it was stored).
-
-    Reasons are decided in order: unnamed, unknown_category, duplicate.
-    The first row per key comes from a partial-then-final ``min(seq)``
-    aggregation; joining it back to the feed rows is where one very frequent
-    product lands in one partition, which adaptive execution splits.
+                  key: tuple[str, ...] = FEED_KEY, keepers: bool = True) -> DataFrame:
+    """Every feed row with its outcome, category_id and defaults applied.
+
+    Reasons are decided in order: unnamed, unknown_category, duplicate. The
+    first row of each key comes from a partial-then-final ``min(seq)``
+    aggregation; the first rows of keys not yet stored are the inserted
+    ones, and they are matched back to the feed on ``seq``, which is unique,
+    so no key however frequent concentrates the load in one task.
+
+    With ``keepers``, duplicates also get ``kept_by`` (the seq that took the
+    key; null if it was stored) and ``kept_brand``; that needs a join on the
+    key, where one very frequent product lands in one partition and
+    adaptive execution splits it.
     """
     key = list(key)
     named = F.col("nome").isNotNull() & (F.col("nome") != "")
@@ -80,26 +85,30 @@ def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
     firsts = (with_cat.where(named & F.col("category_id").isNotNull())
                       .groupBy(*key).agg(F.min("seq").alias("_first"),
                                          F.min_by(F.coalesce("marca", F.lit("")), "seq").alias("_first_brand")))
-    tagged = (with_cat.join(firsts, key, "left").join(_stored_keys(stored), key, "left"))
+    stored_keys = _stored_keys(stored)
+    inserted = (firsts.join(stored_keys, key, "left_anti")
+                      .select(F.col("_first").alias("seq"), F.lit(True).alias("_inserted")))
+    tagged = with_cat.join(inserted, "seq", "left")
     outcome = (F.when(~named, F.lit("unnamed"))
                 .when(F.col("category_id").isNull(), F.lit("unknown_category"))
-                .when(F.col("_stored").isNotNull(), F.lit("duplicate"))
-                .when(F.col("seq") == F.col("_first"), F.lit("inserted"))
+                .when(F.col("_inserted"), F.lit("inserted"))
                 .otherwise(F.lit("duplicate")))
-    kept_by = F.when((F.col("outcome") == "duplicate") & F.col("_stored").isNull(), F.col("_first"))
-    kept_brand = F.when(F.col("outcome") == "duplicate",
-                        F.when(F.col("_stored").isNotNull(), F.coalesce("_stored_brand", F.lit("")))
-                         .otherwise(F.col("_first_brand")))
+    tagged = tagged.withColumn("outcome", outcome)
+    extra = []
+    if keepers:
+        tagged = tagged.join(firsts, key, "left").join(stored_keys, key, "left")
+        kept_by = F.when((F.col("outcome") == "duplicate") & F.col("_stored").isNull(), F.col("_first"))
+        kept_brand = F.when(F.col("outcome") == "duplicate",
+                            F.when(F.col("_stored").isNotNull(), F.coalesce("_stored_brand", F.lit("")))
+                             .otherwise(F.col("_first_brand")))
+        extra = [kept_by.alias("kept_by"), kept_brand.alias("kept_brand")]
     zero = F.lit(0).cast("decimal(18,2)")
-    return (tagged.withColumn("outcome", outcome)
-                  .withColumn("kept_by", kept_by)
-                  .withColumn("kept_brand", kept_brand)
-                  .select("seq", "store", "categoria", "category_id", "nome",
-                          F.col("marca").alias("marca_raw"),
-                          F.coalesce("marca", F.lit("")).alias("marca"),
-                          F.coalesce("preco", zero).alias("preco"), "volume",
-                          F.coalesce("preco_por_kg", zero).alias("preco_por_kg"), "url",
-                          "outcome", "kept_by", "kept_brand"))
+    return tagged.select("seq", "store", "categoria", "category_id", "nome",
+                         F.col("marca").alias("marca_raw"),
+                         F.coalesce("marca", F.lit("")).alias("marca"),
+                         F.coalesce("preco", zero).alias("preco"), "volume",
+                         F.coalesce("preco_por_kg", zero).alias("preco_por_kg"), "url",
+                         "outcome", *extra)
 
 
 def feed_quarantine(tagged: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def product_load_job(feed: DataFrame, catalogue_path: str, categories: DataFrame
     """
     spark = feed.sparkSession
     stored = spark.read.parquet(catalogue_path)
-    tagged = materialize(L.tag_feed_rows(feed, stored, categories))
+    tagged = materialize(L.tag_feed_rows(feed, stored, categories, keepers=False))
     new = L.assign_ids(L.products_to_insert(tagged), stored)
     table = append_table(new.select(*CATALOGUE_COLUMNS), catalogue_path)
     if report_path:
@@ -132,7 +132,8 @@ def lost_brand_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows per outcome of the product load and of the rate load."""
     t = Tables(spark, root)
-    products = L.load_audit(_tagged_feed(spark, root), "products")
+    products = L.load_audit(L.tag_feed_rows(t.product_feed, t.stored_products, t.basket_categories,
+                                            keepers=False), "products")
     rates = L.load_audit(I.tag_rate_rows(I.parse_rate_rows(t.rate_feed), t.stored_rates), "rates")
     return products.unionByName(rates)
 

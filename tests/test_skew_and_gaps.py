@@ -55,11 +55,12 @@ def test_hot_product_key_is_tagged_like_a_row_by_row_load(spark):
         conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.5")
         conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         got = {r.seq: r.outcome for r in L.tag_feed_rows(feed, stored, categories_df(spark)).collect()}
+        lean = {r.seq: r.outcome for r in L.tag_feed_rows(feed, stored, categories_df(spark), keepers=False).collect()}
     finally:
         for k, v in saved.items():
             conf.set(k, v)
     want = plain_tags(rows, {("s1", "Produto 3")}, {c[1] for c in DEFAULT_CATEGORIES})
-    assert got == want
+    assert got == want and lean == want
 
 
 def products(spark, rows):

@@ -62,22 +62,30 @@ def tag_rate_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Tag every parsed feed row 'rejected', 'duplicate' or 'inserted'.
 
     A good row is inserted when it is the first in arrival order of a
-    (series, month) that is not stored; later rows of that month, including
-    identical copies of a payload that landed twice, are duplicates. A
-    (series, month) holds at most one row per payload that lists it, so the
-    window groups stay small however large a series is.
+    (series, month) that is not stored; later rows of that month are
+    duplicates. Identical rows (a payload that landed more than once) are
+    first collapsed into one row with a count, aggregated partially on every
+    partition, so however many copies land they never reach one task; each
+    is then emitted again, the first copy carrying the row's outcome and the
+    others 'duplicate'.
     """
+    cols = parsed.columns
     good = F.col("ok") & F.col("series").isNotNull()
+    distinct = parsed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("series", "month").orderBy(*ARRIVAL)
     stored_keys = stored.select("series", "month").distinct().withColumn("_stored", F.lit(True))
-    ranked = (parsed.where(good).withColumn("_rn", F.row_number().over(w))
-                    .join(stored_keys, ["series", "month"], "left"))
-    outcome = (F.when(F.col("_stored").isNotNull(), F.lit("duplicate"))
-                .when(F.col("_rn") == 1, F.lit("inserted"))
-                .otherwise(F.lit("duplicate")))
-    accepted = ranked.withColumn("outcome", outcome).drop("_rn", "_stored")
-    rejected = parsed.where(~good).withColumn("outcome", F.lit("rejected"))
-    return accepted.unionByName(rejected)
+    ranked = (distinct.where(good).withColumn("_rn", F.row_number().over(w))
+                      .join(stored_keys, ["series", "month"], "left"))
+    first_outcome = (F.when(F.col("_stored").isNotNull(), F.lit("duplicate"))
+                      .when(F.col("_rn") == 1, F.lit("inserted"))
+                      .otherwise(F.lit("duplicate")))
+    accepted = ranked.withColumn("_first_outcome", first_outcome).drop("_rn", "_stored")
+    rejected = distinct.where(~good).withColumn("_first_outcome", F.lit("rejected"))
+    both = accepted.unionByName(rejected)
+    copies = both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+    outcome = (F.when((F.col("_copy") > 1) & (F.col("_first_outcome") != "rejected"), F.lit("duplicate"))
+                .otherwise(F.col("_first_outcome")))
+    return copies.select(*cols, outcome.alias("outcome"))
 
 
 def rate_revisions(parsed: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -> DataFrame:

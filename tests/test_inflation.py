@@ -85,3 +85,16 @@ def test_repeated_payload_rows_count_once(spark):
     assert outcomes == ["duplicate", "duplicate", "inserted"]
     kept = [r for r in tagged.collect() if r.outcome == "inserted"][0]
     assert kept.rate_pct == 0.5
+
+
+def test_a_payload_landed_many_times_counts_once(spark):
+    landed = dt.datetime(2024, 3, 1)
+    payload = [(7, s, "cpi", f"01/{m:02d}/2021", "0,4", landed) for s, m in enumerate(range(1, 13))]
+    rows = payload * 50 + [(8, 0, "cpi", "01/01/2021", "0,9", dt.datetime(2024, 5, 1)), (9, 0, "cpi", "", "x", landed)]
+    feed = spark.createDataFrame(rows, schemas.RATE_FEED).repartition(5)
+    tagged = I.tag_rate_rows(I.parse_rate_rows(feed), empty_rates(spark))
+    counts = {r.outcome: r["count"] for r in tagged.groupBy("outcome").count().collect()}
+    assert counts == {"inserted": 12, "duplicate": 12 * 49 + 1, "rejected": 1}
+    assert sum(counts.values()) == len(rows)
+    kept = {r.month.month: r.rate_pct for r in tagged.where("outcome = 'inserted'").collect()}
+    assert kept[1] == 0.4

@@ -98,3 +98,23 @@ def test_check_constraints_counts(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     got = {(r.table_name, r.check_name): r.violations for r in loads.check_constraints(spark, root).collect()}
     assert len(got) == 11 and all(v >= 0 for v in got.values())
+
+
+def test_catalogue_refresh_twice_equals_once(spark, data_dir):
+    from shelfprice.plans.catalogue import catalogue_extract_job
+
+    root = os.path.join(data_dir, "sf0.01")
+    t = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in
+         ("sitemap_docs", "shop_pages", "category_rules", "blocked_terms", "stored_products", "basket_categories")}
+    run = fresh_path(spark, "refresh")
+    path = loads.stage_table(t["stored_products"], run + "/catalogue")
+    for attempt in range(2):
+        feed = catalogue_extract_job(t["sitemap_docs"], t["shop_pages"], t["category_rules"], t["blocked_terms"],
+                                     f"{run}/feed{attempt}")
+        res = loads.product_load_job(feed, path, t["basket_categories"])
+        if attempt == 0:
+            after_one = sorted(res.table.collect())
+            assert res.counts.get("inserted", 0) > 0
+    assert sorted(spark.read.parquet(path).collect()) == after_one
+    ids = [r.product_id for r in after_one]
+    assert len(ids) == len(set(ids))

@@ -84,7 +84,8 @@ def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
     with_cat = feed.join(cats, "categoria", "left")
     firsts = (with_cat.where(named & F.col("category_id").isNotNull())
                       .groupBy(*key).agg(F.min("seq").alias("_first"),
-                                         F.min_by(F.coalesce("marca", F.lit("")), "seq").alias("_first_brand")))
+                                         F.min_by(F.coalesce("marca", F.lit("")), "seq").alias("_first_brand"),
+                                         F.count(F.lit(1)).alias("_rows")))
     stored_keys = _stored_keys(stored)
     inserted = (firsts.join(stored_keys, key, "left_anti")
                       .select(F.col("_first").alias("seq"), F.lit(True).alias("_inserted")))
@@ -96,7 +97,7 @@ def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
     tagged = tagged.withColumn("outcome", outcome)
     extra = []
     if keepers:
-        tagged = tagged.join(firsts, key, "left").join(stored_keys, key, "left")
+        tagged = _attach_keepers(tagged, firsts.join(stored_keys, key, "left"), key)
         kept_by = F.when((F.col("outcome") == "duplicate") & F.col("_stored").isNull(), F.col("_first"))
         kept_brand = F.when(F.col("outcome") == "duplicate",
                             F.when(F.col("_stored").isNotNull(), F.coalesce("_stored_brand", F.lit("")))
@@ -111,6 +112,33 @@ def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
                          "outcome", *extra)
 
 
+HOT_KEY_SHARE = 1000
+
+
+def _attach_keepers(tagged: DataFrame, info: DataFrame, key: list[str]) -> DataFrame:
+    """Join per-key keeper details to the duplicate rows, splitting hot keys.
+
+    A key holding more than 1/HOT_KEY_SHARE of the accepted rows is hot;
+    there are at most HOT_KEY_SHARE such keys, so their details are
+    broadcast and their rows never shuffle on the key. All other keys use an
+    ordinary shuffled join. Rows that are not duplicates carry no details.
+    """
+    info = info.select(*key, "_first", "_first_brand", "_stored", "_stored_brand", "_rows")
+    total = info.agg(F.sum("_rows")).first()[0] or 0
+    limit = max(total // HOT_KEY_SHARE, 1)
+    hot = info.where(F.col("_rows") > limit).drop("_rows")
+    cold = info.where(F.col("_rows") <= limit).drop("_rows")
+    hot_keys = hot.select(*key).withColumn("_hot", F.lit(True))
+    dups = tagged.where(F.col("outcome") == "duplicate").join(F.broadcast(hot_keys), key, "left")
+    on_hot = dups.where(F.col("_hot").isNotNull()).drop("_hot").join(F.broadcast(hot), key, "left")
+    on_cold = dups.where(F.col("_hot").isNull()).drop("_hot").join(cold, key, "left")
+    others = tagged.where(F.col("outcome") != "duplicate")
+    for c, t in [("_first", "bigint"), ("_first_brand", "string"), ("_stored", "boolean"),
+                 ("_stored_brand", "string")]:
+        others = others.withColumn(c, F.lit(None).cast(t))
+    return on_hot.unionByName(on_cold).unionByName(others)
+
+
 def feed_quarantine(tagged: DataFrame) -> DataFrame:
     """Feed rows the load skips, with the reason and the row that kept the key."""
     return (tagged.where(F.col("outcome") != "inserted")

@@ -10,6 +10,7 @@ re-deciding against a table that has already grown.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +45,17 @@ def product_load_job(feed: DataFrame, catalogue_path: str, categories: DataFrame
 
     Rows are tagged inserted, unnamed, unknown_category or duplicate; the
     inserted ones get consecutive product ids in seq order above the current
-    maximum and are appended. With ``report_path`` the tagged rows are kept
-    there for review.
+    maximum and are appended. With ``report_path`` the tagged rows are
+    appended there for review, marked with this run's ``run_id``.
     """
     spark = feed.sparkSession
     stored = spark.read.parquet(catalogue_path)
     tagged = materialize(L.tag_feed_rows(feed, stored, categories, keepers=False))
     new = L.assign_ids(L.products_to_insert(tagged), stored)
     table = append_table(new.select(*CATALOGUE_COLUMNS), catalogue_path)
+    run_id = uuid.uuid4().hex
     if report_path:
-        tagged.write.mode("overwrite").parquet(report_path)
+        tagged.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(report_path)
     counts = {r["outcome"]: r["n"] for r in L.load_audit(tagged, "products").collect()}
     counts["received"] = sum(counts.values())
     return LoadResult(table, tagged, counts)
@@ -62,8 +64,8 @@ def product_load_job(feed: DataFrame, catalogue_path: str, categories: DataFrame
 def rate_ingest_job(feed: DataFrame, table_path: str, quarantine_path: str | None = None) -> LoadResult:
     """Load landed rate rows into the stored series at ``table_path``.
 
-    Every row is parsed and validated; rejected rows go to ``quarantine_path``
-    with a reason; the first good row of each new (series, month) in arrival
+    Every row is parsed and validated; rejected rows are appended to
+    ``quarantine_path`` with a reason and this run's ``run_id``; the first good row of each new (series, month) in arrival
     order is appended with a consecutive rate_id above the current maximum.
     """
     spark = feed.sparkSession
@@ -74,8 +76,9 @@ def rate_ingest_job(feed: DataFrame, table_path: str, quarantine_path: str | Non
     numbered = L.assign_ids(new, stored, "rate_id", ("landed_at", "batch_id", "seq", "series", "month"))
     table = append_table(numbered.select(*RATE_COLUMNS), table_path)
     if quarantine_path:
-        I.rate_quarantine(tagged.where(F.col("outcome") == "rejected")).write.mode("overwrite").parquet(
-            quarantine_path)
+        (I.rate_quarantine(tagged.where(F.col("outcome") == "rejected"))
+          .withColumn("run_id", F.lit(uuid.uuid4().hex))
+          .write.mode("append").parquet(quarantine_path))
     counts = {r["outcome"]: r["n"] for r in L.load_audit(tagged, "rates").collect()}
     counts["received"] = sum(counts.values())
     return LoadResult(table, tagged, counts)

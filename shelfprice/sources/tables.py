@@ -39,17 +39,36 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
+VERSIONS_LOG = "_versions"
+
+
+def current_feed_path(spark: SparkSession, path: str) -> str:
+    """The folder of the feed version last published at ``path``.
+
+    A feed written by :func:`write_product_feed` keeps each write in its own
+    ``version=...`` folder and publishes it by appending to ``_versions``;
+    a plain folder (no log) is read as it is.
+    """
+    try:
+        latest = spark.read.parquet(f"{path}/{VERSIONS_LOG}").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return path
+    return f"{path}/version={latest}" if latest else path
+
+
 def read_product_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan the product feed with its declared schema, in ascending ``seq``.
 
     Nothing is trimmed, cast or dropped. A missing or unreadable feed gives
-    an empty DataFrame instead of failing the job.
+    an empty DataFrame instead of failing the job; malformed JSON lines are
+    skipped. A versioned feed is read at its latest published version.
     """
     empty = spark.createDataFrame([], schemas.PRODUCT_FEED)
     reader = spark.read.schema(schemas.PRODUCT_FEED).option("ignoreCorruptFiles", "true")
     try:
         if fmt == "json":
-            feed = reader.option("mode", "DROPMALFORMED").option("encoding", "UTF-8").json(path)
+            feed = (reader.option("mode", "DROPMALFORMED").option("encoding", "UTF-8")
+                          .json(current_feed_path(spark, path)))
         else:
             feed = reader.parquet(path)
     except AnalysisException:
@@ -58,16 +77,27 @@ def read_product_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 def write_product_feed(df: DataFrame, path: str) -> DataFrame:
-    """Write product records as UTF-8 JSON Lines, replacing any earlier feed.
-
-    ``seq`` (arrival order) is written with every record; the feed read back
-    is returned.
+    """Write product records as the feed at ``path``, replacing the one before.
+
+    The records (with ``seq``, their arrival order) are written as UTF-8
+    JSON Lines into a new ``version=...`` folder, which is then published by
+    appending its name to ``path/_versions``; readers see only the latest
+    published version, so a write replaces the feed without deleting
+    anything and a half-finished write is never read. Returns the feed read
+    back.
     """
+    import time
+    import uuid
+
     cols = schemas.PRODUCT_FEED.fieldNames()
-    (df.select(*cols).write.mode("overwrite")
+    spark = df.sparkSession
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
+    (df.select(*cols).write.mode("errorifexists")
        .option("encoding", "UTF-8").option("ignoreNullFields", "false")
-       .json(path))
-    return read_product_feed(df.sparkSession, path, fmt="json")
+       .json(f"{path}/version={version}"))
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
+        f"{path}/{VERSIONS_LOG}")
+    return read_product_feed(spark, path, fmt="json")
 
 
 def append_table(batch: DataFrame, path: str) -> DataFrame:

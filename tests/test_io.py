@@ -22,6 +22,8 @@ def test_feed_round_trip_replaces_earlier_output(spark, data_dir):
     assert sorted(back.collect()) == sorted(feed.select(*schemas.PRODUCT_FEED.fieldNames()).collect())
     again = tables.write_product_feed(feed, path)
     assert again.count() == feed.count()
+    # every write stays on disk in its own version; only the latest is read
+    assert spark.read.parquet(f"{path}/_versions").count() == 3
 
 
 def test_unicode_text_survives(spark):

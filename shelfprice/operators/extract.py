@@ -299,3 +299,34 @@ def page_price_changes(pages: DataFrame) -> DataFrame:
                .select("store", "url", "first_price", "last_price", "n_priced",
                        ((F.try_divide(F.col("last_price"), F.col("first_price")) - 1) * 100)
                        .cast("double").alias("change_pct")))
+
+
+def basket_by_fetch_month(selected: DataFrame, pages: DataFrame, categories: DataFrame) -> DataFrame:
+    """Cheapest basket per store and calendar month of fetch, from crawled offers.
+
+    Within a month the latest successful fetch of each selected URL decides
+    its offer (an invalid latest fetch leaves the URL out that month); per
+    category the lowest unit price wins (ties: smaller URL). Tier totals sum
+    the unrounded line costs and round once; full is base plus extra.
+    """
+    from pyspark.sql import Window
+
+    offers = page_offers(pages).withColumn("month", F.trunc(F.to_date("fetched_at"), "month"))
+    w_url = Window.partitionBy("store", "month", "url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    latest = offers.withColumn("_rn", F.row_number().over(w_url)).where("_rn = 1").where("is_valid")
+    cats = categories.select(F.col("category").alias("_cat"), "category_id", "required_qty", "tier")
+    lines = (selected.join(latest, ["store", "url"])
+                     .join(F.broadcast(cats), F.col("category") == F.col("_cat")))
+    w_cat = Window.partitionBy("store", "month", "category_id").orderBy("preco_por_kg", "url")
+    best = lines.withColumn("_rn", F.row_number().over(w_cat)).where("_rn = 1")
+    cost = (F.col("required_qty") * F.col("preco_por_kg")).cast("decimal(30,5)")
+
+    def total(tier):
+        return F.round(F.coalesce(F.sum(F.when(F.col("tier") == tier, cost)), F.lit(0)), 2).cast("decimal(18,2)")
+
+    agg = best.groupBy("store", "month").agg(
+        total("base").alias("base"), total("extra").alias("extra"),
+        F.count_if(F.col("tier") == "base").alias("n_base"),
+        F.count_if(F.col("tier") == "extra").alias("n_extra"))
+    return agg.select("store", "month", "base", "extra",
+                      (F.col("base") + F.col("extra")).cast("decimal(18,2)").alias("full"), "n_base", "n_extra")

@@ -116,6 +116,13 @@ def product_records(spark: SparkSession, root: str) -> DataFrame:
     return X.records_of_latest_pages(sel, t.shop_pages)
 
 
+def store_basket_by_fetch_month(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest basket per store and month of fetch, costed from the crawled pages."""
+    t = Tables(spark, root)
+    sel = D.selected_urls(t.sitemap_docs, t.category_rules, t.blocked_terms)
+    return X.basket_by_fetch_month(sel, t.shop_pages, t.basket_categories)
+
+
 def extract_records(docs: DataFrame, pages: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:
     """Crawl-order extraction: only child sitemaps linked from a store's index
     are read, then URLs are filtered, classified, paired with their latest

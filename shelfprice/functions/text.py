@@ -48,3 +48,18 @@ def computed(df):
     from pyspark.sql import functions as F
 
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def spread_for_parsing(df):
+    """Give CPU-heavy per-row parsing at least one partition per core.
+
+    A scan with fewer partitions than the cluster's default parallelism (a
+    few large files or row groups) is spread round-robin first; a large,
+    well-split scan is left as it is, so no shuffle is added at scale.
+    """
+    try:
+        have = df.rdd.getNumPartitions()
+        want = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    return df.repartition(want) if have < want else df

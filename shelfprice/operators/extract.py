@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.parse import POINT_DECIMAL
-from shelfprice.functions.text import computed, html_unescape, shortest_decimal_text, unicode_trim
+from shelfprice.functions.text import (computed, html_unescape, shortest_decimal_text, spread_for_parsing,
+                                      unicode_trim)
 
 # Text of the first <script type="application/ld+json"> element.
 _LD_SCRIPT = (r"(?is)<script\b[^>]*?\btype\s*=\s*[\"']application/ld\+json[\"'][^>]*>"
@@ -157,7 +158,7 @@ def with_pack_size(df: DataFrame, name_col: str = "name") -> DataFrame:
 
 
 def ok_pages(pages: DataFrame) -> DataFrame:
-    return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
+    return spread_for_parsing(pages.where((F.col("status") == 200) & F.col("html").isNotNull()))
 
 
 def extract_jsonld(pages: DataFrame) -> DataFrame:
@@ -252,7 +253,8 @@ def page_offers(pages: DataFrame) -> DataFrame:
     joining it with the selected URLs never moves HTML through a shuffle.
     Brand fallback and unit price are computed for valid offers only.
     """
-    ok = pages.where(F.col("status") == 200).select("page_id", "store", "url", "fetched_at", "html")
+    ok = spread_for_parsing(pages.where(F.col("status") == 200)
+                                 .select("page_id", "store", "url", "fetched_at", "html"))
     offers = with_offer(ok)
     valid = F.col("is_valid")
     return offers.select(
@@ -276,7 +278,7 @@ def records_of_latest_pages(selected: DataFrame, pages: DataFrame) -> DataFrame:
 def fetch_health(pages: DataFrame) -> DataFrame:
     """Per store: fetch counts by status and the share of ok pages with a product."""
     ok = (F.col("status") == 200) & F.col("html").isNotNull()
-    scored = with_offer(pages.withColumn("_h", F.when(ok, F.col("html"))), "_h")
+    scored = with_offer(spread_for_parsing(pages.withColumn("_h", F.when(ok, F.col("html")))), "_h")
     agg = scored.groupBy("store").agg(
         F.count(F.lit(1)).alias("n_fetches"),
         F.count_if(F.col("status") == 200).alias("n_ok"),

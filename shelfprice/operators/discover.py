@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.config import MAX_INLINE_ROWS
 from shelfprice.functions.matching import small_rows, substring_pairs
-from shelfprice.functions.text import computed, unicode_trim
+from shelfprice.functions.text import computed, spread_for_parsing, unicode_trim
 
 # Namespace prefix of an opening or closing tag, e.g. '<sm:' or '</s:'.
 _TAG_PREFIX = r"<(/?)[A-Za-z_][\w.\-]*:"
@@ -38,7 +38,7 @@ def _loc_entries(docs: DataFrame, root: str, child: str, out_col: str) -> DataFr
     """One row per ``<child><loc>`` of documents whose root is ``root``."""
     parsed = F.from_xml(_clean_xml(F.col("xml")), f"`{child}` array<struct<loc:string>>")
     locs = F.filter(parsed[child], lambda e: e["loc"].isNotNull())
-    entries = (docs.where(F.regexp_extract("xml", _ROOT, 1) == root)
+    entries = (spread_for_parsing(docs.where(F.regexp_extract("xml", _ROOT, 1) == root))
                    .select("doc_id", "store", F.posexplode(locs).alias("_pos", "_e"))
                    .select("doc_id", "store", (F.col("_pos") + 1).cast("int").alias("position"),
                            unicode_trim(F.col("_e.loc")).alias(out_col)))

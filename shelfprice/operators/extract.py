@@ -303,6 +303,29 @@ def page_price_changes(pages: DataFrame) -> DataFrame:
                        .cast("double").alias("change_pct")))
 
 
+def monthly_offers(selected: DataFrame, pages: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per store, month of fetch and selected URL: the offer of the month's latest
+    successful fetch, when it is valid, with its basket category."""
+    from pyspark.sql import Window
+
+    offers = page_offers(pages).withColumn("month", F.trunc(F.to_date("fetched_at"), "month"))
+    w_url = Window.partitionBy("store", "month", "url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    latest = offers.withColumn("_rn", F.row_number().over(w_url)).where("_rn = 1").where("is_valid")
+    cats = categories.select(F.col("category").alias("_cat"), "category_id", "required_qty", "tier")
+    return (selected.join(latest, ["store", "url"])
+                    .join(F.broadcast(cats), F.col("category") == F.col("_cat")).drop("_cat", "_rn"))
+
+
+def category_price_trend(selected: DataFrame, pages: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per basket category and month of fetch: how many offers there were across
+    all stores and their median unit price (mean of the two middle values for
+    an even count)."""
+    rows = monthly_offers(selected, pages, categories)
+    return rows.groupBy("category", "month").agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        F.percentile(F.col("preco_por_kg").cast("double"), F.lit(0.5)).alias("median_unit_price"))
+
+
 def basket_by_fetch_month(selected: DataFrame, pages: DataFrame, categories: DataFrame) -> DataFrame:
     """Cheapest basket per store and calendar month of fetch, from crawled offers.
 
@@ -313,12 +336,7 @@ def basket_by_fetch_month(selected: DataFrame, pages: DataFrame, categories: Dat
     """
     from pyspark.sql import Window
 
-    offers = page_offers(pages).withColumn("month", F.trunc(F.to_date("fetched_at"), "month"))
-    w_url = Window.partitionBy("store", "month", "url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    latest = offers.withColumn("_rn", F.row_number().over(w_url)).where("_rn = 1").where("is_valid")
-    cats = categories.select(F.col("category").alias("_cat"), "category_id", "required_qty", "tier")
-    lines = (selected.join(latest, ["store", "url"])
-                     .join(F.broadcast(cats), F.col("category") == F.col("_cat")))
+    lines = monthly_offers(selected, pages, categories)
     w_cat = Window.partitionBy("store", "month", "category_id").orderBy("preco_por_kg", "url")
     best = lines.withColumn("_rn", F.row_number().over(w_cat)).where("_rn = 1")
     cost = (F.col("required_qty") * F.col("preco_por_kg")).cast("decimal(30,5)")

@@ -123,6 +123,13 @@ def store_basket_by_fetch_month(spark: SparkSession, root: str) -> DataFrame:
     return X.basket_by_fetch_month(sel, t.shop_pages, t.basket_categories)
 
 
+def category_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Median unit price per basket category and month of fetch, over all stores."""
+    t = Tables(spark, root)
+    sel = D.selected_urls(t.sitemap_docs, t.category_rules, t.blocked_terms)
+    return X.category_price_trend(sel, t.shop_pages, t.basket_categories)
+
+
 def extract_records(docs: DataFrame, pages: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:
     """Crawl-order extraction: only child sitemaps linked from a store's index
     are read, then URLs are filtered, classified, paired with their latest

@@ -310,3 +310,12 @@ def store_price_level(products: DataFrame, categories: DataFrame) -> DataFrame:
     return ratios.groupBy("store").agg(
         F.count(F.lit(1)).alias("n_categories"),
         F.percentile("_ratio", F.lit(0.5)).alias("price_level"))
+
+
+def basket_report(reports: DataFrame, pick: str = "cheapest", with_extra: bool = False) -> DataFrame:
+    """One of reports 1 to 4: a pick's base lines, optionally followed by its
+    extra lines, in report order (store, tier, category name)."""
+    out = reports.where(F.col("pick") == pick)
+    if not with_extra:
+        out = out.where(F.col("tier") == "base")
+    return out.orderBy("store", "tier", "category")

@@ -82,3 +82,13 @@ def test_consecutive_positions(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("seq"))
     got = sorted((r.seq, r.pos) for r in with_position(df, ["seq"], "pos", start=11, num_partitions=5).collect())
     assert got == [(i, i + 11) for i in range(1000)]
+
+
+def test_single_reports_in_report_order(spark):
+    lines = B.basket_lines(products_df(spark), categories_df(spark))
+    reports = B.basket_reports(lines)
+    first = [r.product_id for r in B.basket_report(reports, "cheapest").collect()]
+    assert first == [1, 7, 9, 3, 5]
+    fourth = B.basket_report(reports, "priciest", with_extra=True).collect()
+    assert [r.product_id for r in fourth] == [2, 8, 10, 4, 6, 13, 12, 14]
+    assert {str(r.full_total) for r in fourth} == {"122.50"}

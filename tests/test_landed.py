@@ -37,3 +37,28 @@ def test_feed_arrays_number_records_in_arrival_order(spark):
     rows = landed.read_feed_arrays(spark, folder, "s1").orderBy("seq").collect()
     assert [(r.seq, r.nome) for r in rows] == [(1, "Sal Refinado 1kg"), (2, "Sal Grosso 1kg"), (3, "Açúcar 1kg")]
     assert rows[0].preco == Decimal("2.50")
+
+
+def test_landed_payloads_ingest_end_to_end(spark):
+    import datetime as dt
+    import uuid
+
+    from shelfprice import schemas
+    from shelfprice.plans import loads
+    from shelfprice.sources.storage import shared_dir
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(folder, "2024-01.json", json.dumps([{"data": f"01/{m:02d}/2023", "valor": "0,5"} for m in range(1, 13)]))
+    write(folder, "2024-02.json", json.dumps([{"data": "01/12/2023", "valor": "0,9"},
+                                              {"data": "01/01/2024", "valor": "1.0"},
+                                              {"data": "", "valor": "1.0"}]))
+    feed = landed.read_rate_payloads(spark, folder, "cpi")
+    stored = spark.createDataFrame([(1, "cpi", dt.date(2022, 12, 1), 0.3)], schemas.STORED_RATES)
+    path = loads.stage_table(stored, f"{shared_dir(spark)}/tests/{uuid.uuid4().hex}/rates")
+    res = loads.rate_ingest_job(feed, path)
+    assert res.counts == {"inserted": 13, "duplicate": 1, "rejected": 1, "received": 15}
+    rates = {r.month: (r.rate_id, r.rate_pct) for r in res.table.collect()}
+    assert rates[dt.date(2023, 12, 1)][1] == 0.5 and rates[dt.date(2024, 1, 1)] == (14, 1.0)
+    assert sorted(v[0] for v in rates.values()) == list(range(1, 15))
+    again = loads.rate_ingest_job(landed.read_rate_payloads(spark, folder, "cpi"), path)
+    assert again.counts.get("inserted", 0) == 0 and again.table.count() == 14

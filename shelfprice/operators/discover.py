@@ -195,15 +195,22 @@ def unclassified_product_urls(docs: DataFrame, rules: DataFrame, terms: DataFram
     return missing.groupBy("store", "url").agg(F.count(F.lit(1)).alias("n_listed"))
 
 
-def approx_distinct_listed_urls(docs: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_distinct_listed_urls(docs: DataFrame, lg_k: int = 14, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct listed URLs per store, from mergeable HLL sketches.
 
     Sketches are built per partition and merged, so no store's URLs are
-    gathered in one place; small counts are exact.
+    gathered in one place. Stores whose estimate is below ``exact_below`` are
+    counted exactly instead (their distinct URLs are few by construction),
+    so small counts are always exact.
     """
     urls = sitemap_urls(docs)
-    return (urls.groupBy("store")
-                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).alias("approx_urls")))
+    est = (urls.groupBy("store")
+               .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).alias("_est")))
+    small = est.where(F.col("_est") < exact_below).select("store")
+    exact = (urls.join(small, "store", "left_semi").groupBy("store")
+                 .agg(F.countDistinct("url").alias("_exact")))
+    return (est.join(exact, "store", "left")
+               .select("store", F.coalesce("_exact", "_est").cast("long").alias("approx_urls")))
 
 
 def linked_child_urls(docs: DataFrame, needle: str = INDEX_NEEDLE) -> DataFrame:

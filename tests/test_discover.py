@@ -105,3 +105,12 @@ def test_approx_distinct_listed_urls(spark, data_dir):
         if n < 100:
             assert approx[store] == n
         assert abs(approx[store] - n) <= 0.05 * n
+
+
+def test_distinct_urls_are_exact_for_small_stores_and_close_for_large(spark):
+    rows = [(1, "big", f"{BASE}/big.xml", urlset([f"/p{i % 5000}/p" for i in range(8000)])),
+            (2, "small", f"{BASE}/small.xml", urlset(["/a/p", "/b/p", "/a/p", "/A/p"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, store string, url string, xml string")
+    got = {r.store: r.approx_urls for r in D.approx_distinct_listed_urls(docs).collect()}
+    assert got["small"] == 3
+    assert abs(got["big"] - 5000) <= 0.05 * 5000

@@ -92,3 +92,27 @@ def test_single_reports_in_report_order(spark):
     fourth = B.basket_report(reports, "priciest", with_extra=True).collect()
     assert [r.product_id for r in fourth] == [2, 8, 10, 4, 6, 13, 12, 14]
     assert {str(r.full_total) for r in fourth} == {"122.50"}
+
+
+def test_approx_quartiles_lie_near_the_exact_rank(spark, data_dir):
+    import math
+    import os
+    from bisect import bisect_left, bisect_right
+
+    root = os.path.join(data_dir, "sf0.1")
+    products = spark.read.parquet(f"{root}/stored_products.parquet")
+    cats = spark.read.parquet(f"{root}/basket_categories.parquet")
+    got = {r.category_id: r for r in B.approx_unit_price_quantiles(products, cats).collect()}
+    values = {}
+    for r in B.priced_products(products).join(cats.select("category_id"), "category_id").collect():
+        values.setdefault(r.category_id, []).append(float(r.unit_price))
+    assert set(got) == set(values)
+    for cid, v in values.items():
+        v.sort()
+        n = len(v)
+        assert got[cid].n == n
+        for p, q in ((0.25, got[cid].p25), (0.5, got[cid].p50), (0.75, got[cid].p75)):
+            assert q in v
+            exact = math.ceil(p * n)
+            lo, hi = bisect_left(v, q) + 1, bisect_right(v, q)
+            assert lo - 0.01 * n <= exact <= hi + 0.01 * n

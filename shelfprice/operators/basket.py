@@ -212,7 +212,10 @@ def store_basket_ranking(summary: DataFrame, categories: DataFrame) -> DataFrame
     from shelfprice.functions.ordering import with_rank
 
     cheapest = summary.where(F.col("pick") == "cheapest")
-    complete = (_with_category_sets(cheapest, categories)
+    # one row of per-tier counts, whatever the size of the category table
+    need = categories.agg(F.count_if(F.col("tier") == "base").alias("_n_base"),
+                          F.count_if(F.col("tier") == "extra").alias("_n_extra"))
+    complete = (cheapest.join(F.broadcast(need), how="inner")
                 .where((F.col("n_base") == F.col("_n_base")) & (F.col("n_extra") == F.col("_n_extra")))
                 .select("store", "full"))
     return with_rank(complete, "full", "rank").select("store", "full", "rank")

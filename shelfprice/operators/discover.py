@@ -224,22 +224,27 @@ def rule_hit_counts(urls: DataFrame, rules: DataFrame, max_inline: int = MAX_INL
     """Per rule: how many listed URLs it matches and how many it wins.
 
     A rule that matches many URLs but wins few is shadowed by rules before
-    it. Each URL carries at most one row per rule table entry, and the
-    counts are aggregated partially before the shuffle.
+    it. A checked-small rule table is inlined, so each URL carries at most
+    one row per rule; a large one goes through the shuffled substring join.
+    Counts are aggregated partially before the shuffle.
     """
-    rows = small_rows(rules.select("priority", "pattern", "category"), max_inline)
-    if rows is None:
-        raise ValueError(f"rule table exceeds {max_inline} rows")
-    low = F.lower("url")
-    table = F.array(*[F.struct(F.lit(r["priority"]).cast("int").alias("priority"),
-                               F.lit(r["pattern"]).alias("pattern"),
-                               F.lit(r["category"]).alias("category")) for r in rows])
-    hits = urls.select(F.filter(table, lambda r: F.instr(low, r["pattern"]) > 0).alias("_hits"))
-    per_rule = hits.select(F.array_min(F.transform("_hits", lambda r: r["priority"])).alias("_win"),
-                           F.explode("_hits").alias("_r"))
-    counted = per_rule.groupBy(F.col("_r.priority").alias("priority")).agg(
+    rule_cols = ["priority", "pattern", "category"]
+    rows = small_rows(rules.select(*rule_cols), max_inline)
+    if rows is not None:
+        low = F.lower("url")
+        table = F.array(*[F.struct(F.lit(r["priority"]).cast("int").alias("priority"),
+                                   F.lit(r["pattern"]).alias("pattern")) for r in rows])
+        hits = urls.select(F.filter(table, lambda r: F.instr(low, r["pattern"]) > 0).alias("_hits"))
+        pairs = hits.select(F.array_min(F.transform("_hits", lambda r: r["priority"])).alias("_win"),
+                            F.explode("_hits").alias("_r")).select(F.col("_r.priority").alias("priority"), "_win")
+    else:
+        keyed = urls.withColumn("_uid", F.monotonically_increasing_id())
+        matched = substring_pairs(keyed, ["_uid"], F.lower("url"), rules.select(*rule_cols), "pattern")
+        wins = matched.groupBy("_uid").agg(F.min("priority").alias("_win"))
+        pairs = matched.join(wins, "_uid").select(F.col("priority").cast("int").alias("priority"), "_win")
+    counted = pairs.groupBy("priority").agg(
         F.count(F.lit(1)).alias("n_matched"),
-        F.count_if(F.col("_r.priority") == F.col("_win")).alias("n_won"))
+        F.count_if(F.col("priority") == F.col("_win")).alias("n_won"))
     all_rules = rules.select(F.col("priority").cast("int").alias("priority"), "pattern", "category")
     return (all_rules.join(counted, "priority", "left")
                      .select("priority", "pattern", "category",

@@ -114,3 +114,15 @@ def test_distinct_urls_are_exact_for_small_stores_and_close_for_large(spark):
     got = {r.store: r.approx_urls for r in D.approx_distinct_listed_urls(docs).collect()}
     assert got["small"] == 3
     assert abs(got["big"] - 5000) <= 0.05 * 5000
+
+
+def test_rule_hits_agree_for_inline_and_joined_rules(spark, data_dir):
+    import os
+
+    root = os.path.join(data_dir, "sf0.01")
+    docs = spark.read.parquet(f"{root}/sitemap_docs.parquet")
+    rules = spark.read.parquet(f"{root}/category_rules.parquet")
+    urls = D.filter_product_urls(D.sitemap_urls(docs))
+    a = sorted(D.rule_hit_counts(urls, rules).collect())
+    b = sorted(D.rule_hit_counts(urls, rules, max_inline=0).collect())
+    assert a == b and sum(r.n_won for r in a) > 0

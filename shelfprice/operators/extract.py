@@ -350,3 +350,17 @@ def basket_by_fetch_month(selected: DataFrame, pages: DataFrame, categories: Dat
         F.count_if(F.col("tier") == "extra").alias("n_extra"))
     return agg.select("store", "month", "base", "extra",
                       (F.col("base") + F.col("extra")).cast("decimal(18,2)").alias("full"), "n_base", "n_extra")
+
+
+def promo_effect(selected: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per store and category: offers on promotion URLs ('/promo/' in the URL)
+    against regular ones, each side's lowest unit price, and how much lower
+    the promotional one is (null unless both sides have offers)."""
+    records = records_of_latest_pages(selected, pages)
+    promo = F.lower("url").contains("/promo/")
+    agg = records.groupBy("store", "categoria").agg(
+        F.count_if(promo).alias("n_promo"), F.count_if(~promo).alias("n_regular"),
+        F.min(F.when(promo, F.col("preco_por_kg"))).alias("promo_min_unit_price"),
+        F.min(F.when(~promo, F.col("preco_por_kg"))).alias("regular_min_unit_price"))
+    saving = (1 - F.try_divide(F.col("promo_min_unit_price"), F.col("regular_min_unit_price"))) * 100
+    return agg.withColumn("saving_pct", saving.cast("double"))

@@ -130,6 +130,13 @@ def category_price_trend(spark: SparkSession, root: str) -> DataFrame:
     return X.category_price_trend(sel, t.shop_pages, t.basket_categories)
 
 
+def promo_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion against regular offers per store and category."""
+    t = Tables(spark, root)
+    sel = D.selected_urls(t.sitemap_docs, t.category_rules, t.blocked_terms)
+    return X.promo_effect(sel, t.shop_pages)
+
+
 def extract_records(docs: DataFrame, pages: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:
     """Crawl-order extraction: only child sitemaps linked from a store's index
     are read, then URLs are filtered, classified, paired with their latest

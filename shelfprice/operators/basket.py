@@ -322,3 +322,21 @@ def basket_report(reports: DataFrame, pick: str = "cheapest", with_extra: bool =
     if not with_extra:
         out = out.where(F.col("tier") == "base")
     return out.orderBy("store", "tier", "category")
+
+
+def brand_price_premium(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per basket category and brand: the brand's median unit price over all
+    stores against the category's median, as a premium in percent.
+
+    Products without a brand (null or '') form no brand row. Medians come
+    from ``percentile``, whose per-group state is a map of distinct prices.
+    """
+    rows = _in_basket(products, categories).withColumn("_u", F.col("unit_price").cast("double"))
+    by_cat = rows.groupBy("category_id", "category").agg(F.percentile("_u", F.lit(0.5)).alias("category_median"))
+    branded = rows.where(F.col("brand").isNotNull() & (F.col("brand") != ""))
+    by_brand = branded.groupBy("category_id", "brand").agg(
+        F.count(F.lit(1)).alias("n_products"), F.countDistinct("store").alias("n_stores"),
+        F.percentile("_u", F.lit(0.5)).alias("brand_median"))
+    return (by_brand.join(by_cat, "category_id")
+                    .select("category", "brand", "n_products", "n_stores", "brand_median", "category_median",
+                            ((F.col("brand_median") / F.col("category_median") - 1) * 100).alias("premium_pct")))

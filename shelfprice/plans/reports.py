@@ -110,6 +110,12 @@ def store_price_level(spark: SparkSession, root: str) -> DataFrame:
     return B.store_price_level(t.stored_products, t.basket_categories)
 
 
+def brand_price_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and brand, the brand's median unit price against the category's."""
+    t = Tables(spark, root)
+    return B.brand_price_premium(t.stored_products, t.basket_categories)
+
+
 def product_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
     """Names sold by several stores, with their price spread."""
     return B.product_price_dispersion(Tables(spark, root).stored_products)
@@ -414,7 +420,17 @@ market AS (SELECT category_id, min(unit_price) AS m FROM rows GROUP BY ALL)
 SELECT store, count(*) AS n_categories, median(CAST(u AS DOUBLE) / CAST(m AS DOUBLE)) AS price_level
 FROM best JOIN market USING (category_id) GROUP BY store"""
 
+BRAND_PRICE_PREMIUM_SQL = f"""WITH {_IN_BASKET},
+c AS (SELECT category_id, category, median(CAST(unit_price AS DOUBLE)) AS category_median FROM rows GROUP BY ALL),
+b AS (SELECT category_id, brand, count(*) AS n_products, count(DISTINCT store) AS n_stores,
+             median(CAST(unit_price AS DOUBLE)) AS brand_median
+      FROM rows WHERE brand IS NOT NULL AND brand <> '' GROUP BY ALL)
+SELECT category, brand, n_products, n_stores, brand_median, category_median,
+       (brand_median / category_median - 1) * 100 AS premium_pct
+FROM b JOIN c USING (category_id)"""
+
 ORACLE_SQL = {
+    "brand_price_premium": BRAND_PRICE_PREMIUM_SQL,
     "store_price_level": STORE_PRICE_LEVEL_SQL,
     "priced_products": PRICED_PRODUCTS_SQL,
     "cheapest_per_category": CHEAPEST_PER_CATEGORY_SQL,

@@ -118,3 +118,25 @@ def test_catalogue_refresh_twice_equals_once(spark, data_dir):
     assert sorted(spark.read.parquet(path).collect()) == after_one
     ids = [r.product_id for r in after_one]
     assert len(ids) == len(set(ids))
+
+
+def test_constraint_violations_are_counted(spark):
+    products = spark.createDataFrame([
+        (1, "s1", 1, "A", None, Decimal("1.00"), None, None, None),
+        (1, "s1", 2, "B", None, Decimal("1.00"), None, None, None),   # repeated id
+        (2, "s1", 9, "A", None, Decimal("1.00"), None, None, None),   # repeated (store, name), orphan category
+        (3, "s2", None, None, None, None, None, None, None),           # nulls do not count as repeats
+        (4, "s2", None, None, None, None, None, None, None),
+    ], schemas.STORED_PRODUCTS)
+    rates = spark.createDataFrame([(1, "x", dt.date(2020, 1, 1), 1.0), (1, "x", dt.date(2020, 1, 1), None)],
+                                  schemas.STORED_RATES)
+    got = {(r.table_name, r.check_name): r.violations
+           for r in L.check_constraints(products, rates, categories_df(spark)).collect()}
+    assert got == {
+        ("stored_products", "not_null:category_id"): 2, ("stored_products", "not_null:name"): 2,
+        ("stored_products", "not_null:price"): 2, ("stored_products", "unique:product_id"): 2,
+        ("stored_products", "unique:store,name"): 2, ("stored_products", "fk:category_id"): 1,
+        ("stored_rates", "not_null:month"): 0, ("stored_rates", "not_null:rate_pct"): 1,
+        ("stored_rates", "unique:rate_id"): 2, ("stored_rates", "unique:series,month"): 2,
+        ("basket_categories", "unique:category"): 0,
+    }

@@ -116,3 +116,18 @@ def test_approx_quartiles_lie_near_the_exact_rank(spark, data_dir):
             exact = math.ceil(p * n)
             lo, hi = bisect_left(v, q) + 1, bisect_right(v, q)
             assert lo - 0.01 * n <= exact <= hi + 0.01 * n
+
+
+def test_report_text_columns(spark):
+    long_name = "Café Torrado e Moído Extraforte Família Econômica 500g"
+    rows = [(1, "s1", 5, long_name, "b", Decimal("7.5"), None, Decimal("15"), None),
+            (2, "s1", 1, "Arroz", "b", Decimal("20"), "kg", Decimal("4"), None)]
+    df = spark.createDataFrame(rows, schemas.STORED_PRODUCTS)
+    reports = B.basket_reports(B.basket_lines(df, categories_df(spark)))
+    got = {(r.pick, r.category): r for r in B.report_columns(reports).collect()}
+    cafe = got[("cheapest", "Café")]
+    assert cafe.name_text == long_name[:44] and len(cafe.name_text) == 44
+    assert (cafe.label_text, cafe.price_text, cafe.unit_price_text, cafe.packs_text, cafe.cost_text) == \
+        ("—", "7.50", "15.00", "—", "7.50")
+    arroz = got[("priciest", "Arroz")]
+    assert (arroz.label_text, arroz.packs_text, arroz.cost_text) == ("kg", "—", "20.00")

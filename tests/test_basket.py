@@ -131,3 +131,13 @@ def test_report_text_columns(spark):
         ("—", "7.50", "15.00", "—", "7.50")
     arroz = got[("priciest", "Arroz")]
     assert (arroz.label_text, arroz.packs_text, arroz.cost_text) == ("kg", "—", "20.00")
+
+
+def test_line_cost_falls_back_to_pack_price_then_zero(spark):
+    df = spark.createDataFrame([(Decimal("0.9"), Decimal("7.78"), Decimal("7.00")),
+                                (Decimal("0.9"), Decimal("0.00"), Decimal("7.00")),
+                                (Decimal("0.9"), None, Decimal("7.00")),
+                                (Decimal("0.9"), None, None)],
+                               "q decimal(12,3), u decimal(18,2), p decimal(18,2)")
+    got = [r.c for r in df.select(B.line_cost_col(F.col("q"), F.col("u"), F.col("p")).alias("c")).collect()]
+    assert got == [Decimal("7.00200"), Decimal("6.30000"), Decimal("6.30000"), Decimal("0.00000")]

@@ -75,3 +75,10 @@ def test_malformed_json_lines_are_dropped(spark):
     # the broken line and the record whose price is not a number are both dropped
     assert [r.seq for r in rows] == [1]
     assert rows[0].preco == Decimal("2.50")
+
+
+def test_seeding_a_filled_table_returns_it_unchanged(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    given = spark.read.parquet(os.path.join(root, "basket_categories.parquet"))
+    out = io.seed_categories(spark, root)
+    assert sorted(out.collect()) == sorted(given.select(*schemas.BASKET_CATEGORIES.fieldNames()).collect())

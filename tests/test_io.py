@@ -82,3 +82,16 @@ def test_seeding_a_filled_table_returns_it_unchanged(spark, data_dir):
     given = spark.read.parquet(os.path.join(root, "basket_categories.parquet"))
     out = io.seed_categories(spark, root)
     assert sorted(out.collect()) == sorted(given.select(*schemas.BASKET_CATEGORIES.fieldNames()).collect())
+
+
+def test_extracted_feed_arrives_in_url_order(spark, data_dir):
+    from shelfprice.plans.catalogue import catalogue_extract_job
+
+    root = os.path.join(data_dir, "sf0.01")
+    t = {n: spark.read.parquet(os.path.join(root, f"{n}.parquet"))
+         for n in ("sitemap_docs", "shop_pages", "category_rules", "blocked_terms")}
+    feed = catalogue_extract_job(t["sitemap_docs"], t["shop_pages"], t["category_rules"], t["blocked_terms"],
+                                 fresh_path(spark, "feed")).collect()
+    seqs = [r.seq for r in feed]
+    assert len(set(seqs)) == len(seqs) > 0
+    assert [(r.url, r.store) for r in feed] == sorted((r.url, r.store) for r in feed)

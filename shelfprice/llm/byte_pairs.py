@@ -27,14 +27,16 @@ WITH RECURSIVE state(word, ids) USING KEY (word) AS (
   UNION
     SELECT word, ids[:place - 1] || [merged] || ids[place + 2:]
     FROM (
-        SELECT word, any_value(ids) AS ids, min(rank) AS merged, arg_min(pos, (rank, pos)) AS place
+        SELECT word, min(key) // 1000000000 AS merged, min(key) % 1000000000 AS place
         FROM (
-            SELECT word, ids, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second,
-                   generate_subscripts(ids[2:], 1) AS pos
-            FROM state WHERE len(ids) > 1
-        ) JOIN merges USING (first, second)
-        GROUP BY word
-    )
+            SELECT word, rank::BIGINT * 1000000000 + pos AS key
+            FROM (
+                SELECT word, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second,
+                       generate_subscripts(ids[2:], 1) AS pos
+                FROM state WHERE len(ids) > 1
+            ) JOIN merges USING (first, second)
+        ) GROUP BY word
+    ) JOIN state USING (word)
 )
 SELECT ids FROM state ORDER BY word
 """
@@ -88,19 +90,19 @@ class BytePairs:
         return self.codes.encode(batch)
 
     def decode(self, batch: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each list of ids stands for; an id outside the vocabulary raises KeyError."""
-        sizes = np.array([len(ids) for ids in batch])
+        """The bytes that each list of ids stands for; an id outside the vocabulary raises ValueError."""
+        sizes = np.array([len(ids) for ids in batch], np.int64)
         out = [b""] * len(batch)
         if not sizes.sum():
             return out
         ids = np.concatenate(batch)
         if ids.min() < 0 or ids.max() >= self.size:
-            raise KeyError("token id outside the vocabulary")
+            raise ValueError("token id outside the vocabulary")
         self.db.register("tokens", pa.table({
             "doc": np.repeat(np.arange(len(batch), dtype=np.int32), sizes),
-            "pos": np.arange(len(ids), dtype=np.int64), "id": ids}))
-        decoded = self.db.execute(DECODE_SQL).fetchall()
-        for i, (text,) in zip(np.flatnonzero(sizes), decoded, strict=True):
+            "pos": np.arange(len(ids), dtype=np.int32), "id": ids}))
+        found = self.db.sql(DECODE_SQL).fetchall()
+        for i, (text,) in zip(np.flatnonzero(sizes), found, strict=True):
             out[i] = text.encode("latin-1")
         return out
 

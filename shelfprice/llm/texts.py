@@ -26,7 +26,7 @@ _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values (the splitmix64 finaliser), so that any bits can serve as a hash."""
     x = values.astype(np.uint64, copy=True)
-    x += np.uint64((seed * 0xD1342543DE82EF95 + 0x9E3779B97F4A7C15) & (2**64 - 1))
+    x += np.uint64((int(seed) * 0xD1342543DE82EF95 + 0x9E3779B97F4A7C15) & (2**64 - 1))
     x ^= x >> np.uint64(30)
     x *= np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(27)

@@ -22,7 +22,7 @@ class WordCodes:
     costs time and never changes a result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], limit: int = 300_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], limit: int = 800_000):
         self.encode_words, self.limit = encode_words, limit
         self.chunks: dict[str | tuple[str], bytes] = {}
         self.words: dict[str, bytes] = {}

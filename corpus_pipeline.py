@@ -24,9 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_root: str)
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """Drop lines that a document with a smaller doc_id holds too."""
-    shorter = line_dedup.drop_lines(docs, line_dedup.keep_bitmaps(docs)).select("doc_id", F.col("text").alias("kept"))
-    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
-    return docs.drop("text").join(shorter, "doc_id").withColumns(changed).select(docs.columns)
+    shorter = line_dedup.keep_first_lines(docs)
+    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfprice.llm.texts import WHITE, Texts, texts
 from shelfprice.sources.storage import materialize
@@ -149,25 +151,39 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Apply the bitmaps: doc_id, text without the dropped lines, n_lines (before) and n_dropped."""
+    counts = {"n_lines": pa.int64(), "n_dropped": pa.int64()}
+    return _apply(docs.select("doc_id", "text"), bitmaps, counts)
+
+
+def keep_first_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """The documents, with all their columns, without the lines that earlier documents hold."""
+    return _apply(docs, keep_bitmaps(docs, min_length), {})
+
+
+def _apply(docs: DataFrame, bitmaps: DataFrame, counts: dict[str, pa.DataType]) -> DataFrame:
+    names, packed = docs.columns, "dropped"
+    while packed in names:
+        packed = f"_{packed}"
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts(batches):
             kept, n_lines, n_dropped = [], [], []
-            for i, packed in enumerate(part.rows.column("dropped").to_pylist()):
-                text = part.text(i)
-                gone = 0
+            for i, bitmap in enumerate(part.rows.column(packed).to_pylist()):
+                text, gone = part.text(i), 0
                 n_lines.append(text.count(b"\n") + 1)
-                if packed:
+                if bitmap:
                     lines = text.split(b"\n")
-                    bits = np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8), bitorder="little")
+                    bits = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8), bitorder="little")
                     drop = np.zeros(len(lines), bool)
                     drop[: len(bits)] = bits[: len(lines)]
                     gone = int(drop.sum())
                     text = b"\n".join([line for line, out in zip(lines, drop) if not out])
                 kept.append(text.decode())
                 n_dropped.append(gone)
-            yield pa.RecordBatch.from_arrays(
-                [part.rows.column("doc_id"), pa.array(kept, pa.string()), pa.array(n_lines, pa.int64()),
-                 pa.array(n_dropped, pa.int64())], ["doc_id", "text", "n_lines", "n_dropped"])
+            columns = [pa.array(kept, pa.string()) if name == "text" else part.rows.column(name) for name in names]
+            extra = [pa.array({"n_lines": n_lines, "n_dropped": n_dropped}[name], kind) for name, kind in counts.items()]
+            yield pa.RecordBatch.from_arrays([*columns, *extra], [*names, *counts])
 
-    return (docs.select("doc_id", "text").join(bitmaps, "doc_id", "left")
-            .mapInArrow(run, "doc_id long, text string, n_lines long, n_dropped long"))
+    schema = reduce(lambda known, name: known.add(name, "long"), counts, StructType(docs.schema.fields))
+    return (docs.join(bitmaps.withColumnRenamed("dropped", packed), "doc_id", "left").select(*names, packed)
+            .mapInArrow(run, schema))

@@ -20,10 +20,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import components
+from shelfprice.llm.tables import broadcast_if_small
 from shelfprice.llm.texts import mix, shingle_sets, texts
 from shelfprice.sources.storage import materialize
 
@@ -121,10 +122,13 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                 .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("indexed").alias("indexed")))
     lists = (distinct.select("id", "n", F.posexplode("indexed").alias("pos", "token"))
              .select("token", "id", "n", (F.col("n") - F.col("pos")).alias("rest")).repartition("token"))
-    shared = lists.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token")
-    lists = materialize(lists.join(shared, "token"))
-    sets = materialize(_sets(docs.join(lists.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
-                             size))
+    # In order of size, a set without a partner of fitting size next to it has none in the list.
+    by_size = Window.partitionBy("token").orderBy("n", "id")
+    lists = materialize(lists.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
+                        .where(f"100 * below >= {percent} * n OR 100 * n >= {percent} * above")
+                        .drop("below", "above"))
+    needed = lists.select(F.col("id").alias("doc_id")).distinct()
+    sets = materialize(_sets(docs.join(broadcast_if_small(needed), "doc_id", "left_semi"), size))
     enough = f"{100 + percent} * overlap >= {percent} * (n_a + n_b)"
 
     # Stars: sets that share their first listed shingle look to the smallest id among them.

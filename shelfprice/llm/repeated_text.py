@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfprice.llm.tables import broadcast_if_small
 from shelfprice.llm.texts import Texts, mix, texts
 from shelfprice.sources.storage import materialize, new_run_dir
 
@@ -105,7 +106,8 @@ def _strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 [part.rows.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32)),
                  pa.array(part.hashes(at, at + length).view(np.int64))], ["doc_id", "start", "string"])
 
-    return docs.join(spans, "doc_id").mapInArrow(run, "doc_id long, start int, string long")
+    some = docs.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+    return some.join(spans, "doc_id").mapInArrow(run, "doc_id long, start int, string long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
@@ -120,16 +122,17 @@ def repeated_spans(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
     suffixes, family = docs.sparkSession.read.parquet(folder), SuffixFamily()
     heads = materialize(reduce(DataFrame.union, [family.add(suffixes.where(F.col("batch") == i).select("head"))
                                                  for i in range(batches)]).distinct())
-    alike = suffixes.drop("batch").join(heads, "head")
+    alike = materialize(suffixes.drop("batch").join(broadcast_if_small(heads), "head"))
     # Equal contexts repeat as a whole. The others may share some of their strings, also with equal ones.
-    contexts = (alike.groupBy("head", "context")
-                .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("one")))
+    contexts = materialize(
+        alike.groupBy("head", "context")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("one")))
     several = contexts.groupBy("head").agg(F.count("*").alias("contexts")).where("contexts > 1").select("head")
     whole = (alike.join(contexts.where("copies > 1").select("head", "context"), ["head", "context"])
              .select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end")))
-    strings = materialize(_strings(docs, contexts.join(several, "head").select("one.*"), length))
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = (strings.join(twice, "string")
+    copies = F.count("*").over(Window.partitionBy("string"))
+    single = (_strings(docs, contexts.join(several, "head").select("one.*"), length)
+              .withColumn("copies", copies).where("copies > 1")
               .select("doc_id", "start", (F.col("start") + length).alias("end")))
     return whole.union(single)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from shelfprice.llm.texts import Texts, mix, texts
 
-WALKS, SAMPLES, POSITIONS = 2, 6, 3
+WALKS, SAMPLES, POSITIONS = 2, 3, 3
 LONGEST = 32
 ITEMS_AT_ONCE = 20_000
 MIN_WORDS = 5

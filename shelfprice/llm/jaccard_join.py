@@ -101,8 +101,10 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add n_a, n_b and overlap to pairs of set ids (a, b)."""
+    pairs = materialize(pairs.select("a", "b", *(c for c in pairs.columns if c not in ("a", "b"))))
     one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    return (pairs.join(one, "a").join(other, "b")
+    other = other.join(broadcast_if_small(pairs.select("b").distinct()), "b", "left_semi")
+    return (one.join(broadcast_if_small(pairs), "a").join(other, "b")
             .withColumns({"n_a": F.size("set_a").cast("long"), "n_b": F.size("set_b").cast("long"),
                           "overlap": F.size(F.array_intersect("set_a", "set_b")).cast("long")})
             .drop("set_a", "set_b"))

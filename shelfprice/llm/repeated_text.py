@@ -24,6 +24,7 @@ from shelfprice.sources.storage import materialize, new_run_dir
 
 HEAD = 64
 _PLACE_BITS = 30
+SUFFIX = "doc_id long, head long, start int, count int, context long"
 
 
 def _suffixes(part: Texts, length: int) -> tuple[np.ndarray, ...]:
@@ -67,7 +68,7 @@ def suffix_table(docs: DataFrame, length: int) -> DataFrame:
                  pa.array(count.astype(np.int32)), pa.array(context)], ["doc_id", "head", "start", "count", "context"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, head long, start int, count int, context long")
+        run, SUFFIX)
 
 
 class SuffixFamily:
@@ -119,7 +120,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
     folder = f"{new_run_dir(docs.sparkSession, 'suffixes')}/table"
     (suffix_table(docs, length).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
      .write.partitionBy("batch").parquet(folder))
-    suffixes, family = docs.sparkSession.read.parquet(folder), SuffixFamily()
+    suffixes, family = docs.sparkSession.read.schema(f"{SUFFIX}, batch long").parquet(folder), SuffixFamily()
     heads = materialize(reduce(DataFrame.union, [family.add(suffixes.where(F.col("batch") == i).select("head"))
                                                  for i in range(batches)]).distinct())
     alike = materialize(suffixes.drop("batch").join(broadcast_if_small(heads), "head"))

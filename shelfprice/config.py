@@ -1,8 +1,7 @@
-"""Default configuration tables of the basket and the URL classifier.
+"""The default basket and the limits of small tables.
 
-The stored configuration tables (``basket_categories``, ``category_rules``
-and ``blocked_terms``) take precedence; these defaults seed an empty
-category table and document what the classifier expects.
+A stored ``basket_categories`` table takes precedence; the default seeds an
+empty one.
 """
 
 from __future__ import annotations
@@ -22,42 +21,6 @@ DEFAULT_CATEGORIES = [
     (8, "Sal", Decimal("1"), "kg", "extra"),
 ]
 
-# URL fragments that classify a product URL, in priority order (first match wins).
-DEFAULT_CATEGORY_RULES = [
-    ("arroz_polido", "Arroz"),
-    ("arroz_parboilizado", "Arroz"),
-    ("arroz_branco", "Arroz"),
-    ("arroz_integral", "Arroz"),
-    ("feijao_preto", "Feijão"),
-    ("feijao_carioca", "Feijão"),
-    ("feijao_vermelho", "Feijão"),
-    ("oleo_de_soja", "Óleo de Soja"),
-    ("acucar_refinado", "Açúcar"),
-    ("acucar_cristal", "Açúcar"),
-    ("acucar_demerara", "Açúcar"),
-    ("cafe_torrado", "Café"),
-    ("cafe_moido", "Café"),
-    ("cafe_em_po", "Café"),
-    ("cafe_vacuo", "Café"),
-    ("macarrao_de_semola", "Macarrão"),
-    ("macarrao_com_ovos", "Macarrão"),
-    ("macarrao_espaguete", "Macarrão"),
-    ("macarrao_parafuso", "Macarrão"),
-    ("macarrao_penne", "Macarrão"),
-    ("farinha_de_trigo", "Farinha"),
-    ("farinha_de_milho", "Farinha"),
-    ("farinha_de_mandioca", "Farinha"),
-    ("sal_refinado", "Sal"),
-    ("sal_iodado", "Sal"),
-]
-
-# URL fragments that exclude a product URL before classification.
-DEFAULT_BLOCKED_TERMS = [
-    "zero_acucar", "biscoito", "bolacha", "bebida", "energetico",
-    "refrigerante", "esmalte", "pet", "cachorro", "gato", "bala",
-    "goma", "pastilha", "gelatina", "mistura_para", "bolo", "achocolatado",
-]
-
 # Earliest year reported when deflating basket totals.
 DEFAULT_MIN_YEAR = 2016
 

@@ -40,4 +40,4 @@ def substring_pairs(texts: DataFrame, key_cols: list[str], text: Column,
     hits = (grams.join(pats, "_gram")
                  .where(F.substring(F.col("_text"), F.col("_pos"), F.length(pattern_col))
                         == F.col(pattern_col)))
-    return hits.drop("_gram", "_pos", "_text").dropDuplicates([*key_cols, pattern_col])
+    return hits.drop("_gram", "_pos", "_text").dropDuplicates([*key_cols, *patterns.columns])

@@ -181,16 +181,9 @@ def category_sets(categories: DataFrame) -> DataFrame:
         F.count_if(F.col("tier") == "extra").alias("_n_extra"))
 
 
-def _with_category_sets(df: DataFrame, categories: DataFrame,
-                        max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Attach the one-row category summary to every row (a map-side lookup).
-
-    The summary holds every category in one array, so the category table's
-    size is checked first.
-    """
-    if categories.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"basket category table exceeds {max_rows} rows")
-    return df.join(F.broadcast(category_sets(categories)), how="inner")
+def _with_category_sets(df: DataFrame, categories: DataFrame) -> DataFrame:
+    """Attach the one-row category summary to every row."""
+    return df.join(category_sets(categories), how="inner")
 
 
 def basket_coverage(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -85,9 +85,8 @@ def exclude_blocked_urls(urls: DataFrame, terms: DataFrame,
         low = F.lower("url")
         hit = reduce(lambda a, b: a | b, [F.instr(low, F.lit(r["term"])) > 0 for r in rows])
         return urls.where(~hit)
-    keyed = urls.withColumn("_uid", F.monotonically_increasing_id())
-    hits = substring_pairs(keyed, ["_uid"], F.lower("url"), terms, "term").select("_uid")
-    return keyed.join(hits, "_uid", "left_anti").drop("_uid")
+    hits = substring_pairs(urls.select("url").distinct(), ["url"], F.lower("url"), terms, "term").select("url")
+    return urls.join(hits, "url", "left_anti").select(*urls.columns)
 
 
 def classify_urls(urls: DataFrame, rules: DataFrame,
@@ -116,13 +115,10 @@ def classify_urls(urls: DataFrame, rules: DataFrame,
                     .where(F.col("_rule").isNotNull())
                     .select(*urls.columns, F.col("_rule.category").alias("category"),
                             F.col("_rule.priority").alias("priority")))
-    keyed = urls.withColumn("_uid", F.monotonically_increasing_id())
-    hits = substring_pairs(keyed, ["_uid"], F.lower("url"), rules.select(*rule_cols), "pattern")
-    best = hits.groupBy("_uid").agg(F.min(F.struct("priority", "category")).alias("_rule"))
-    return (keyed.join(best, "_uid")
-                 .withColumn("category", F.col("_rule.category"))
-                 .withColumn("priority", F.col("_rule.priority").cast("int"))
-                 .drop("_uid", "_rule"))
+    hits = substring_pairs(urls.select("url").distinct(), ["url"], F.lower("url"), rules.select(*rule_cols), "pattern")
+    best = hits.groupBy("url").agg(F.min(F.struct("priority", "category")).alias("_rule"))
+    return urls.join(best, "url").select(*urls.columns, F.col("_rule.category").alias("category"),
+                                         F.col("_rule.priority").cast("int").alias("priority"))
 
 
 def selected_urls(docs: DataFrame, rules: DataFrame, terms: DataFrame) -> DataFrame:

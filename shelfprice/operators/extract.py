@@ -28,8 +28,9 @@ _BRAND_CLASS_TOKEN = (r"(?s)<[A-Za-z][\w:-]*\s(?:[^>]*?\s)?class\s*=\s*"
                       r"[^>]*(>[^<]*)")
 _BRAND_CLASS_SUBSTR = (r"(?s)<[A-Za-z][\w:-]*\s(?:[^>]*?\s)?class\s*=\s*"
                        r"(?:\"[^\"]*brand[^\"]*\"|'[^']*brand[^']*')[^>]*(>[^<]*)")
-_BRAND_ITEMPROP = (r"(?s)\sitemprop\s*=\s*[\"']brand[\"'][^>]*>.*?"
-                   r"<[A-Za-z][\w:-]*\s(?:[^>]*?\s)?itemprop\s*=\s*[\"']name[\"'][^>]*(>[^<]*)")
+_BRAND_ELEMENT = r"(?s)<([A-Za-z][\w:-]*)(?=[^>]*\sitemprop\s*=\s*[\"']brand[\"'])[^>]*>(.*?)</\1\s*>"
+_ITEMPROP_NAME = (r"(?s)<[A-Za-z][\w:-]*\s(?:[^>]*?\s)?itemprop\s*=\s*[\"']name[\"'][^>]*(>[^<]*)")
+_COMMENT = r"(?s)<!--.*?-->"
 
 # Pack size: a number with an optional '.' or ',' decimal mark, optional white
 # space, then one of the units (tried in this order) at a word boundary.
@@ -118,13 +119,15 @@ def markup_brand(html: Column) -> Column:
     """Brand text from the page markup, from the first of three forms found.
 
     The forms are: an element with class token 'brandName'; an element whose
-    class contains 'brand'; an itemprop='name' element after an
-    itemprop='brand' one. Entities are decoded and the result is trimmed;
-    no form gives ''.
+    class contains 'brand'; an itemprop='name' element inside an
+    itemprop='brand' one. Comments don't count as markup. Entities are decoded
+    and the result is trimmed; no form gives ''.
     """
+    html = F.regexp_replace(html, _COMMENT, "")
+    brands = F.array_join(F.regexp_extract_all(html, F.lit(_BRAND_ELEMENT), F.lit(2)), " ")
     found = F.coalesce(_form_text(html, _BRAND_CLASS_TOKEN),
                        _form_text(html, _BRAND_CLASS_SUBSTR),
-                       _form_text(html, _BRAND_ITEMPROP))
+                       _form_text(brands, _ITEMPROP_NAME))
     return F.coalesce(unicode_trim(html_unescape(F.substring(found, 2, 1 << 30))), F.lit(""))
 
 

@@ -459,3 +459,16 @@ ORACLE_SQL = {
     "basket_history_report": BASKET_HISTORY_REPORT_SQL,
     "basket_history_all_series": BASKET_HISTORY_ALL_SERIES_SQL,
 }
+
+
+def history_report_columns(spark: SparkSession, root: str, series: str | None = None,
+                           min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    """The basket history report as text for export: inflation in percent, money with two decimals.
+
+    A year without a rate shows '—'; a rate that rounds to zero has no sign.
+    """
+    rate = F.col("annual_pct").cast("decimal(20,4)").cast("decimal(18,2)")
+    columns = ["cheapest_base", "cheapest_full", "priciest_base", "priciest_full"]
+    return basket_history_report(spark, root, series, min_year).select(
+        "store", "year", F.coalesce(F.concat(rate.cast("string"), F.lit("%")), F.lit("—")).alias("rate_text"),
+        *(F.col(c).cast("decimal(18,2)").cast("string").alias(f"{c}_text") for c in columns))

@@ -22,9 +22,10 @@ FEED_ELEMENT = ("array<struct<categoria:string,nome:string,marca:string,preco:de
 
 def _elements(spark: SparkSession, path: str, element_schema: str) -> DataFrame:
     files = (spark.read.text(path, wholetext=True)
-                  .select(F.input_file_name().alias("file"), F.col("value")))
-    parsed = files.select("file", F.from_json("value", element_schema).alias("items"))
-    return parsed.select("file", F.posexplode("items").alias("position", "item"))
+                  .select(F.col("_metadata.file_path").alias("file"),
+                          F.col("_metadata.file_modification_time").alias("landed_at"), "value"))
+    parsed = files.select("file", "landed_at", F.from_json("value", element_schema).alias("items"))
+    return parsed.select("file", "landed_at", F.posexplode("items").alias("position", "item"))
 
 
 def read_rate_payloads(spark: SparkSession, path: str, series: str) -> DataFrame:
@@ -35,10 +36,8 @@ def read_rate_payloads(spark: SparkSession, path: str, series: str) -> DataFrame
     modification time.
     """
     elems = _elements(spark, path, RATE_ELEMENT)
-    meta = (spark.read.format("binaryFile").load(path)
-                 .select(F.col("path").alias("file"), F.col("modificationTime").alias("landed_at")))
     batches = with_position(elems.select("file").distinct(), ["file"], "batch_id", start=1)
-    return (elems.join(batches, "file").join(meta, "file", "left")
+    return (elems.join(batches, "file")
                  .select(F.col("batch_id").cast("long"), F.col("position").cast("int").alias("seq"),
                          F.lit(series).alias("series"), F.col("item.data").alias("data"),
                          F.col("item.valor").alias("valor"), "landed_at"))

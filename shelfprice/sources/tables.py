@@ -7,12 +7,19 @@ extraction job writes.
 
 from __future__ import annotations
 
+import logging
+import time
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfprice import schemas
 
+log = logging.getLogger(__name__)
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -42,38 +49,46 @@ class Tables:
 VERSIONS_LOG = "_versions"
 
 
-def current_feed_path(spark: SparkSession, path: str) -> str:
+def current_feed_path(spark: SparkSession, path: str) -> str | None:
     """The folder of the feed version last published at ``path``.
 
     A feed written by :func:`write_product_feed` keeps each write in its own
-    ``version=...`` folder and publishes it by appending to ``_versions``;
-    a plain folder (no log) is read as it is.
+    ``version=...`` folder and publishes it by appending to ``_versions``; a
+    plain folder is read as it is. None if a first write never got published.
     """
     try:
         latest = spark.read.parquet(f"{path}/{VERSIONS_LOG}").agg(F.max("version")).first()[0]
     except AnalysisException:
-        return path
-    return f"{path}/version={latest}" if latest else path
+        return None if "version" in spark.read.text(path).columns else path
+    return f"{path}/version={latest}"
+
+
+def _scan_feed(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    reader = spark.read.schema(schemas.PRODUCT_FEED)
+    if fmt == "json":
+        return reader.option("mode", "FAILFAST").option("encoding", "UTF-8").json(path)
+    return reader.parquet(path)
 
 
 def read_product_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan the product feed with its declared schema, in ascending ``seq``.
 
-    Nothing is trimmed, cast or dropped. A missing or unreadable feed gives
-    an empty DataFrame instead of failing the job; malformed JSON lines are
-    skipped. A versioned feed is read at its latest published version.
+    The feed is read whole or not at all: nothing is trimmed, cast or dropped,
+    and a feed that is missing or damaged anywhere gives no rows and a logged
+    reason. One pass over the feed makes sure of that before it is used. A
+    versioned feed is read at its latest published version.
     """
-    empty = spark.createDataFrame([], schemas.PRODUCT_FEED)
-    reader = spark.read.schema(schemas.PRODUCT_FEED).option("ignoreCorruptFiles", "true")
+    names = schemas.PRODUCT_FEED.fieldNames()
     try:
-        if fmt == "json":
-            feed = (reader.option("mode", "DROPMALFORMED").option("encoding", "UTF-8")
-                          .json(current_feed_path(spark, path)))
-        else:
-            feed = reader.parquet(path)
-    except AnalysisException:
-        return empty
-    return feed.select(*schemas.PRODUCT_FEED.fieldNames()).orderBy("seq")
+        current = current_feed_path(spark, path)
+        if current:
+            feed = _scan_feed(spark, current, fmt).select(*names)
+            feed.agg(F.bit_xor(F.xxhash64(*names))).first()
+            return feed.orderBy("seq")
+        log.warning("product feed at %s was never published", path)
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("product feed at %s can't be read: %s", path, str(error).split("\n")[0])
+    return spark.createDataFrame([], schemas.PRODUCT_FEED)
 
 
 def write_product_feed(df: DataFrame, path: str) -> DataFrame:
@@ -84,20 +99,17 @@ def write_product_feed(df: DataFrame, path: str) -> DataFrame:
     appending its name to ``path/_versions``; readers see only the latest
     published version, so a write replaces the feed without deleting
     anything and a half-finished write is never read. Returns the feed read
-    back.
+    back, which fails if anything of it can't be read.
     """
-    import time
-    import uuid
-
-    cols = schemas.PRODUCT_FEED.fieldNames()
+    names = schemas.PRODUCT_FEED.fieldNames()
     spark = df.sparkSession
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-    (df.select(*cols).write.mode("errorifexists")
+    (df.select(*names).write.mode("errorifexists")
        .option("encoding", "UTF-8").option("ignoreNullFields", "false")
        .json(f"{path}/version={version}"))
     spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
         f"{path}/{VERSIONS_LOG}")
-    return read_product_feed(spark, path, fmt="json")
+    return _scan_feed(spark, f"{path}/version={version}", "json").select(*names).orderBy("seq")
 
 
 def append_table(batch: DataFrame, path: str) -> DataFrame:

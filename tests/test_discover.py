@@ -1,20 +1,35 @@
 """Sitemap parsing, URL selection and page pairing."""
 
+import os
+
 from pyspark.sql import functions as F
 
-from shelfprice.config import DEFAULT_BLOCKED_TERMS, DEFAULT_CATEGORY_RULES
 from shelfprice.operators import discover as D
 
 BASE = "https://shop.example"
 
 
+def stored(spark, name):
+    return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
+
+
 def rules_df(spark):
-    return spark.createDataFrame([(i + 1, p, c) for i, (p, c) in enumerate(DEFAULT_CATEGORY_RULES)],
-                                 "priority int, pattern string, category string")
+    return stored(spark, "category_rules")
 
 
 def terms_df(spark):
-    return spark.createDataFrame([(t,) for t in DEFAULT_BLOCKED_TERMS], "term string")
+    return stored(spark, "blocked_terms")
+
+
+def test_repeated_patterns_give_the_same_answer_at_every_table_size(spark):
+    urls = spark.createDataFrame([(1, "https://shop.example/sal_fino/p"), (2, "https://shop.example/cha/p")],
+                                 "doc_id long, url string")
+    rules = spark.createDataFrame([(5, "sal", "E"), (1, "sal", "A"), (3, "sal", "C"), (2, "fino", "B")],
+                                  "priority int, pattern string, category string")
+    small, large = (sorted(D.classify_urls(urls, rules, max_inline=n).collect()) for n in (256, 0))
+    assert small == large and [(r.doc_id, r.category, r.priority) for r in small] == [(1, "A", 1)]
+    terms = spark.createDataFrame([("cha",), ("cha",)], "term string")
+    assert [r.doc_id for r in D.exclude_blocked_urls(urls, terms, max_inline=0).collect()] == [1]
 
 
 def docs_df(spark, xmls):

@@ -30,6 +30,10 @@ PAGE_CASES = [
     ('{"name":"Sal 1kg","offers":{"price":2}}', '<i class="my-brand">Delta</i>', ("Delta", "2.00", "2.00")),
     ('{"name":"Sal 1kg","offers":{"price":2}}', '<p itemprop="brand"><b itemprop="name">Eta</b></p>',
      ("Eta", "2.00", "2.00")),
+    ('{"name":"Sal 1kg","offers":{"price":2}}', '<p itemprop="brand"></p><h1 itemprop="name">Sal 1kg</h1>',
+     ("", "2.00", "2.00")),
+    ('{"name":"Sal 1kg","offers":{"price":2}}', '<!-- <b class="brandName">Old</b> --><i class="brand">New</i>',
+     ("New", "2.00", "2.00")),
     ('{"name":"Óleo 900ml","brand":{},"offers":{"price":7}}', "", ("", "7.00", "7.78")),
     ('{"name":"Sal 1kg","offers":[{"price":2}]}', "", None),
     ('{"name":"Sal 1kg","offers":{"lowPrice":"0","price":5}}', "", None),
@@ -82,12 +86,13 @@ def test_extraction_matches_plain_python(spark, data_dir, table_set):
     root = os.path.join(data_dir, table_set)
     pages = spark.read.parquet(f"{root}/shop_pages.parquet")
     ok = pages.where("status = 200 AND html IS NOT NULL").select("page_id", "html").collect()
+    sizes = R.sizes_by_name(spark, [p.html for p in ok])
     expected_ld, expected_rec = {}, {}
     for p in ok:
         obj = R.ld_object(p.html)
         if obj is not None:
             expected_ld[p.page_id] = obj
-            rec = R.page_record(p.html)
+            rec = R.page_record(p.html, sizes)
             if rec:
                 expected_rec[p.page_id] = (rec[0], rec[2], rec[4])
     got_ld = {r.page_id: json.loads(r.ld_json) for r in X.extract_jsonld(pages).collect()}

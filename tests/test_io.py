@@ -61,20 +61,29 @@ def test_rate_feed_range(spark, data_dir):
     assert rows and all(r.month.year in range(2015, 2025) for r in rows)
 
 
-def test_malformed_json_lines_are_dropped(spark):
-    # made-up feed file with one broken line between two good ones
+def test_damaged_feed_is_never_read_in_part(spark, data_dir):
+    # made-up feed files: one good, one with a broken line
     path = fresh_path(spark, "feed_json")
-    import os as _os
-
-    _os.makedirs(path, exist_ok=True)
+    os.makedirs(path)
     with open(f"{path}/part-0.json", "w", encoding="utf-8") as f:
         f.write('{"seq": 1, "store": "s", "nome": "Sal 1kg", "preco": 2.5}\n')
+    assert tables.read_product_feed(spark, path, fmt="json").count() == 1
+    with open(f"{path}/part-1.json", "w", encoding="utf-8") as f:
         f.write('{"seq": 2, "store": "s", "nome": \n')
-        f.write('{"seq": 3, "store": "s", "nome": "Café 500g", "preco": "x"}\n')
-    rows = tables.read_product_feed(spark, path, fmt="json").collect()
-    # the broken line and the record whose price is not a number are both dropped
-    assert [r.seq for r in rows] == [1]
-    assert rows[0].preco == Decimal("2.50")
+    assert tables.read_product_feed(spark, path, fmt="json").count() == 0
+    feed = spark.read.parquet(os.path.join(data_dir, "odd", "product_feed.parquet"))
+    stored = fresh_path(spark, "feed_parquet")
+    feed.repartition(4).write.parquet(stored)
+    with open(f"{stored}/part-00009.snappy.parquet", "wb") as f:
+        f.write(b"PAR1 made up, not a table PAR1")
+    assert tables.read_product_feed(spark, stored).count() == 0
+
+
+def test_unpublished_first_write_is_not_read(spark, data_dir):
+    feed = spark.read.parquet(os.path.join(data_dir, "odd", "product_feed.parquet"))
+    path = fresh_path(spark, "feed")
+    feed.limit(3).write.json(f"{path}/version=1")
+    assert tables.read_product_feed(spark, path, fmt="json").count() == 0
 
 
 def test_seeding_a_filled_table_returns_it_unchanged(spark, data_dir):

@@ -23,6 +23,7 @@ def test_rate_payloads_keep_file_and_position_order(spark):
     rows = landed.read_rate_payloads(spark, folder, "cpi").orderBy("batch_id", "seq").collect()
     assert [(r.batch_id, r.seq, r.data, r.valor) for r in rows] == [
         (1, 0, "01/01/2020", "0,50"), (1, 1, "01/02/2020", "0.25"), (2, 0, "01/02/2020", "9,99")]
+    assert all(r.landed_at for r in rows)
     parsed = I.parse_rate_rows(landed.read_rate_payloads(spark, folder, "cpi"))
     assert parsed.where("ok").count() == 3
 

@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfprice.llm.texts import texts
-from shelfprice.llm.word_codes import WordCodes
+from shelfprice.llm.texts import Texts, texts
+from shelfprice.llm.word_codes import ENCODED_BYTES, WordCodes
 
 ENCODE_SQL = """
 WITH RECURSIVE state(word, ids) USING KEY (word) AS (
@@ -42,7 +42,7 @@ SELECT ids FROM state ORDER BY word
 """
 
 DECODE_SQL = """
-SELECT string_agg(piece, '' ORDER BY pos) AS text
+SELECT array_to_string(list(piece ORDER BY pos), '') AS text
 FROM tokens JOIN pieces USING (id)
 GROUP BY doc ORDER BY doc
 """
@@ -86,20 +86,20 @@ class BytePairs:
         places, ids = found.offsets.to_numpy(), found.values.to_numpy()
         return [ids[a:b] for a, b in zip(places[:-1], places[1:])]
 
-    def encode(self, batch: list[str]) -> list[np.ndarray]:
-        return self.codes.encode(batch)
+    def encode(self, part: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of some texts, and offsets: text i has ids[offsets[i]:offsets[i + 1]]."""
+        return self.codes.encode(part)
 
-    def decode(self, batch: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each list of ids stands for; an id outside the vocabulary raises ValueError."""
-        sizes = np.array([len(ids) for ids in batch], np.int64)
-        out = [b""] * len(batch)
-        if not sizes.sum():
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The bytes that each text's ids stand for; an id outside the vocabulary raises ValueError."""
+        sizes = np.diff(offsets)
+        out = [b""] * len(sizes)
+        if not len(ids):
             return out
-        ids = np.concatenate(batch)
         if ids.min() < 0 or ids.max() >= self.size:
             raise ValueError("token id outside the vocabulary")
         self.db.register("tokens", pa.table({
-            "doc": np.repeat(np.arange(len(batch), dtype=np.int32), sizes),
+            "doc": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
             "pos": np.arange(len(ids), dtype=np.int32), "id": ids}))
         found = self.db.sql(DECODE_SQL).fetchall()
         for i, (text,) in zip(np.flatnonzero(sizes), found, strict=True):
@@ -123,12 +123,11 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(rank_file)
-        for part in texts(batches):
-            ids = pairs.encode([part.text(i).decode() for i in range(len(part))])
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+        for part in texts(batches, limit=ENCODED_BYTES):
+            ids, offsets = pairs.encode(part)
             yield pa.RecordBatch.from_arrays(
-                [part.rows.column("doc_id"), pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
-                 pa.array(pairs.decode(ids), pa.binary())], ["doc_id", "ids", "decoded"])
+                [part.rows.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), ids),
+                 pa.array(pairs.decode(ids, offsets), pa.binary())], ["doc_id", "ids", "decoded"])
 
     return (docs.select("doc_id", "text").repartition("doc_id")
             .mapInArrow(run, "doc_id long, ids array<int>, decoded binary"))

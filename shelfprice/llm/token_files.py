@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.llm.texts import texts
-from shelfprice.llm.word_codes import WordCodes
+from shelfprice.llm.word_codes import ENCODED_BYTES, WordCodes
 
 FRAME_BYTES = 1 << 18
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -142,11 +142,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         codes = _codes(tokenizer_file)
         with files.open_output_stream(own) as stream:
             writer = FrameWriter(stream)
-            for part in texts(batches):
-                ids = codes.encode([part.text(i).decode() for i in range(len(part))])
-                for doc_id, one in zip(part.rows.column("doc_id").to_pylist(), ids):
-                    writer.add(doc_id, np.append(one, end_id))
-                    n_docs, n_tokens = n_docs + 1, n_tokens + len(one) + 1
+            for part in texts(batches, limit=ENCODED_BYTES):
+                ids, offsets = codes.encode(part)
+                for doc_id, a, b in zip(part.rows.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):
+                    writer.add(doc_id, np.append(ids[a:b], end_id))
+                n_docs, n_tokens = n_docs + len(part), n_tokens + len(ids) + len(part)
             writer.finish()
         files.move(own, path)
         yield pa.RecordBatch.from_pylist([{"shard": shard, "path": path, "n_docs": n_docs, "n_tokens": n_tokens}],

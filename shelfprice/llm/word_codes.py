@@ -5,49 +5,74 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
 import regex
 
+from shelfprice.llm.texts import Texts
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text to encode at a time: the more, the fewer lookups of the same word.
+ENCODED_BYTES = 1 << 22
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_SPACE_AFTER_SPACE = regex.compile(r"\s ")
-_SPACE_AFTER_WORD = regex.compile(r"(?<=\S) ")
+#: Bytes that can begin a white space character: ASCII's, and the first bytes of U+0085, U+00A0, U+1680, U+2000, U+3000.
+_MAY_BE_WHITE = np.zeros(256, bool)
+_MAY_BE_WHITE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
+
+
+def chunk_starts(part: Texts) -> np.ndarray:
+    """Places where the texts can be cut so that the pieces split into the same words as the whole.
+
+    The split pattern never joins a space to what stands before it, unless white space
+    stands on both sides. Texts are cut before every other space, and where they begin.
+    """
+    data, space = part.data, part.data == 0x20
+    cut = np.zeros(len(data), bool)
+    cut[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x80)
+    word_next = np.zeros(len(data), bool)
+    word_next[:-1] = ~_MAY_BE_WHITE[data[1:]]
+    word_next[part.offsets[1:][part.offsets[1:] > 0] - 1] = False  # what follows there is another text
+    cut = (cut | word_next) & space
+    cut[part.offsets[part.offsets < len(data)]] = True
+    return np.flatnonzero(cut)
 
 
 class WordCodes:
     """Encodes texts through a table of the words seen so far.
 
-    The split pattern never joins a space to what stands before it, so a text falls
-    into chunks that begin with a space and encode independently. Chunks and words
-    are remembered up to `limit` entries each; then the tables start afresh, which
-    costs time and never changes a result.
+    Chunks (see `chunk_starts`) and words are remembered up to `limit` entries each; then the
+    tables start afresh, which costs time and never changes a result.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], limit: int = 800_000):
         self.encode_words, self.limit = encode_words, limit
-        self.chunks: dict[str | tuple[str], bytes] = {}
+        self.chunks: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self._split(text) for text in texts]
-        wanted = set().union(*split)
-        if len(self.chunks) + len(wanted) > self.limit:
+    def encode(self, part: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids in one array, and offsets: text i has ids[offsets[i]:offsets[i + 1]]."""
+        starts = chunk_starts(part)
+        if not len(starts):
+            return np.zeros(0, np.int32), np.zeros(len(part) + 1, np.int64)
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(part.data)).astype(np.int64)),
+            pa.py_buffer(np.ascontiguousarray(part.data))]).dictionary_encode()
+        distinct = chunks.dictionary.to_pylist()
+        new = [c for c in distinct if c not in self.chunks]
+        if len(self.chunks) + len(new) > self.limit:
             self.chunks.clear()
-        self._learn(wanted - self.chunks.keys())
-        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.int32) for chunks in split]
-
-    @staticmethod
-    def _split(text: str) -> list[str | tuple[str]]:
-        """Chunks without their leading space; the first, which has none, stands in a tuple."""
-        chunks = _SPACE_AFTER_WORD.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
-        chunks[0] = (chunks[0],)
-        return chunks
-
-    def _learn(self, chunks: set) -> None:
-        split = {c: _SPLIT.findall(c[0] if isinstance(c, tuple) else " " + c) for c in chunks}
-        wanted = set().union(*split.values())
+            new = distinct
+        self._learn(new)
+        codes = pa.array([self.chunks[c] for c in distinct], pa.large_binary()).take(chunks.indices)
+        _, places, ids = codes.buffers()
+        places = np.frombuffer(places, np.int64)[: len(codes) + 1] // 4
+        return np.frombuffer(ids, np.int32)[: places[-1]], places[np.searchsorted(starts, part.offsets)]
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        split = [_SPLIT.findall(c.decode()) for c in chunks]
+        wanted = set().union(*split)
         if len(self.words) + len(wanted) > self.limit:
             self.words.clear()
         new = sorted(wanted - self.words.keys())
         if new:
             self.words.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.encode_words(new))))
-        self.chunks.update((c, b"".join(map(self.words.__getitem__, words))) for c, words in split.items())
+        self.chunks.update((c, b"".join(map(self.words.__getitem__, words))) for c, words in zip(chunks, split))

@@ -66,7 +66,7 @@ def test_byte_pairs_match_tiktoken_and_decode_to_the_text(docs, texts, nothing):
         assert bytes(row.decoded).decode() == texts[row.doc_id]
     assert byte_pairs.encode_texts(nothing, path).count() == 0
     with pytest.raises(ValueError):
-        byte_pairs.byte_pairs(path).decode([np.array([10**6], np.int32)])
+        byte_pairs.byte_pairs(path).decode(np.array([10**6], np.int32), np.array([0, 1]))
 
 
 def test_token_files_round_trip_and_open_only_what_is_asked(spark, docs, texts, nothing):

@@ -23,7 +23,7 @@ from shelfprice.llm.word_codes import ENCODED_BYTES, WordCodes
 
 ENCODE_SQL = """
 WITH RECURSIVE state(word, ids) USING KEY (word) AS (
-    SELECT word, list(id ORDER BY pos) FROM letters GROUP BY word
+    SELECT word, ids FROM letters
   UNION
     SELECT word, ids[:place - 1] || [merged] || ids[place + 2:]
     FROM (
@@ -75,15 +75,14 @@ class BytePairs:
         self.db.execute(f"CREATE TABLE {name} AS FROM loaded")
         self.db.unregister("loaded")
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         encoded = [word.encode() for word in words]
-        sizes = np.array([len(e) for e in encoded])
-        self.db.register("letters", pa.table({
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
-            "pos": np.arange(sizes.sum(), dtype=np.int64),
-            "id": self.letters[np.frombuffer(b"".join(encoded), np.uint8)]}))
+        places = np.concatenate([[0], np.cumsum([len(e) for e in encoded])]).astype(np.int32)
+        letters = self.letters[np.frombuffer(b"".join(encoded), np.uint8)]
+        self.db.register("letters", pa.table({"word": np.arange(len(words), dtype=np.int32),
+                                              "ids": pa.ListArray.from_arrays(places, letters)}))
         found = self.db.sql(ENCODE_SQL).to_arrow_table().column("ids").combine_chunks()
-        places, ids = found.offsets.to_numpy(), found.values.to_numpy()
+        places, ids = (4 * found.offsets.to_numpy()).tolist(), found.values.to_numpy().tobytes()
         return [ids[a:b] for a, b in zip(places[:-1], places[1:])]
 
     def encode(self, part: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -121,7 +122,8 @@ def _codes(tokenizer_file: str) -> WordCodes:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
-    return WordCodes(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    return WordCodes(lambda words: (array("i", e.ids).tobytes()
+                                    for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> DataFrame:

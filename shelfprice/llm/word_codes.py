@@ -39,11 +39,12 @@ def chunk_starts(part: Texts) -> np.ndarray:
 class WordCodes:
     """Encodes texts through a table of the words seen so far.
 
+    `encode_words` gives each word's token ids as the bytes of 32-bit integers.
     Chunks (see `chunk_starts`) and words are remembered up to `limit` entries each; then the
     tables start afresh, which costs time and never changes a result.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], limit: int = 800_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], limit: int = 800_000):
         self.encode_words, self.limit = encode_words, limit
         self.chunks: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
@@ -74,5 +75,5 @@ class WordCodes:
             self.words.clear()
         new = sorted(wanted - self.words.keys())
         if new:
-            self.words.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.encode_words(new))))
+            self.words.update(zip(new, self.encode_words(new)))
         self.chunks.update((c, b"".join(map(self.words.__getitem__, words))) for c, words in zip(chunks, split))

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.llm.tables import broadcast_if_small
+from shelfprice.llm.tables import broadcast_if_small, stored
 from shelfprice.llm.texts import Texts, mix, texts
-from shelfprice.sources.storage import materialize, new_run_dir
+from shelfprice.sources.storage import new_run_dir
 
 HEAD = 64
 _PLACE_BITS = 30
@@ -72,22 +72,30 @@ def suffix_table(docs: DataFrame, length: int) -> DataFrame:
 
 
 class SuffixFamily:
-    """Sorted arrays of suffix heads whose sizes, counted in batches, are different powers of two."""
+    """Sorted arrays of suffix heads in levels, each with its size in batches, the largest first.
+
+    Levels of equal size merge when the next batch arrives, so the last batch costs no merge.
+    """
 
     def __init__(self):
-        self.levels: dict[int, DataFrame] = {}
+        self.levels: list[tuple[int, DataFrame]] = []
+
+    def _merge(self) -> None:
+        size, merged = self.levels.pop()
+        alone = size
+        while self.levels and self.levels[-1][0] == size:
+            merged, size = merged.union(self.levels.pop()[1]).distinct(), 2 * size
+        self.levels.append((size, merged if size == alone else stored(merged, "suffix_heads")))
 
     def add(self, heads: DataFrame) -> DataFrame:
         """Take in a batch (column head) and return the heads that occur twice in it or in an earlier one."""
-        counted = materialize(heads.groupBy("head").agg(F.count("*").alias("n")))
+        if self.levels:
+            self._merge()
+        counted = stored(heads.groupBy("head").agg(F.count("*").alias("n")), "suffix_heads")
         new = counted.select("head")
         found = [counted.where("n > 1").select("head")]
-        found += [new.join(level, "head", "left_semi") for level in self.levels.values()]
-        size = 1
-        while size in self.levels:
-            new = new.union(self.levels.pop(size)).distinct()
-            size *= 2
-        self.levels[size] = new if size == 1 else materialize(new)
+        found += [new.join(level, "head", "left_semi") for _, level in self.levels]
+        self.levels.append((1, new))
         return reduce(DataFrame.union, found)
 
 
@@ -99,7 +107,7 @@ def _strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         for part in texts(batches):
             lists = part.rows.column("spans")
             start, count = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            text = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+            text = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
             text, start = np.repeat(text, count), np.repeat(start - np.cumsum(count) + count, count)
             start += np.arange(len(start))
             at = start + part.offsets[text]
@@ -107,8 +115,8 @@ def _strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 [part.rows.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32)),
                  pa.array(part.hashes(at, at + length).view(np.int64))], ["doc_id", "start", "string"])
 
-    some = docs.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    return some.join(spans, "doc_id").mapInArrow(run, "doc_id long, start int, string long")
+    # A left join deals the documents out just as the final cut does, so Spark shuffles them once for both.
+    return docs.join(spans, "doc_id", "left").mapInArrow(run, "doc_id long, start int, string long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
@@ -121,13 +129,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
     (suffix_table(docs, length).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
      .write.partitionBy("batch").parquet(folder))
     suffixes, family = docs.sparkSession.read.schema(f"{SUFFIX}, batch long").parquet(folder), SuffixFamily()
-    heads = materialize(reduce(DataFrame.union, [family.add(suffixes.where(F.col("batch") == i).select("head"))
-                                                 for i in range(batches)]).distinct())
-    alike = materialize(suffixes.drop("batch").join(broadcast_if_small(heads), "head"))
+    heads = stored(reduce(DataFrame.union, [family.add(suffixes.where(F.col("batch") == i).select("head"))
+                                            for i in range(batches)]).distinct(), "repeated_heads")
+    alike = stored(suffixes.drop("batch").join(broadcast_if_small(heads), "head"), "repeated_suffixes")
     # Equal contexts repeat as a whole. The others may share some of their strings, also with equal ones.
-    contexts = materialize(
+    contexts = stored(
         alike.groupBy("head", "context")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("one")))
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("one")), "contexts")
     several = contexts.groupBy("head").agg(F.count("*").alias("contexts")).where("contexts > 1").select("head")
     whole = (alike.join(contexts.where("copies > 1").select("head", "context"), ["head", "context"])
              .select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end")))

@@ -4,13 +4,15 @@ Words are symbols. From every word of a document starts an item-sized window, wh
 random walk of Chakraborty, Goldenberg and Koucky (CGK, 2016) embeds: at each step the
 current word is written down and a random bit of its hash says whether to move on. A few
 edits change few of the written words, so edit distance becomes Hamming distance, for which
-repeated samples of positions are a locality-sensitive hash. Windows that agree with an item
-in one sample are then compared with it exactly by word edit distance.
+repeated samples of positions are a locality-sensitive hash; RECALL decides how many there are.
+Windows that agree with an item in one sample are then compared with it exactly by word edit
+distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,14 @@ from pyspark.sql import DataFrame
 
 from shelfprice.llm.texts import Texts, mix, texts
 
-WALKS, SAMPLES, POSITIONS = 2, 3, 3
+#: The least share of passages with all the edits allowed that has to be found.
+RECALL = 0.98
+SAMPLES, POSITIONS = 8, 3  # of a walk, of a sample
+MOST_WALKS = 60
 LONGEST = 32
 ITEMS_AT_ONCE = 20_000
 MIN_WORDS = 5
+STARTS_AT_ONCE = 1 << 14
 
 
 def _classes(lengths: np.ndarray) -> np.ndarray:
@@ -29,6 +35,7 @@ def _classes(lengths: np.ndarray) -> np.ndarray:
     return np.minimum(2 ** np.floor(np.log2(lengths)).astype(np.int64), LONGEST)
 
 
+@lru_cache(maxsize=1024)
 def _sampled(length: int, walk: int) -> list[np.ndarray]:
     """Steps of the walk that each sample of a window length reads; fixed, so that all tasks agree."""
     chosen = np.random.default_rng([length, walk])
@@ -36,25 +43,68 @@ def _sampled(length: int, walk: int) -> list[np.ndarray]:
             for _ in range(SAMPLES)]
 
 
-def _signatures(words: np.ndarray, starts: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+def _walk(words: np.ndarray, starts: np.ndarray, samples: dict[int, int],
+          walk: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(window length, sample number, signature of each start) of one walk.
+
+    `samples` has the number of samples, over all walks, for each window length.
+    """
+    chosen = {(n, walk * SAMPLES + k): steps.tolist() for n, number in samples.items()
+              for k, steps in enumerate(_sampled(n, walk)) if walk * SAMPLES + k < number}
+    wanted = {step for steps in chosen.values() for step in steps}
+    padded = np.append(words, np.uint64(0))
+    bits, here = mix(padded, 100 + walk).view(np.int64), np.arange(len(padded))
+    bits[-1] = 0
+    written, at = {}, starts
+    for step in range(max(wanted, default=-1) + 1):
+        if step in wanted:
+            written[step] = padded.take(at)
+        at = (here + (bits >> step & 1)).take(at)
+    for (n, k), steps in chosen.items():
+        value = np.full(len(starts), k + 1, np.uint64)
+        for step in steps:
+            value *= np.uint64(0x9E3779B97F4A7C15)
+            value += written[step]
+        yield n, k, value
+
+
+def _signatures(words: np.ndarray, starts: np.ndarray,
+                samples: dict[int, int]) -> Iterator[tuple[int, int, np.ndarray]]:
     """(window length, sample number, signature of each start) for all walks and samples."""
-    padded = np.concatenate([words, np.zeros(1, np.uint64)])
-    for walk in range(WALKS):
-        samples = {(n, k): steps for n in lengths for k, steps in enumerate(_sampled(n, walk))}
-        wanted = set(np.concatenate(list(samples.values())).tolist())
-        written, at, bits = {}, starts.copy(), padded
-        for step in range(max(wanted) + 1):
-            if step % 64 == 0:
-                bits = mix(padded, 100 + walk + step)
-            if step in wanted:
-                written[step] = padded[at]
-            at += ((bits[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-            np.minimum(at, len(words), out=at)
-        for (n, k), steps in samples.items():
-            value = np.full(len(starts), k + 1, np.uint64)
-            for step in steps.tolist():
-                value = value * np.uint64(0x9E3779B97F4A7C15) + written[step]
-            yield n, walk * SAMPLES + k, value ^ (value >> np.uint64(32))
+    for walk in range(-(-max(samples.values(), default=0) // SAMPLES)):
+        yield from _walk(words, starts, samples, walk)
+
+
+def edited(item: np.ndarray, edits: int, draw: np.random.Generator) -> np.ndarray:
+    """The item with so many of its words replaced, deleted or followed by a new one."""
+    kinds = np.zeros(len(item), np.int64)
+    kinds[draw.choice(len(item), edits, replace=False)] = draw.integers(1, 4, edits)
+    new = draw.integers(1, 1 << 63, len(item), dtype=np.uint64)
+    pairs = np.stack([np.where(kinds == 1, new, item), new], axis=1)
+    return pairs[np.stack([kinds != 2, kinds == 3], axis=1)]
+
+
+@lru_cache(maxsize=256)
+def samples_needed(length: int, edits_percent: int, recall: float = RECALL) -> int:
+    """How many samples find `recall` of the passages that have all the edits allowed.
+
+    Samples of one walk depend on each other, so the number is measured: on random items of
+    several lengths that share the window length, each of which has to reach the recall.
+    """
+    draw = np.random.default_rng(length)
+    longest = 2 * length - 1 if length < LONGEST else 8 * length
+    sizes = np.repeat(np.unique(np.linspace(length, longest, 8).astype(np.int64)), 500)
+    items = [draw.integers(1, 1 << 63, size, dtype=np.uint64) for size in sizes]
+    passages = [edited(item, len(item) * edits_percent // 100, draw) for item in items]
+    sides = [(np.concatenate(side), np.cumsum([0] + [len(x) for x in side[:-1]])) for side in (items, passages)]
+    found = np.zeros(len(items), bool)
+    for walk in range(MOST_WALKS):
+        every = {length: (walk + 1) * SAMPLES}
+        for (_, k, one), (_, _, other) in zip(*(_walk(*side, every, walk) for side in sides)):
+            found |= one == other
+            if found.reshape(-1, 500).mean(axis=1).min() >= recall:
+                return k + 1
+    raise ValueError(f"passages with {edits_percent} % of edits are too different to be found by samples")
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
@@ -89,12 +139,16 @@ class ItemIndex:
             for item_id, a, b in zip(part.rows.column("item_id").to_pylist(), first[:-1], first[1:]):
                 if b - a >= MIN_WORDS:
                     self.items.append((item_id, words[a:b], int(b - a) * edits_percent // 100))
+        self.distinct = [set(words.tolist()) for _, words, _ in self.items]
         sizes = _classes(np.array([len(w) for _, w, _ in self.items] or [1]))
-        self.lengths = sorted(set(sizes.tolist())) if self.items else []
+        self.samples = {n: samples_needed(n, edits_percent) for n in sorted(set(sizes.tolist()))} if self.items else {}
         found: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        for number, (_, words, _) in enumerate(self.items):
-            for n, sample, value in _signatures(words, np.zeros(1, np.int64), [int(sizes[number])]):
-                found.setdefault((n, sample), []).append((int(value[0]), number))
+        for size, number in self.samples.items():
+            members = np.flatnonzero(sizes == size)
+            lengths = [len(self.items[i][1]) for i in members]
+            joined = np.concatenate([self.items[i][1] for i in members])
+            for n, sample, value in _signatures(joined, np.cumsum([0] + lengths[:-1]), {size: number}):
+                found[n, sample] = list(zip(value.tolist(), members.tolist()))
         self.tables = {}
         for key, pairs in found.items():
             values, numbers = (np.array(c, kind) for c, kind in zip(zip(*sorted(pairs)), (np.uint64, np.int64)))
@@ -109,18 +163,23 @@ class ItemIndex:
         if not len(words) or not self.items:
             return
         candidates = set()
-        for n, sample, value in _signatures(words, np.arange(len(words)), self.lengths):
-            values, numbers, seen = self.tables[n, sample]
-            likely = np.flatnonzero(seen[(value & np.uint64(0xFFFF)).astype(np.int64)])
-            left = np.searchsorted(values, value[likely], side="left")
-            right = np.searchsorted(values, value[likely], side="right")
-            for at, a, b in zip(likely[right > left].tolist(), left[right > left], right[right > left]):
-                candidates.update((at, number) for number in numbers[a:b].tolist())
+        for begin in range(0, len(words), STARTS_AT_ONCE):
+            near = words[begin : begin + STARTS_AT_ONCE + 2 * LONGEST]
+            for n, sample, value in _signatures(near, np.arange(min(STARTS_AT_ONCE, len(near))), self.samples):
+                values, numbers, seen = self.tables[n, sample]
+                likely = np.flatnonzero(seen.take((value & np.uint64(0xFFFF)).view(np.int64)))
+                left = np.searchsorted(values, value[likely], side="left")
+                right = np.searchsorted(values, value[likely], side="right")
+                for at, a, b in zip(likely[right > left].tolist(), left[right > left], right[right > left]):
+                    candidates.update((begin + at, number) for number in numbers[a:b].tolist())
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for at, number in sorted(candidates):
             item_id, item, most = self.items[number]
             text = int(np.searchsorted(first, at, side="right")) - 1
-            edits, used = edit_distance(item, words[at : first[text + 1]], most)
+            passage = words[at : min(first[text + 1], at + len(item) + most)]
+            if len(self.distinct[number].difference(passage.tolist())) > most:
+                continue  # each missing word takes an edit
+            edits, used = edit_distance(item, passage, most)
             if edits <= most and (edits, at) < best.get((text, item_id), (most + 1, 0))[:2]:
                 best[text, item_id] = (edits, at, used)
         for (text, item_id), (edits, at, used) in sorted(best.items()):
@@ -143,7 +202,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edits_percent: int = 10) -
     """Find benchmark items within documents.
 
     Words are compared with A-Z in lower case. A match may have up to `edits_percent` percent of
-    the item's words inserted, deleted or replaced. Items of fewer than five words are common
+    the item's words inserted, deleted or replaced; of passages with that many edits at least
+    RECALL are found, and all verbatim ones. Items of fewer than five words are common
     phrases rather than evidence and aren't searched for; null and empty texts match nothing.
     Returns doc_id, item_id, first_word (place of the match in the document), n_words and edits:
     the best match of each document and item.

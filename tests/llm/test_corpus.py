@@ -183,6 +183,20 @@ def test_benchmark_items_are_found_with_edits(spark, docs, nothing):
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_with_all_edits_reach_the_recall(spark):
+    draw = random.Random(8)
+    items = [(i, words(draw, draw.randrange(10, 90), 50000)) for i in range(1500)]
+    rows = []
+    for i, text in items:
+        passage = text.split(" ")
+        for at in draw.sample(range(len(passage)), len(passage) // 10):
+            passage[at] = draw.choice(["", "edited", f"{passage[at]} added"])
+        rows.append((i, f"{words(draw, 9, 50000)} {' '.join(passage)} {words(draw, 9, 50000)}"))
+    held = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    found = decontaminate.find_items(held, spark.createDataFrame(items, "item_id long, text string"))
+    assert found.where("doc_id = item_id").count() >= decontaminate.RECALL * len(items)
+
+
 def test_license_notices_are_found(spark, docs):
     # made-up documents around public license notices
     rows = [(1, "Some words. Released under the MIT license. More words."), (2, "released under another license"),

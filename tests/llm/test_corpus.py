@@ -206,6 +206,33 @@ def test_license_notices_are_found(spark, docs):
     assert license_scan.find_licenses(docs).count() == 0
 
 
+def test_licenses_have_the_version_that_the_text_names(spark):
+    # made-up documents around public license notices
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
+              "published by the Free Software Foundation; either version {} of the License, or any later version.")
+    full = dict(license_scan.full_texts())
+    want = [
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        (header.format("General Public License", 2), {"GPL-2.0"}),
+        (header.format("Lesser General Public License", 2.1), {"LGPL-2.1"}),
+        ("This text is licensed under CC BY-SA 4.0.", {"CC-BY-SA-4.0"}),
+        ("Licensed under CC BY 4.0. Licensed under CC BY-NC 3.0.", {"CC-BY-4.0", "CC-BY-NC-3.0"}),
+        ("Released under the ISC License.", {"ISC"}),
+        ("Ann has waived all copyright and related or neighboring rights to this work.", {"CC0-1.0"}),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+         "the following conditions are met: 1. Redistributions in binary form must reproduce this", {"BSD-2-Clause"}),
+        ("x\n// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)\nint x;", {"MIT", "GPL-2.0"}),
+        (full["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1), {"AGPL-3.0"}),
+        *[(text, {name}) for name, text in full.items()],
+    ]
+    rows = [(i, f"Some words first. {text}") for i, (text, _) in enumerate(want)]
+    found = {}
+    for r in license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert found == {i: names for i, (_, names) in enumerate(want)}
+
+
 def test_quality_ranking_separates_held_out_documents(spark, data_dir, docs, nothing):
     root = os.path.join(data_dir, "sf0.1")
     documents, labels = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("documents", "labels"))

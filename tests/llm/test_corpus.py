@@ -208,8 +208,8 @@ def test_license_notices_are_found(spark, docs):
 
 def test_licenses_have_the_version_that_the_text_names(spark):
     # made-up documents around public license notices
-    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
-              "published by the Free Software Foundation; either version {} of the License, or any later version.")
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation; either version {} of the License, or any later version.")
     full = dict(license_scan.full_texts())
     want = [
         ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
@@ -284,6 +284,19 @@ def test_main_text_leaves_the_template_out(spark):
     assert "Share this page" in got[93][0]  # one page alone shows no template
 
 
+def test_articles_keep_text_that_others_agree_on_or_lack(spark):
+    # made-up pages: one of 20 differs in a slot that the others share; a long article has six near copies
+    page = "<nav>{0}</nav><article><h1>Title {0}</h1><p>{1}</p>{2}</article>"
+    rows = [(i, "https://a.example/x", page.format(i, "Own words" if i == 7 else "Same for all", ""))
+            for i in range(20)]
+    long = "<p>The middle</p><p>The end</p>"
+    rows += [(100 + i, "https://b.example/x", page.format(i, f"Start {i}", long if i < 7 else "")) for i in range(20)]
+    got = {r.page_id: r.text for r in
+           page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (got[3], got[7]) == ("Title 3", "Title 7\n\nOwn words")
+    assert got[102] == "Title 2\n\nStart 2\n\nThe middle\n\nThe end"
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm import (byte_pairs, decontaminate, jaccard_join, license_scan, line_dedup, nearest, page_text,
-                            quality, repeated_text, token_files)
+from shelfprice.llm import (byte_pairs, decontaminate, fill_middle, jaccard_join, license_scan, line_dedup, nearest,
+                            page_text, quality, repeated_text, token_files, url_filter)
 from shelfprice.sources.storage import new_run_dir
 
+#: Sites that the crawl must leave out, and exceptions: host (with its subdomains), start of the path, verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
 
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -85,3 +89,15 @@ def nearest_vectors(spark: SparkSession, tables_root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding."""
     vectors = nearest.usable(_table(spark, tables_root, "embeddings"))
     return nearest.nearest_neighbours(vectors, vectors.where("id % 20 = 0"), k=20).withColumnRenamed("id", "vec_id")
+
+
+def url_verdicts(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Whether each page's address may be used, by the crawl's rules or by what they say of similar addresses."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, tables_root, "pages"), rules)
+
+
+def middles_moved_back(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text, and of the text rebuilt from it."""
+    pieces = fill_middle.rearranged_pieces(_table(spark, tables_root, "documents"))
+    return fill_middle.round_trip_digests(pieces)

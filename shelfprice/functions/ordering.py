@@ -70,3 +70,22 @@ def with_rank(df: DataFrame, key: str, out_col: str = "rank",
                                  + F.coalesce(F.sum("_n").over(local), F.lit(0))
                                  ).cast("int").alias(out_col)))
     return df.join(ranks, key, "left")
+
+
+def exact_median(df: DataFrame, by: list[str], value: str, out_col: str = "median") -> DataFrame:
+    """Per group, the exact median of a decimal column: the mean of the two middle values if even.
+
+    Equal values are counted on every partition first, so a group costs the tasks after the
+    shuffle no more than its distinct values, however many rows it has. Nulls don't count.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*by)
+    placed = (counts.withColumn("_to", F.sum("_n").over(group.orderBy(value)))
+                    .withColumn("_all", F.sum("_n").over(group)))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+
+    def holds(place):
+        return (F.col("_to") >= place) & (F.col("_to") - F.col("_n") < place)
+
+    middle = placed.where(holds(low) | holds(high))
+    return middle.groupBy(*by).agg(((F.min(value) + F.max(value)) / 2).alias(out_col))

@@ -88,6 +88,34 @@ def tag_rate_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     return copies.select(*cols, outcome.alias("outcome"))
 
 
+def payload_rows(parsed: DataFrame) -> DataFrame:
+    """Every row of every payload once, with when its payload first landed and how many of its rows are bad.
+
+    Rows equal in (batch_id, seq) are copies: payloads can land more than once.
+    """
+    rows = parsed.groupBy("batch_id", "seq").agg(
+        F.min("landed_at").alias("landed_at"),
+        *[F.any_value(c).alias(c) for c in ["series", "data", "valor", "month", "rate_pct", "ok"]])
+    payloads = rows.groupBy("batch_id").agg(
+        F.min("landed_at").alias("payload_landed_at"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(~F.col("ok") | F.col("series").isNull()).alias("n_bad"))
+    return rows.join(payloads, "batch_id")
+
+
+def first_of_good_payloads(rows: DataFrame) -> DataFrame:
+    """The first row of each (series, month) among payloads without a bad row, in order of landing."""
+    order = F.struct("payload_landed_at", "batch_id", "seq")
+    return (rows.where("n_bad = 0").groupBy("series", "month")
+            .agg(F.min(F.struct(order.alias("order"), "rate_pct")).alias("_first"))
+            .select("series", "month", F.col("_first.rate_pct").alias("rate_pct"), "_first.order.*"))
+
+
+def payload_outcomes(rows: DataFrame) -> DataFrame:
+    """One row for each payload: loaded, or rejected for its bad rows."""
+    return (rows.select("batch_id", "payload_landed_at", "n_rows", "n_bad").distinct()
+            .withColumn("outcome", F.when(F.col("n_bad") == 0, "loaded").otherwise("rejected")))
+
+
 def rate_revisions(parsed: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Good feed values that differ from the stored value of the same month."""
     good = (parsed.where("ok").select("series", "month", "batch_id", "seq", "landed_at",

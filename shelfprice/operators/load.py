@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.operators.basket import small_dimension
+from shelfprice.sources.storage import materialize
 
+#: What identifies a product: its store and name, or also its brand.
 FEED_KEY = ("store", "nome")
+BRAND_KEY = ("store", "nome", "marca")
 
 
 def clean_feed_rows(feed: DataFrame) -> DataFrame:
@@ -42,23 +45,25 @@ def _accepted(feed: DataFrame, categories: DataFrame) -> DataFrame:
     return resolve_category(clean_feed_rows(feed), categories)
 
 
-def _stored_keys(stored: DataFrame) -> DataFrame:
-    """One row per stored (store, name) with the brand of its first product."""
-    return (stored.groupBy("store", F.col("name").alias("nome"))
-                  .agg(F.min_by(F.coalesce("brand", F.lit("")), "product_id").alias("_stored_brand"))
-                  .withColumn("_stored", F.lit(True)))
+def _stored_keys(stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """One row per stored product identity, under the feed's column names, with the brand of
+    its first product. A null brand counts as an empty one."""
+    brand = F.coalesce("brand", F.lit(""))
+    named = stored.select("store", F.col("name").alias("nome"), brand.alias("marca"), brand.alias("_brand"),
+                          "product_id")
+    return (named.groupBy(*key).agg(F.min_by("_brand", "product_id").alias("_stored_brand"))
+                 .withColumn("_stored", F.lit(True)))
 
 
 def new_products(feed: DataFrame, stored: DataFrame, categories: DataFrame,
                  key: tuple[str, ...] = FEED_KEY) -> DataFrame:
-    """One row per (store, nome) not yet stored: its lowest-seq acceptable feed row."""
+    """One row per product identity not yet stored: its lowest-seq acceptable feed row."""
     from pyspark.sql import Window
 
     ok = _accepted(feed, categories)
     w = Window.partitionBy(*key).orderBy("seq")
     first = ok.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    stored_keys = stored.select("store", F.col("name").alias("nome")).distinct()
-    fresh = first.join(stored_keys, list(key), "left_anti")
+    fresh = first.join(_stored_keys(stored, key), list(key), "left_anti")
     return fresh.select("seq", "store", "category_id", "nome", "marca", "preco", "volume",
                         "preco_por_kg", "url")
 
@@ -81,12 +86,12 @@ def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
     key = list(key)
     named = F.col("nome").isNotNull() & (F.col("nome") != "")
     cats = small_dimension(categories.select(F.col("category").alias("categoria"), "category_id"))
-    with_cat = feed.join(cats, "categoria", "left")
+    with_cat = (feed.withColumn("marca_raw", F.col("marca")).withColumn("marca", F.coalesce("marca", F.lit("")))
+                    .join(cats, "categoria", "left"))
     firsts = (with_cat.where(named & F.col("category_id").isNotNull())
-                      .groupBy(*key).agg(F.min("seq").alias("_first"),
-                                         F.min_by(F.coalesce("marca", F.lit("")), "seq").alias("_first_brand"),
+                      .groupBy(*key).agg(F.min("seq").alias("_first"), F.min_by("marca", "seq").alias("_first_brand"),
                                          F.count(F.lit(1)).alias("_rows")))
-    stored_keys = _stored_keys(stored)
+    stored_keys = _stored_keys(stored, tuple(key))
     inserted = (firsts.join(stored_keys, key, "left_anti")
                       .select(F.col("_first").alias("seq"), F.lit(True).alias("_inserted")))
     tagged = with_cat.join(inserted, "seq", "left")
@@ -96,17 +101,15 @@ def tag_feed_rows(feed: DataFrame, stored: DataFrame, categories: DataFrame,
                 .otherwise(F.lit("duplicate")))
     tagged = tagged.withColumn("outcome", outcome)
     extra = []
-    if keepers:
-        tagged = _attach_keepers(tagged, firsts.join(stored_keys, key, "left"), key)
+    if keepers:  # both tables are read several times below
+        tagged = _attach_keepers(materialize(tagged), materialize(firsts.join(stored_keys, key, "left")), key)
         kept_by = F.when((F.col("outcome") == "duplicate") & F.col("_stored").isNull(), F.col("_first"))
         kept_brand = F.when(F.col("outcome") == "duplicate",
                             F.when(F.col("_stored").isNotNull(), F.coalesce("_stored_brand", F.lit("")))
                              .otherwise(F.col("_first_brand")))
         extra = [kept_by.alias("kept_by"), kept_brand.alias("kept_brand")]
     zero = F.lit(0).cast("decimal(18,2)")
-    return tagged.select("seq", "store", "categoria", "category_id", "nome",
-                         F.col("marca").alias("marca_raw"),
-                         F.coalesce("marca", F.lit("")).alias("marca"),
+    return tagged.select("seq", "store", "categoria", "category_id", "nome", "marca_raw", "marca",
                          F.coalesce("preco", zero).alias("preco"), "volume",
                          F.coalesce("preco_por_kg", zero).alias("preco_por_kg"), "url",
                          "outcome", *extra)
@@ -160,6 +163,32 @@ def products_to_insert(tagged: DataFrame) -> DataFrame:
                           "url"))
 
 
+def merge_products(feed: DataFrame, stored: DataFrame, categories: DataFrame) -> DataFrame:
+    """The catalogue's products beside the latest feed row of their identity, and new identities.
+
+    A feed row is usable if it has a name, an exact category and a price above 0; of those with
+    one store, name and brand only the last counts, found by an aggregation that reduces frequent
+    products on every partition. Returns the catalogue's columns, with a null product_id for new
+    products, and `seq`: the feed row that a product was taken or refreshed from, if any.
+    """
+    key = list(BRAND_KEY)
+    usable = _accepted(feed, categories).where(F.col("preco") > 0)
+    latest = usable.groupBy(*key).agg(F.max_by(F.struct("seq", F.col("category_id").alias("category"), "preco", "volume",
+                                                        "preco_por_kg", F.col("url").alias("link")), "seq").alias("_new"))
+    known = stored.withColumns({"nome": F.col("name"), "marca": F.coalesce("brand", F.lit(""))})
+    both = known.join(latest, key, "full")
+    fresh, hit = F.col("product_id").isNull(), F.col("_new").isNotNull()
+
+    def newest(field: str, old: str):
+        return F.when(hit, F.col(f"_new.{field}")).otherwise(F.col(old)).alias(old)
+
+    return both.select("product_id", "store", F.when(fresh, F.col("_new.category")).otherwise(F.col("category_id")).alias("category_id"),
+                       F.col("nome").alias("name"),
+                       F.when(fresh, F.col("marca")).otherwise(F.col("brand")).alias("brand"),
+                       newest("preco", "price"), newest("volume", "pack_label"),
+                       newest("preco_por_kg", "unit_price"), newest("link", "url"), F.col("_new.seq").alias("seq"))
+
+
 def assign_ids(rows: DataFrame, stored: DataFrame, id_col: str = "product_id",
                order_cols: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Give new rows consecutive ids in ``order_cols`` order above the largest stored id."""

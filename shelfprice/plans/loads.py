@@ -20,7 +20,7 @@ from shelfprice import schemas
 from shelfprice.operators import inflation as I
 from shelfprice.operators import load as L
 from shelfprice.sources.storage import materialize, new_run_dir
-from shelfprice.sources.tables import Tables, append_table, read_rate_feed as _read_rate_feed
+from shelfprice.sources.tables import Tables, append_table, read_rate_feed as _read_rate_feed, table_path
 
 CATALOGUE_COLUMNS = schemas.STORED_PRODUCTS.fieldNames()
 RATE_COLUMNS = schemas.STORED_RATES.fieldNames()
@@ -40,9 +40,11 @@ def stage_table(df: DataFrame, path: str) -> str:
 
 
 def product_load_job(feed: DataFrame, catalogue_path: str, categories: DataFrame,
-                     report_path: str | None = None) -> LoadResult:
+                     report_path: str | None = None, key: tuple[str, ...] = L.FEED_KEY) -> LoadResult:
     """Load feed rows into the catalogue at ``catalogue_path``.
 
+    ``key`` says what identifies a product: ``FEED_KEY`` or ``BRAND_KEY``.
+
     Rows are tagged inserted, unnamed, unknown_category or duplicate; the
     inserted ones get consecutive product ids in seq order above the current
     maximum and are appended. With ``report_path`` the tagged rows are
@@ -50,7 +52,7 @@ def product_load_job(feed: DataFrame, catalogue_path: str, categories: DataFrame
     """
     spark = feed.sparkSession
     stored = spark.read.parquet(catalogue_path)
-    tagged = materialize(L.tag_feed_rows(feed, stored, categories, keepers=False))
+    tagged = materialize(L.tag_feed_rows(feed, stored, categories, key, keepers=False))
     new = L.assign_ids(L.products_to_insert(tagged), stored)
     table = append_table(new.select(*CATALOGUE_COLUMNS), catalogue_path)
     run_id = uuid.uuid4().hex
@@ -84,6 +86,50 @@ def rate_ingest_job(feed: DataFrame, table_path: str, quarantine_path: str | Non
     return LoadResult(table, tagged, counts)
 
 
+def catalogue_merge_job(feed: DataFrame, catalogue_path: str, categories: DataFrame, merged_path: str) -> LoadResult:
+    """Refresh the prices of known products from the feed, add new ones, and write the new catalogue.
+
+    The catalogue at ``catalogue_path`` stays as it is; the merged one is written to
+    ``merged_path``, a new folder, which is then the stored table. A run that stops half-way
+    leaves the old table in use, and merging the same feed again changes nothing. Counts are
+    of feed rows: inserted, refreshed and skipped.
+    """
+    spark = feed.sparkSession
+    stored = spark.read.parquet(catalogue_path)
+    merged = materialize(L.merge_products(feed, stored, categories))
+    new = L.assign_ids(merged.where("product_id IS NULL").drop("product_id"), stored)
+    old = merged.where("product_id IS NOT NULL")
+    old.select(*CATALOGUE_COLUMNS).unionByName(new.select(*CATALOGUE_COLUMNS)).write.mode("errorifexists").parquet(merged_path)
+    inserted, refreshed = merged.agg(F.count_if(F.col("product_id").isNull()),
+                                     F.count_distinct(F.when(F.col("product_id").isNotNull(), F.col("seq")))).first()
+    received = feed.count()
+    counts = {"inserted": inserted, "refreshed": refreshed, "skipped": received - inserted - refreshed,
+              "received": received}
+    return LoadResult(spark.read.parquet(merged_path), merged, counts)
+
+
+def strict_rate_load_job(feed: DataFrame, table_path: str, report_path: str | None = None) -> LoadResult:
+    """Load landed rate payloads into the series at ``table_path``, each whole or not at all.
+
+    One bad row rejects its payload before anything of it is stored; later payloads go on. With
+    ``report_path``, the outcome of every payload and its bad rows are appended to the tables
+    ``payloads`` and ``bad_rows`` there, marked with this run's ``run_id``.
+    """
+    spark = feed.sparkSession
+    stored = spark.read.parquet(table_path)
+    rows = materialize(I.payload_rows(I.parse_rate_rows(feed)))
+    fresh = materialize(I.first_of_good_payloads(rows).join(stored.select("series", "month"), ["series", "month"], "left_anti"))
+    numbered = L.assign_ids(fresh, stored, "rate_id", ("payload_landed_at", "batch_id", "seq"))
+    table = append_table(numbered.select(*RATE_COLUMNS), table_path)
+    payloads = materialize(I.payload_outcomes(rows))
+    if report_path:
+        run_id = F.lit(uuid.uuid4().hex).alias("run_id")
+        payloads.select("*", run_id).write.mode("append").parquet(f"{report_path}/payloads")
+        I.rate_quarantine(rows).select("*", run_id).write.mode("append").parquet(f"{report_path}/bad_rows")
+    counts = {r["outcome"]: r["n"] for r in payloads.groupBy("outcome").agg(F.count("*").alias("n")).collect()}
+    return LoadResult(table, payloads, counts | {"inserted": fresh.count()})
+
+
 # ----- jobs over the stored tables -----
 
 def clean_feed_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -190,6 +236,29 @@ def product_load(spark: SparkSession, root: str) -> DataFrame:
     return res.table
 
 
+def product_load_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """As `product_load`, but another brand under a stored name is a product of its own."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "product_load_by_brand")
+    path = stage_table(t.stored_products, run + "/stored_products")
+    return product_load_job(t.product_feed, path, t.basket_categories, run + "/feed_outcomes", L.BRAND_KEY).table
+
+
+def catalogue_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue with its prices refreshed from the feed and new products added."""
+    t = Tables(spark, root)
+    return catalogue_merge_job(t.product_feed, table_path(root, "stored_products"), t.basket_categories,
+                               new_run_dir(spark, "catalogue_merge") + "/stored_products").table
+
+
+def strict_rate_load(spark: SparkSession, root: str) -> DataFrame:
+    """The stored series after loading the landed payloads into a copy of it, each whole or not at all."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "strict_rate_load")
+    path = stage_table(t.stored_rates, run + "/stored_rates")
+    return strict_rate_load_job(t.rate_feed, path, run + "/report").table
+
+
 def rate_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The stored series after ingesting the landed feed into a working copy of it."""
     t = Tables(spark, root)
@@ -320,6 +389,46 @@ SELECT m + row_number() OVER (ORDER BY seq) AS product_id, store, category_id, n
        coalesce(preco_por_kg, CAST(0 AS DECIMAL(18,2))) AS unit_price, url
 FROM tagged, top WHERE outcome = 'inserted'"""
 
+PRODUCT_LOAD_BY_BRAND_SQL = """WITH accepted AS (
+  SELECT f.seq, f.store, c.category_id, f.nome AS name, coalesce(f.marca, '') AS brand, coalesce(f.preco, 0) AS price,
+         f.volume AS pack_label, coalesce(f.preco_por_kg, 0) AS unit_price, f.url
+  FROM product_feed f JOIN basket_categories c ON f.categoria = c.category WHERE f.nome <> ''),
+fresh AS (
+  SELECT * FROM accepted a
+  WHERE NOT EXISTS (SELECT 1 FROM stored_products p
+                    WHERE p.store = a.store AND p.name = a.name AND coalesce(p.brand, '') = a.brand)
+  QUALIFY row_number() OVER (PARTITION BY store, name, brand ORDER BY seq) = 1)
+SELECT * FROM stored_products
+UNION ALL
+SELECT (SELECT coalesce(max(product_id), 0) FROM stored_products) + row_number() OVER (ORDER BY seq), * EXCLUDE (seq)
+FROM fresh"""
+
+CATALOGUE_MERGE_SQL = """WITH latest AS (
+  SELECT f.seq, f.store, c.category_id, f.nome AS name, coalesce(f.marca, '') AS brand, f.preco AS price,
+         f.volume AS pack_label, coalesce(f.preco_por_kg, 0) AS unit_price, f.url
+  FROM product_feed f JOIN basket_categories c ON f.categoria = c.category WHERE f.nome <> '' AND f.preco > 0
+  QUALIFY row_number() OVER (PARTITION BY f.store, f.nome, coalesce(f.marca, '') ORDER BY f.seq DESC) = 1)
+SELECT p.product_id, p.store, p.category_id, p.name, p.brand,
+       CASE WHEN l.seq IS NULL THEN p.price ELSE l.price END AS price,
+       CASE WHEN l.seq IS NULL THEN p.pack_label ELSE l.pack_label END AS pack_label,
+       CASE WHEN l.seq IS NULL THEN p.unit_price ELSE l.unit_price END AS unit_price,
+       CASE WHEN l.seq IS NULL THEN p.url ELSE l.url END AS url
+FROM stored_products p LEFT JOIN latest l ON l.store = p.store AND l.name = p.name AND l.brand = coalesce(p.brand, '')
+UNION ALL
+SELECT (SELECT coalesce(max(product_id), 0) FROM stored_products) + row_number() OVER (ORDER BY seq), * EXCLUDE (seq)
+FROM latest l WHERE NOT EXISTS (SELECT 1 FROM stored_products p
+                                WHERE p.store = l.store AND p.name = l.name AND coalesce(p.brand, '') = l.brand)"""
+
+STRICT_RATE_LOAD_SQL = f"""WITH {_PARSED},
+payloads AS (SELECT batch_id, min(landed_at) AS landed FROM p GROUP BY batch_id HAVING bool_and(ok)),
+fresh AS (SELECT p.series, p.month, p.rate_pct, landed, p.batch_id, p.seq FROM p JOIN payloads USING (batch_id)
+          WHERE NOT EXISTS (SELECT 1 FROM stored_rates s WHERE s.series = p.series AND s.month = p.month)
+          QUALIFY row_number() OVER (PARTITION BY p.series, p.month ORDER BY landed, p.batch_id, p.seq) = 1)
+SELECT rate_id, series, month, rate_pct FROM stored_rates
+UNION ALL
+SELECT (SELECT coalesce(max(rate_id), 0) FROM stored_rates) + row_number() OVER (ORDER BY landed, batch_id, seq),
+       series, month, rate_pct FROM fresh"""
+
 CHECK_CONSTRAINTS_SQL = """
 SELECT 'stored_products' AS table_name, 'not_null:category_id' AS check_name, count(*) FILTER (WHERE category_id IS NULL) AS violations FROM stored_products
 UNION ALL SELECT 'stored_products', 'not_null:name', count(*) FILTER (WHERE name IS NULL) FROM stored_products
@@ -347,6 +456,9 @@ FROM unknown u LEFT JOIN basket_categories c
   ON lower(strip_accents(trim(u.categoria))) = lower(strip_accents(trim(c.category)))"""
 
 ORACLE_SQL = {
+    "product_load_by_brand": PRODUCT_LOAD_BY_BRAND_SQL,
+    "catalogue_merge": CATALOGUE_MERGE_SQL,
+    "strict_rate_load": STRICT_RATE_LOAD_SQL,
     "unknown_feed_categories": UNKNOWN_FEED_CATEGORIES_SQL,
     "parse_rate_rows": PARSE_RATE_ROWS_SQL,
     "rate_quarantine": RATE_QUARANTINE_SQL,

@@ -53,6 +53,14 @@ STORED_RATES = T.StructType([
     T.StructField("rate_pct", T.DoubleType()),
 ])
 
+PRICE_HISTORY = T.StructType([
+    T.StructField("obs_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("observed_at", T.TimestampType()),
+    T.StructField("price", MONEY),
+    T.StructField("unit_price", MONEY),
+])
+
 SITEMAP_DOCS = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("store", T.StringType()),
@@ -86,6 +94,7 @@ TABLE_SCHEMAS = {
     "product_feed": PRODUCT_FEED,
     "rate_feed": RATE_FEED,
     "stored_rates": STORED_RATES,
+    "price_history": PRICE_HISTORY,
     "sitemap_docs": SITEMAP_DOCS,
     "shop_pages": SHOP_PAGES,
 }

@@ -140,3 +140,66 @@ def test_constraint_violations_are_counted(spark):
         ("stored_rates", "unique:rate_id"): 2, ("stored_rates", "unique:series,month"): 2,
         ("basket_categories", "unique:category"): 0,
     }
+
+
+def test_another_brand_is_another_product(spark):
+    path = loads.stage_table(stored_df(spark), fresh_path(spark, "stored_products"))
+    fresh = L.new_products(feed_df(spark), stored_df(spark), categories_df(spark), L.BRAND_KEY).collect()
+    assert sorted((r.seq, r.marca) for r in fresh) == [(2, "M1"), (3, "M1"), (4, "M1"), (5, "M2"), (6, ""), (9, "M1")]
+    first = loads.product_load_job(feed_df(spark), path, categories_df(spark), key=L.BRAND_KEY)
+    assert {(r.name, r.brand): r.product_id for r in first.table.collect()} == {
+        ("Arroz A", "M0"): 1, ("Blend X", "M1"): 2, ("Arroz A", "M1"): 3, ("Sal Z", "M1"): 4, ("Sal Z", "M2"): 5,
+        ("Sal Y", ""): 6, (" ", "M1"): 7}
+    second = loads.product_load_job(feed_df(spark), path, categories_df(spark), key=L.BRAND_KEY)
+    assert second.counts.get("inserted", 0) == 0
+
+
+def test_merge_refreshes_prices_and_changes_nothing_twice(spark):
+    # made-up feed: (seq, categoria, nome, marca, preco, volume, preco_por_kg)
+    feed = [(1, "Arroz", "Arroz A", "M0", "6.00", "5.0kg", "1.20"), (2, "Sal", "Arroz A", "M0", "7.00", None, None),
+            (3, "Arroz", "Arroz A", "M0", "0.00", "5.0kg", "0.00"), (4, "Arroz", "Arroz A", "M0", None, "1.0kg", None),
+            (5, "Sal", "Sal Z", None, "2.00", "1.0kg", "2.00"), (6, "Sal", "Sal Z", "", "3.00", "1.0kg", "3.00"),
+            (7, "Sal", "Sal Y", "M1", "4.00", "1.0kg", "4.00"), (8, "Chá", "Chá", "M1", "4.00", "1.0kg", "4.00"),
+            (9, "Sal", None, "M1", "4.00", "1.0kg", "4.00")]
+
+    def money(x):
+        return Decimal(x) if x else None
+
+    feed = spark.createDataFrame([(s, "s1", c, n, m, money(p), v, money(u), f"u{s}") for s, c, n, m, p, v, u in feed],
+                                 schemas.PRODUCT_FEED)
+    stored = stored_df(spark).union(spark.createDataFrame(
+        [(i, "s1", 8, "Sal Z", b, Decimal("9"), "2.0kg", Decimal("4.5"), "old") for i, b in ((5, None), (6, ""), (7, "M9"))],
+        schemas.STORED_PRODUCTS))
+    path = loads.stage_table(stored, fresh_path(spark, "stored_products"))
+    once = fresh_path(spark, "merged")
+    result = loads.catalogue_merge_job(feed, path, categories_df(spark), once)
+    rows = {r.product_id: (r.category_id, r.name, r.brand, r.price, r.pack_label, r.unit_price, r.url)
+            for r in result.table.collect()}
+    assert rows == {1: (1, "Arroz A", "M0", Decimal("7"), None, Decimal("0"), "u2"),
+                    5: (8, "Sal Z", None, Decimal("3"), "1.0kg", Decimal("3"), "u6"),
+                    6: (8, "Sal Z", "", Decimal("3"), "1.0kg", Decimal("3"), "u6"),
+                    7: (8, "Sal Z", "M9", Decimal("9"), "2.0kg", Decimal("4.5"), "old"),
+                    8: (8, "Sal Y", "M1", Decimal("4"), "1.0kg", Decimal("4"), "u7")}
+    assert result.counts == {"inserted": 1, "refreshed": 2, "skipped": 6, "received": 9}
+    again = loads.catalogue_merge_job(feed, once, categories_df(spark), fresh_path(spark, "merged"))
+    assert sorted(again.table.collect()) == sorted(result.table.collect()) and again.counts["inserted"] == 0
+
+
+def test_one_bad_row_rejects_its_payload(spark):
+    def day(d):
+        return dt.datetime(2024, 3, d)
+
+    # made-up payloads: 3 landed first, 1 has a bad row and landed twice, 2 revises 3 and adds two months
+    rows = [(1, 0, "cpi", "01/01/2024", "9", day(2)), (1, 1, "cpi", "01/05/2024", "n/d", day(2))] * 2
+    rows += [(2, 1, "cpi", "01/02/2024", "2", day(3)), (2, 0, "cpi", "01/03/2024", "3", day(3)),
+             (2, 2, "cpi", "01/01/2024", "7", day(3)), (3, 0, "cpi", "01/01/2024", "1,5", day(1)),
+             (4, 0, "cpi", "01/12/2023", "8", day(4))]
+    feed = spark.createDataFrame(rows, schemas.RATE_FEED)
+    stored = spark.createDataFrame([(40, "cpi", dt.date(2023, 12, 1), 0.1)], schemas.STORED_RATES)
+    path, report = (loads.stage_table(stored, fresh_path(spark, "rates")), fresh_path(spark, "report"))
+    result = loads.strict_rate_load_job(feed, path, report)
+    assert sorted((r.rate_id, r.month.month, r.rate_pct) for r in result.table.collect()) == [
+        (40, 12, 0.1), (41, 1, 1.5), (42, 3, 3.0), (43, 2, 2.0)]
+    assert result.counts == {"loaded": 3, "rejected": 1, "inserted": 3}
+    assert [(r.batch_id, r.seq) for r in spark.read.parquet(f"{report}/bad_rows").collect()] == [(1, 1)]
+    assert loads.strict_rate_load_job(feed, path).counts["inserted"] == 0

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import argparse
 
-from shelfprice.plans import catalogue, history, io, loads, reports
+from shelfprice.plans import catalogue, history, io, loads, products, reports
 from shelfprice.session import build_session
 
-JOB_MODULES = (reports, loads, catalogue, history, io)
+JOB_MODULES = (reports, loads, catalogue, history, products, io)
 
 
 def find_job(name: str):

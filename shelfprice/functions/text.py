@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space at either end of a string.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
-# Common named HTML entities and their characters; '&amp;' is decoded last so
-# that '&amp;lt;' reads as '&lt;'.
-HTML_ENTITIES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-    ("&apos;", "'"), ("&#x27;", "'"), ("&nbsp;", " "), ("&amp;", "&"),
-]
-
 
 def unicode_trim(col: Column) -> Column:
     """Remove Unicode white space at both ends (Spark's ``trim`` only strips spaces)."""
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-def html_unescape(col: Column) -> Column:
-    """Decode the common named HTML entities."""
-    out = col
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+def _plain_letters() -> tuple[str, str]:
+    """Accented letters of the Latin and Greek blocks, and their base letters, place by place."""
+    pairs = [(chr(c), unicodedata.normalize("NFD", chr(c))[0]) for c in [*range(0xC0, 0x250), *range(0x386, 0x3CF),
+                                                                         *range(0x1E00, 0x1F00)]
+             if unicodedata.normalize("NFD", chr(c))[0] != chr(c)]
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def folded(col: Column) -> Column:
+    """Text without case and accents, for comparing names; combining marks are dropped."""
+    return F.lower(F.translate(F.regexp_replace(col, r"\p{Mn}+", ""), *_plain_letters()))
+
+
+def words_of(col: Column) -> Column:
+    """The runs of letters and digits in a text, in order."""
+    return F.regexp_extract_all(col, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
 def shortest_decimal_text(col: Column) -> Column:
@@ -53,13 +58,10 @@ def computed(df):
 def spread_for_parsing(df):
     """Give CPU-heavy per-row parsing at least one partition per core.
 
+    Meant for a plain scan: of a joined frame, counting the partitions would run the join.
     A scan with fewer partitions than the cluster's default parallelism (a
     few large files or row groups) is spread round-robin first; a large,
     well-split scan is left as it is, so no shuffle is added at scale.
     """
-    try:
-        have = df.rdd.getNumPartitions()
-        want = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    return df.repartition(want) if have < want else df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

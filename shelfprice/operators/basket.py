@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.config import MAX_BROADCAST_ROWS
+from shelfprice.functions.ordering import exact_median
 
 PICKS = ("cheapest", "priciest")
 TIERS = ("base", "extra")
@@ -141,16 +142,15 @@ def basket_reports(lines: DataFrame, rounding: str = "nearest", by: list[str] =
     """Reports 1 to 4 as one table: every line of both picks with packs, cost,
     its tier's total and count, and the pick's full total.
 
-    Totals are joined back on (key, pick); both sides are tiny per key.
+    Totals are window sums over the lines, of which a basket has one per category.
     """
     by = list(by)
-    costed = with_costs(lines, rounding)
-    tiers = (costed.groupBy(*by, "pick", "tier")
-                   .agg(_round2(F.sum("cost_exact")).alias("tier_total"),
-                        F.count(F.lit(1)).alias("n_items")))
-    full = (tiers.groupBy(*by, "pick")
-                 .agg(_round2(F.sum("tier_total")).alias("full_total")))
-    out = costed.join(tiers, [*by, "pick", "tier"]).join(full, [*by, "pick"])
+    basket, tier = Window.partitionBy(*by, "pick"), Window.partitionBy(*by, "pick", "tier")
+    first = F.row_number().over(tier.orderBy("category")) == 1
+    out = (with_costs(lines, rounding)
+           .withColumns({"tier_total": _round2(F.sum("cost_exact").over(tier)),
+                         "n_items": F.count(F.lit(1)).over(tier), "_first": first})
+           .withColumn("full_total", _round2(F.sum(F.when(F.col("_first"), F.col("tier_total"))).over(basket))))
     return out.select(*by, "pick", "tier", "category", "product_id", "name", "brand", "price",
                       "pack_label", "unit_price", "required_qty", "packs", "cost", "n_items",
                       "tier_total", "full_total")
@@ -321,15 +321,15 @@ def brand_price_premium(products: DataFrame, categories: DataFrame) -> DataFrame
     """Per basket category and brand: the brand's median unit price over all
     stores against the category's median, as a premium in percent.
 
-    Products without a brand (null or '') form no brand row. Medians come
-    from ``percentile``, whose per-group state is a map of distinct prices.
+    Products without a brand (null or '') form no brand row.
     """
-    rows = _in_basket(products, categories).withColumn("_u", F.col("unit_price").cast("double"))
-    by_cat = rows.groupBy("category_id", "category").agg(F.percentile("_u", F.lit(0.5)).alias("category_median"))
+    rows = _in_basket(products, categories)
+    by_cat = exact_median(rows, ["category_id", "category"], "unit_price", "category_median")
     branded = rows.where(F.col("brand").isNotNull() & (F.col("brand") != ""))
+    medians = exact_median(branded, ["category_id", "brand"], "unit_price", "brand_median")
     by_brand = branded.groupBy("category_id", "brand").agg(
-        F.count(F.lit(1)).alias("n_products"), F.countDistinct("store").alias("n_stores"),
-        F.percentile("_u", F.lit(0.5)).alias("brand_median"))
-    return (by_brand.join(by_cat, "category_id")
+        F.count(F.lit(1)).alias("n_products"), F.countDistinct("store").alias("n_stores"))
+    return (by_brand.join(medians, ["category_id", "brand"]).join(by_cat, "category_id")
+                    .withColumns({c: F.col(c).cast("double") for c in ("brand_median", "category_median")})
                     .select("category", "brand", "n_products", "n_stores", "brand_median", "category_median",
                             ((F.col("brand_median") / F.col("category_median") - 1) * 100).alias("premium_pct")))

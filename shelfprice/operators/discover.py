@@ -20,8 +20,13 @@ from shelfprice.functions.text import computed, spread_for_parsing, unicode_trim
 
 # Namespace prefix of an opening or closing tag, e.g. '<sm:' or '</s:'.
 _TAG_PREFIX = r"<(/?)[A-Za-z_][\w.\-]*:"
-# An '&' that does not start an entity or character reference.
-_STRAY_AMP = r"&(?!(?:[A-Za-z][A-Za-z0-9]*|#[0-9]+|#[xX][0-9A-Fa-f]+);)"
+# An '&' that starts none of XML's five named references and no character reference.
+_STRAY_AMP = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)"
+# Text in a CDATA section is read as it is, so an '&' with ']]>' ahead of the next section stays.
+_NOT_IN_CDATA = r"(?!(?:(?!<!\[CDATA\[)[\s\S])*?\]\]>)"
+# An end tag of the root, and what may follow the last one: comments and instructions.
+_ROOT_END = r"</(?:[A-Za-z_][\w.\-]*:)?{}\s*>"
+_AFTER_ROOT = r"(?s)(?:\s|<!--.*?-->|<\?.*?\?>)*$"
 # Local name of the root element, after any declaration, comment or doctype.
 _ROOT = (r"^(?:\s|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>]*>)*"
          r"<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)")
@@ -31,14 +36,19 @@ INDEX_NEEDLE = "product"
 
 
 def _clean_xml(col):
-    return F.regexp_replace(F.regexp_replace(col, _TAG_PREFIX, "<$1"), _STRAY_AMP, "&amp;")
+    plain = F.regexp_replace(col, _TAG_PREFIX, "<$1")
+    return (F.when(plain.contains("<![CDATA["), F.regexp_replace(plain, _STRAY_AMP + _NOT_IN_CDATA, "&amp;"))
+             .otherwise(F.regexp_replace(plain, _STRAY_AMP, "&amp;")))
 
 
 def _loc_entries(docs: DataFrame, root: str, child: str, out_col: str) -> DataFrame:
-    """One row per ``<child><loc>`` of documents whose root is ``root``."""
+    """One row per ``<child><loc>`` of documents whose root is ``root`` and ends the document."""
     parsed = F.from_xml(_clean_xml(F.col("xml")), f"`{child}` array<struct<loc:string>>")
     locs = F.filter(parsed[child], lambda e: e["loc"].isNotNull())
-    entries = (spread_for_parsing(docs.where(F.regexp_extract("xml", _ROOT, 1) == root))
+    end = _ROOT_END.format(root)
+    whole = ((F.regexp_extract("xml", _ROOT, 1) == root) & (F.regexp_count("xml", F.lit(end)) == 1)
+             & F.col("xml").rlike(end + _AFTER_ROOT))
+    entries = (docs.where(whole)
                    .select("doc_id", "store", F.posexplode(locs).alias("_pos", "_e"))
                    .select("doc_id", "store", (F.col("_pos") + 1).cast("int").alias("position"),
                            unicode_trim(F.col("_e.loc")).alias(out_col)))
@@ -46,13 +56,15 @@ def _loc_entries(docs: DataFrame, root: str, child: str, out_col: str) -> DataFr
     return computed(entries)
 
 
-def sitemap_urls(docs: DataFrame) -> DataFrame:
+def sitemap_urls(docs: DataFrame, spread: bool = True) -> DataFrame:
     """One row per ``url/loc`` of each ``urlset`` document, in document order.
 
+    A scan of few partitions is spread before parsing; ``spread=False`` is for derived frames.
+
     Namespaces and prefixes are ignored; the location is trimmed, case kept.
     Index documents, null bodies and ill-formed bodies give no rows.
     """
-    return _loc_entries(docs, "urlset", "url", "url")
+    return _loc_entries(spread_for_parsing(docs) if spread else docs, "urlset", "url", "url")
 
 
 def sitemap_index_links(docs: DataFrame, needle: str = INDEX_NEEDLE) -> DataFrame:
@@ -61,7 +73,7 @@ def sitemap_index_links(docs: DataFrame, needle: str = INDEX_NEEDLE) -> DataFram
     The match is case-sensitive ('Product' does not match 'product');
     ``position`` counts all loc entries of the document from 1.
     """
-    links = _loc_entries(docs, "sitemapindex", "sitemap", "child_url")
+    links = _loc_entries(spread_for_parsing(docs), "sitemapindex", "sitemap", "child_url")
     return links.where(F.col("child_url").contains(needle))
 
 
@@ -212,8 +224,8 @@ def approx_distinct_listed_urls(docs: DataFrame, lg_k: int = 14, exact_below: in
 def linked_child_urls(docs: DataFrame, needle: str = INDEX_NEEDLE) -> DataFrame:
     """Locations listed in the child sitemaps that a store's index links to."""
     links = sitemap_index_links(docs, needle).select("store", F.col("child_url").alias("url")).distinct()
-    children = docs.join(links, ["store", "url"], "left_semi")
-    return sitemap_urls(children)
+    children = spread_for_parsing(docs).join(links, ["store", "url"], "left_semi")
+    return sitemap_urls(children, spread=False)
 
 
 def rule_hit_counts(urls: DataFrame, rules: DataFrame, max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
@@ -234,10 +246,10 @@ def rule_hit_counts(urls: DataFrame, rules: DataFrame, max_inline: int = MAX_INL
         pairs = hits.select(F.array_min(F.transform("_hits", lambda r: r["priority"])).alias("_win"),
                             F.explode("_hits").alias("_r")).select(F.col("_r.priority").alias("priority"), "_win")
     else:
-        keyed = urls.withColumn("_uid", F.monotonically_increasing_id())
-        matched = substring_pairs(keyed, ["_uid"], F.lower("url"), rules.select(*rule_cols), "pattern")
-        wins = matched.groupBy("_uid").agg(F.min("priority").alias("_win"))
-        pairs = matched.join(wins, "_uid").select(F.col("priority").cast("int").alias("priority"), "_win")
+        place = ["doc_id", "position"]
+        matched = substring_pairs(urls, place, F.lower("url"), rules.select(*rule_cols), "pattern")
+        wins = matched.groupBy(*place).agg(F.min("priority").alias("_win"))
+        pairs = matched.join(wins, place).select(F.col("priority").cast("int").alias("priority"), "_win")
     counted = pairs.groupBy("priority").agg(
         F.count(F.lit(1)).alias("n_matched"),
         F.count_if(F.col("priority") == F.col("_win")).alias("n_won"))

@@ -1,10 +1,10 @@
 """Product facts from crawled pages: JSON-LD, brand markup and pack sizes.
 
-All parsing is native Spark: ``try_parse_json`` reads the JSON-LD into a
+Parsing is native Spark, but for brands that only the markup names: ``try_parse_json`` reads the JSON-LD into a
 VARIANT whose shape (object or list, brand as object or string, offers as
 object or list, prices as numbers or strings) is tested with
-``schema_of_variant`` before values are read; markup and sizes are read with
-regular expressions. A page whose JSON does not parse simply yields no
+``schema_of_variant`` before values are read; sizes are read with regular
+expressions. A page whose JSON does not parse simply yields no
 product; the job never fails on it.
 """
 
@@ -13,25 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.functions.markup import markup_brand
+from shelfprice.functions.ordering import exact_median
 from shelfprice.functions.parse import POINT_DECIMAL
-from shelfprice.functions.text import (computed, html_unescape, shortest_decimal_text, spread_for_parsing,
-                                      unicode_trim)
+from shelfprice.functions.text import computed, shortest_decimal_text, spread_for_parsing
+from shelfprice.sources.storage import materialize
 
 # Text of the first <script type="application/ld+json"> element.
 _LD_SCRIPT = (r"(?is)<script\b[^>]*?\btype\s*=\s*[\"']application/ld\+json[\"'][^>]*>"
               r"(.*?)</script\s*>")
 
-# Brand markup, tried in this order; group 1 is '>' plus the element's first text,
-# so that an element with blank text still counts as found.
-_BRAND_CLASS_TOKEN = (r"(?s)<[A-Za-z][\w:-]*\s(?:[^>]*?\s)?class\s*=\s*"
-                      r"(?:\"(?:[^\"]*\s)?brandName(?:\s[^\"]*)?\"|'(?:[^']*\s)?brandName(?:\s[^']*)?')"
-                      r"[^>]*(>[^<]*)")
-_BRAND_CLASS_SUBSTR = (r"(?s)<[A-Za-z][\w:-]*\s(?:[^>]*?\s)?class\s*=\s*"
-                       r"(?:\"[^\"]*brand[^\"]*\"|'[^']*brand[^']*')[^>]*(>[^<]*)")
-_BRAND_ELEMENT = r"(?s)<([A-Za-z][\w:-]*)(?=[^>]*\sitemprop\s*=\s*[\"']brand[\"'])[^>]*>(.*?)</\1\s*>"
-_ITEMPROP_NAME = (r"(?s)<[A-Za-z][\w:-]*\s(?:[^>]*?\s)?itemprop\s*=\s*[\"']name[\"'][^>]*(>[^<]*)")
-_COMMENT = r"(?s)<!--.*?-->"
-
 # Pack size: a number with an optional '.' or ',' decimal mark, optional white
 # space, then one of the units (tried in this order) at a word boundary.
 PACK_SIZE = r"(?iU)(\d+[.,]?\d*)\s*(kg|g|ml|l|litro|litros)\b"
@@ -111,30 +102,11 @@ def with_ld_fields(df: DataFrame, obj_col: str = "_ld") -> DataFrame:
             .drop("_b", "_o", "_bt", "_ot", "_lp", "_lpt", "_ch", "_cht"))
 
 
-def _form_text(html: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(html, pattern, 1), F.lit(""))
-
-
-def markup_brand(html: Column) -> Column:
-    """Brand text from the page markup, from the first of three forms found.
-
-    The forms are: an element with class token 'brandName'; an element whose
-    class contains 'brand'; an itemprop='name' element inside an
-    itemprop='brand' one. Comments don't count as markup. Entities are decoded
-    and the result is trimmed; no form gives ''.
-    """
-    html = F.regexp_replace(html, _COMMENT, "")
-    brands = F.array_join(F.regexp_extract_all(html, F.lit(_BRAND_ELEMENT), F.lit(2)), " ")
-    found = F.coalesce(_form_text(html, _BRAND_CLASS_TOKEN),
-                       _form_text(html, _BRAND_CLASS_SUBSTR),
-                       _form_text(brands, _ITEMPROP_NAME))
-    return F.coalesce(unicode_trim(html_unescape(F.substring(found, 2, 1 << 30))), F.lit(""))
-
-
 def resolved_brand(ld_brand: Column, html: Column) -> Column:
-    """A non-empty JSON-LD brand, trimmed; otherwise the markup fallback."""
-    return F.when(ld_brand.isNotNull() & (ld_brand != ""), unicode_trim(ld_brand)).otherwise(
-        markup_brand(html))
+    """A non-empty JSON-LD brand as it is; otherwise the brand in the page markup, or ''."""
+    named = ld_brand.isNotNull() & (ld_brand != "")
+    # The parser runs on whatever it is given, so pages that need no markup are hidden from it.
+    return F.when(named, ld_brand).otherwise(F.coalesce(markup_brand(F.when(~named, html)), F.lit("")))
 
 
 def with_pack_size(df: DataFrame, name_col: str = "name") -> DataFrame:
@@ -263,7 +235,7 @@ def page_offers(pages: DataFrame) -> DataFrame:
     return offers.select(
         "page_id", "store", "url", "fetched_at", "is_valid",
         F.col("name").alias("nome"),
-        F.when(valid, resolved_brand(F.col("ld_brand"), F.col("html"))).alias("marca"),
+        F.when(valid, resolved_brand(F.col("ld_brand"), F.when(valid, F.col("html")))).alias("marca"),
         F.col("price").alias("preco"),
         F.col("pack_label").alias("volume"),
         F.when(valid, unit_price(F.col("price"), F.col("size_qty"))).alias("preco_por_kg"))
@@ -324,9 +296,10 @@ def category_price_trend(selected: DataFrame, pages: DataFrame, categories: Data
     all stores and their median unit price (mean of the two middle values for
     an even count)."""
     rows = monthly_offers(selected, pages, categories)
-    return rows.groupBy("category", "month").agg(
-        F.count(F.lit(1)).alias("n_offers"),
-        F.percentile(F.col("preco_por_kg").cast("double"), F.lit(0.5)).alias("median_unit_price"))
+    rows = materialize(rows.select("category", "month", "preco_por_kg"))  # read twice, and costly to parse
+    medians = exact_median(rows, ["category", "month"], "preco_por_kg", "median_unit_price")
+    return (rows.groupBy("category", "month").agg(F.count(F.lit(1)).alias("n_offers")).join(medians, ["category", "month"])
+                .withColumn("median_unit_price", F.col("median_unit_price").cast("double")))
 
 
 def basket_by_fetch_month(selected: DataFrame, pages: DataFrame, categories: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.config import DEFAULT_MIN_YEAR, MAX_BROADCAST_ROWS
+from shelfprice.config import DEFAULT_MIN_YEAR
 from shelfprice.functions.parse import parse_feed_date, parse_percent
 
 CONVENTIONS = ("start_of_year", "end_of_year")
@@ -190,13 +190,10 @@ def deflate(values: DataFrame, annual: DataFrame, value_cols: list[str], min_yea
     """Each value in ``value_cols`` taken back through the earlier years of its series.
 
     ``values`` carries the ``by`` keys; the factor table has a few rows per
-    series, so it is broadcast after a size check and every value row fans
+    series, which adaptive execution broadcasts where that is small; every value row fans
     out into its reported years. Values are rounded half-up to 2 places.
     """
-    factors = deflation_factors(annual, min_year, conventions, by)
-    n = factors.limit(MAX_BROADCAST_ROWS + 1).count()
-    fac = F.broadcast(factors) if n <= MAX_BROADCAST_ROWS else factors
-    out = values.join(fac, list(by))
+    out = values.join(deflation_factors(annual, min_year, conventions, by), list(by))
     for c in value_cols:
         out = out.withColumn(c, F.round(F.col(c).cast("double") / F.col("divisor"), 2))
     return out.drop("divisor")

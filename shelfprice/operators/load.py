@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.functions.text import folded, unicode_trim
 from shelfprice.operators.basket import small_dimension
 from shelfprice.sources.storage import materialize
 
@@ -246,18 +247,6 @@ def check_constraints(products: DataFrame, rates: DataFrame, categories: DataFra
     return out.select("table_name", "check_name", F.col("violations").cast("long"))
 
 
-# Accented letters of Portuguese text and their plain forms, position by position.
-_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
-_PLAIN = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
-
-
-def folded(col):
-    """Trimmed, accent-free, lower-case text for loose name matching."""
-    from shelfprice.functions.text import unicode_trim
-
-    return F.lower(F.translate(unicode_trim(col), _ACCENTED, _PLAIN))
-
-
 def unknown_feed_categories(feed: DataFrame, categories: DataFrame) -> DataFrame:
     """Feed category values that match no category exactly, with their row count
     and the category they match once case, accents and outer spaces are ignored
@@ -267,8 +256,8 @@ def unknown_feed_categories(feed: DataFrame, categories: DataFrame) -> DataFrame
     counts = (feed.where(F.col("categoria").isNotNull())
                   .groupBy("categoria").agg(F.count(F.lit(1)).alias("n_rows")))
     unknown = counts.join(small_dimension(cats.withColumnRenamed("category", "categoria")), "categoria", "left_anti")
-    loose = small_dimension(cats.select(folded(F.col("category")).alias("_key"),
+    loose = small_dimension(cats.select(folded(unicode_trim(F.col("category"))).alias("_key"),
                                         F.col("category").alias("suggested_category")))
-    return (unknown.withColumn("_key", folded(F.col("categoria")))
+    return (unknown.withColumn("_key", folded(unicode_trim(F.col("categoria"))))
                    .join(loose, "_key", "left")
                    .select("categoria", "n_rows", "suggested_category"))

@@ -152,7 +152,7 @@ FEED_COLUMNS = ["store", "url", "categoria", "nome", "marca", "preco", "volume",
 
 def catalogue_extract_job(docs: DataFrame, pages: DataFrame, rules: DataFrame, terms: DataFrame,
                           feed_path: str) -> DataFrame:
-    """Extract the product feed and write it, replacing any earlier feed.
+    """Extract the product feed and write it to ``feed_path``, a new folder.
 
     ``seq`` (arrival order) ascends with the URL: a distributed range sort,
     then ids that grow across and within the sorted partitions. Pages with

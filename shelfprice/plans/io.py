@@ -18,11 +18,8 @@ def read_product_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_product_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The stored feed written as JSON Lines (twice, to the same place) and read back."""
-    feed = Tables(spark, root).product_feed
-    path = new_run_dir(spark, "write_product_feed") + "/feed"
-    _write_feed(feed, path)
-    return _write_feed(feed, path)
+    """The stored feed written as JSON Lines and read back."""
+    return _write_feed(Tables(spark, root).product_feed, new_run_dir(spark, "write_product_feed") + "/feed")
 
 
 def append_batch(spark: SparkSession, stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -176,8 +176,9 @@ def basket_history_report(spark: SparkSession, root: str, series: str | None = N
                           min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
     """Report 5 per store: base and full totals of both picks deflated with one series.
 
-    The series defaults to the smallest series code. Stores without a base
-    basket have no rows; a missing pick or tier counts 0.
+    The series defaults to the smallest series code; its years before ``min_year`` are left
+    out, even its last one. Stores without a base basket have no rows; a missing pick or tier
+    counts 0.
     """
     t = Tables(spark, root)
     rates = t.stored_rates
@@ -194,7 +195,7 @@ def basket_history_report(spark: SparkSession, root: str, series: str | None = N
     per_store = per_store.where(F.col("_n_base") > 0).drop("_n_base")
     values = per_store.join(F.broadcast(chosen), how="inner")
     cols = ["cheapest_base", "cheapest_full", "priciest_base", "priciest_full"]
-    out = I.deflate(values, I.annual_inflation(rates), cols, min_year, ("start_of_year",))
+    out = I.deflate(values, I.annual_inflation(rates), cols, min_year, ("start_of_year",)).where(F.col("year") >= min_year)
     return out.select("store", "year", "annual_pct",
                       *[F.col(c).cast("decimal(18,2)").alias(c) for c in cols])
 
@@ -407,7 +408,7 @@ SELECT store, year, annual_pct,
        CAST(round(CAST(cf AS DOUBLE) / d_start, 2) AS DECIMAL(18,2)) AS cheapest_full,
        CAST(round(CAST(pb AS DOUBLE) / d_start, 2) AS DECIMAL(18,2)) AS priciest_base,
        CAST(round(CAST(pf AS DOUBLE) / d_start, 2) AS DECIMAL(18,2)) AS priciest_full
-FROM per_store, fk"""
+FROM per_store, fk WHERE year >= 2016"""
 
 BASKET_HISTORY_ALL_SERIES_SQL = f"""WITH {_SUMMARY},
 {_FACTORS},

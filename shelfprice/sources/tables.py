@@ -8,8 +8,6 @@ extraction job writes.
 from __future__ import annotations
 
 import logging
-import time
-import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -46,23 +44,6 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
 
-VERSIONS_LOG = "_versions"
-
-
-def current_feed_path(spark: SparkSession, path: str) -> str | None:
-    """The folder of the feed version last published at ``path``.
-
-    A feed written by :func:`write_product_feed` keeps each write in its own
-    ``version=...`` folder and publishes it by appending to ``_versions``; a
-    plain folder is read as it is. None if a first write never got published.
-    """
-    try:
-        latest = spark.read.parquet(f"{path}/{VERSIONS_LOG}").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None if "version" in spark.read.text(path).columns else path
-    return f"{path}/version={latest}"
-
-
 def _scan_feed(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     reader = spark.read.schema(schemas.PRODUCT_FEED)
     if fmt == "json":
@@ -75,41 +56,29 @@ def read_product_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
     The feed is read whole or not at all: nothing is trimmed, cast or dropped,
     and a feed that is missing or damaged anywhere gives no rows and a logged
-    reason. One pass over the feed makes sure of that before it is used. A
-    versioned feed is read at its latest published version.
+    reason. One pass over the feed makes sure of that before it is used.
     """
     names = schemas.PRODUCT_FEED.fieldNames()
     try:
-        current = current_feed_path(spark, path)
-        if current:
-            feed = _scan_feed(spark, current, fmt).select(*names)
-            feed.agg(F.bit_xor(F.xxhash64(*names))).first()
-            return feed.orderBy("seq")
-        log.warning("product feed at %s was never published", path)
+        feed = _scan_feed(spark, path, fmt).select(*names)
+        feed.agg(F.bit_xor(F.xxhash64(*names))).first()
+        return feed.orderBy("seq")
     except (PySparkException, Py4JJavaError) as error:
         log.warning("product feed at %s can't be read: %s", path, str(error).split("\n")[0])
     return spark.createDataFrame([], schemas.PRODUCT_FEED)
 
 
 def write_product_feed(df: DataFrame, path: str) -> DataFrame:
-    """Write product records as the feed at ``path``, replacing the one before.
-
-    The records (with ``seq``, their arrival order) are written as UTF-8
-    JSON Lines into a new ``version=...`` folder, which is then published by
-    appending its name to ``path/_versions``; readers see only the latest
-    published version, so a write replaces the feed without deleting
-    anything and a half-finished write is never read. Returns the feed read
-    back, which fails if anything of it can't be read.
+    """Write product records as a feed at ``path``, a new folder, and return the feed read back.
+
+    The records, with ``seq``, their arrival order, are written as UTF-8 JSON Lines. A feed is
+    replaced by handing readers the new folder, so an earlier feed is never read in part, and
+    nothing of it is in the new one.
     """
     names = schemas.PRODUCT_FEED.fieldNames()
-    spark = df.sparkSession
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-    (df.select(*names).write.mode("errorifexists")
-       .option("encoding", "UTF-8").option("ignoreNullFields", "false")
-       .json(f"{path}/version={version}"))
-    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
-        f"{path}/{VERSIONS_LOG}")
-    return _scan_feed(spark, f"{path}/version={version}", "json").select(*names).orderBy("seq")
+    (df.select(*names).write.mode("errorifexists").option("encoding", "UTF-8")
+       .option("ignoreNullFields", "false").json(path))
+    return _scan_feed(df.sparkSession, path, "json").select(*names).orderBy("seq")
 
 
 def append_table(batch: DataFrame, path: str) -> DataFrame:

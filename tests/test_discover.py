@@ -41,6 +41,19 @@ def urlset(paths, ns='xmlns="http://www.sitemaps.org/schemas/sitemap/0.9"'):
     return f"<urlset {ns}>" + "".join(f"<url><loc>{BASE}{p}</loc></url>" for p in paths) + "</urlset>"
 
 
+def test_ampersands_and_ends_of_sitemaps(spark):
+    # made-up documents, some damaged on purpose
+    def one(loc, after=""):
+        return f"<urlset><url><loc>{loc}</loc></url></urlset>{after}"
+
+    want = {one("u?a=1&sku=7"): "u?a=1&sku=7", one("u?a=1&sku;x=2&nbsp;"): "u?a=1&sku;x=2&nbsp;",
+            one("u?a&amp;b&#65;&#x42;&lt;"): "u?a&bAB<", one("<![CDATA[u?a=1&b=2&amp;c]]>"): "u?a=1&b=2&amp;c",
+            one("<![CDATA[u?a&b]]>&amp;c&d"): "u?a&b&c&d", one("u", "\n<!-- end --> <?x y?>\n"): "u",
+            one("u", "<x/>"): None, one("u", " text"): None, one("u")[:-9]: None, one("u") + one("u"): None}
+    got = {r.doc_id: r.url for r in D.sitemap_urls(docs_df(spark, list(want))).collect()}
+    assert got == {i: u for i, u in enumerate(want.values(), 1) if u}
+
+
 # Paths and the category they get; None means the URL is not selected.
 SELECTION = [
     ("/arroz_branco_5kg/p", "Arroz"), ("/FEIJAO_PRETO_1KG/p", "Feijão"), ("/promo/sal_refinado_1kg", "Sal"),

@@ -46,6 +46,16 @@ PAGE_CASES = [
     ('{"name":"Sal 1kg","brand":"","offers":{"lowPrice":null,"price":3}}', '<b class="brandName">   </b><i class="brand">X</i>',
      ("", "3.00", "3.00")),
     ('[]', "", None),
+    ('{"name":"Sal 1kg","brand":" Alfa ","offers":{"price":2}}', '<b class="brandName">X</b>', (" Alfa ", "2.00", "2.00")),
+    ('{"name":"Sal 1kg","brand":{"name":" "},"offers":{"price":2}}', '<b class="brandName">X</b>', (" ", "2.00", "2.00")),
+    # elements without text are passed over, also to the next form
+    ('{"name":"Sal 1kg","offers":{"price":2}}', '<b class="brandName"></b><b class="brandName"><i></i>Tio</b>',
+     ("Tio", "2.00", "2.00")),
+    ('{"name":"Sal 1kg","offers":{"price":2}}', '<b class="brandName"><i>no</i></b><i class="brand"><br>Tia</i>',
+     ("Tia", "2.00", "2.00")),
+    ('{"name":"Sal 1kg","offers":{"price":2}}',
+     '<div itemprop="brand"><div><img></div><p><b itemprop="name">&#193;gua &eacute;</b></p></div>', ("Água é", "2.00", "2.00")),
+    ('{"name":"Sal 1kg","offers":{"price":2}}', '<b class="BRANDNAME" itemprop="name">No</b>', ("", "2.00", "2.00")),
 ]
 
 
@@ -104,7 +114,7 @@ def test_extraction_matches_plain_python(spark, data_dir, table_set):
     for p in ok:
         if p.page_id in expected_ld:
             name, brand, _ = R.fields(expected_ld[p.page_id])
-            want = brand.strip() if brand else R.markup_brand(p.html)
+            want = brand or R.markup_brand(p.html)
             assert brands[p.page_id] == want, p.page_id
 
 

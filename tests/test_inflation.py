@@ -52,6 +52,15 @@ def test_first_arrival_wins_and_history_follows_the_worked_example(spark):
     assert end == {2022: 53.00, 2023: 58.30, 2024: 60.60}
 
 
+def test_history_report_starts_at_its_first_year(spark, data_dir):
+    from shelfprice.plans import reports
+
+    root = f"{data_dir}/sf0.001"
+    last = spark.read.parquet(f"{root}/stored_rates.parquet").agg(F.year(F.max("month"))).first()[0]
+    assert {r.year for r in reports.basket_history_report(spark, root, min_year=last).collect()} == {last}
+    assert reports.basket_history_report(spark, root, min_year=last + 1).count() == 0
+
+
 def test_zero_inflation_leaves_values_unchanged(spark):
     rows = [(i, f"01/{m:02d}/{y}", "0,00") for i, (y, m) in enumerate((y, m) for y in (2018, 2019, 2020)
                                                                       for m in range(1, 13))]

@@ -6,9 +6,9 @@ import pytest
 
 from compare import compare, duck
 from shelfprice.oracles import ORACLE_SQL
-from shelfprice.plans import catalogue, history, io, loads, reports
+from shelfprice.plans import catalogue, history, io, loads, products, reports
 
-JOB_MODULES = [reports, loads, catalogue, history, io]
+JOB_MODULES = [reports, loads, catalogue, history, products, io]
 
 
 def job(name):

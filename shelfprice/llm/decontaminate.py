@@ -1,12 +1,14 @@
 """Search of documents for passages of benchmark items, small edits included.
 
-Words are symbols. From every word of a document starts an item-sized window, which the
-random walk of Chakraborty, Goldenberg and Koucky (CGK, 2016) embeds: at each step the
+Words are symbols, and so is each character of scripts without spaces. An item has two
+windows, at its beginning and at its end, of a quarter to half its length: edits that spoil
+one leave the other. In a document a window of each such length starts at every word. The
+random walk of Chakraborty, Goldenberg and Koucky (CGK, 2016) embeds windows: at each step the
 current word is written down and a random bit of its hash says whether to move on. A few
 edits change few of the written words, so edit distance becomes Hamming distance, for which
 repeated samples of positions are a locality-sensitive hash; RECALL decides how many there are.
-Windows that agree with an item in one sample are then compared with it exactly by word edit
-distance.
+Where a window agrees with one of an item in one sample, the text around it is compared with
+the whole item exactly, by word edit distance.
 """
 
 from __future__ import annotations
@@ -28,11 +30,26 @@ LONGEST = 32
 ITEMS_AT_ONCE = 20_000
 MIN_WORDS = 5
 STARTS_AT_ONCE = 1 << 14
+#: First bytes of UTF-8 characters that stand for a word or a syllable: U+3000 to U+9FFF.
+_CHARACTER = np.zeros(256, bool)
+_CHARACTER[0xE3:0xEA] = True
+
+
+def _symbols(part: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all symbols, A-Z in lower case, and the number of each text's first one."""
+    starts, ends, first = part.words()
+    alone = np.flatnonzero(_CHARACTER[part.data])
+    if len(alone):  # cut words before and after these characters
+        borders = np.union1d(np.append(starts, ends), np.append(alone, alone + 3))
+        inside = np.searchsorted(starts, borders[:-1], side="right") > np.searchsorted(ends, borders[:-1], side="right")
+        starts, ends = borders[:-1][inside], borders[1:][inside]
+        first = np.searchsorted(starts, part.offsets)
+    return part.hashes(starts, ends, lower=True), first
 
 
 def _classes(lengths: np.ndarray) -> np.ndarray:
-    """The window length of each item: the largest power of two within it, LONGEST at most."""
-    return np.minimum(2 ** np.floor(np.log2(lengths)).astype(np.int64), LONGEST)
+    """The window length of each item: the largest power of two within half of it, but from 4 to LONGEST."""
+    return np.clip(2 ** np.floor(np.log2(np.maximum(lengths, 2) / 2)).astype(np.int64), 4, LONGEST)
 
 
 @lru_cache(maxsize=1024)
@@ -92,31 +109,31 @@ def samples_needed(length: int, edits_percent: int, recall: float = RECALL) -> i
     several lengths that share the window length, each of which has to reach the recall.
     """
     draw = np.random.default_rng(length)
-    longest = 2 * length - 1 if length < LONGEST else 8 * length
-    sizes = np.repeat(np.unique(np.linspace(length, longest, 8).astype(np.int64)), 500)
+    shortest, longest = max(MIN_WORDS, 2 * length if length > 4 else 0), (4 if length < LONGEST else 8) * length - 1
+    sizes = np.repeat(np.unique(np.linspace(shortest, longest, 8).astype(np.int64)), 500)
     items = [draw.integers(1, 1 << 63, size, dtype=np.uint64) for size in sizes]
     passages = [edited(item, len(item) * edits_percent // 100, draw) for item in items]
-    sides = [(np.concatenate(side), np.cumsum([0] + [len(x) for x in side[:-1]])) for side in (items, passages)]
+    sides = []
+    for side in (items, passages):
+        ends = np.cumsum([len(x) for x in side])
+        sides.append((np.concatenate(side), np.append(ends - [len(x) for x in side], ends - length)))
     found = np.zeros(len(items), bool)
     for walk in range(MOST_WALKS):
         every = {length: (walk + 1) * SAMPLES}
         for (_, k, one), (_, _, other) in zip(*(_walk(*side, every, walk) for side in sides)):
-            found |= one == other
+            found |= (one == other).reshape(2, -1).any(axis=0)  # at the beginning or the end
             if found.reshape(-1, 500).mean(axis=1).min() >= recall:
                 return k + 1
     raise ValueError(f"passages with {edits_percent} % of edits are too different to be found by samples")
 
 
-def edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
-    """(distance, words of `text` used) of the best match of the item with a beginning of `text`.
+def _best_end(item: np.ndarray, text: np.ndarray, most: int, free: int) -> tuple[int, int]:
+    """(edits, end) of the item's best match in `text` that starts within the first `free` words or at the next.
 
     Stops with (most + 1, 0) when every match needs more than `most` edits.
     """
-    if len(text) >= len(item) and np.array_equal(item, text[: len(item)]):
-        return 0, len(item)
-    text = text[: len(item) + most]
     steps = np.arange(len(text) + 1)
-    row = steps
+    row = np.maximum(steps - free, 0)
     for i, word in enumerate(item, 1):
         below = np.concatenate([[i], np.minimum(row[1:] + 1, row[:-1] + (text != word))])
         row = np.minimum.accumulate(below - steps) + steps
@@ -126,6 +143,19 @@ def edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, i
     return int(row[end]), end
 
 
+def best_match(item: np.ndarray, words: np.ndarray, at: int, most: int) -> tuple[int, int, int]:
+    """(edits, start, end) of the item's best match in `words` that starts at most `most` words from `at`."""
+    if at >= 0 and np.array_equal(item, words[at : at + len(item)]):
+        return 0, at, at + len(item)
+    low = max(at - most, 0)
+    text = words[low : max(at + len(item) + 2 * most, 0)]
+    edits, end = _best_end(item, text, most, max(at + most, 0) - low)
+    if edits > most:
+        return edits, 0, 0
+    _, used = _best_end(item[::-1], text[:end][::-1], most, 0)
+    return edits, low + end - used, low + end
+
+
 class ItemIndex:
     """The signatures of some benchmark items, searched with the windows of many texts."""
 
@@ -134,21 +164,24 @@ class ItemIndex:
                                             "text": pa.array([t for _, t in items], pa.string())})
         self.items: list[tuple[int, np.ndarray, int]] = []
         for part in texts([batch]):
-            starts, ends, first = part.words()
-            words = part.hashes(starts, ends, lower=True)
+            words, first = _symbols(part)
             for item_id, a, b in zip(part.rows.column("item_id").to_pylist(), first[:-1], first[1:]):
                 if b - a >= MIN_WORDS:
                     self.items.append((item_id, words[a:b], int(b - a) * edits_percent // 100))
         self.distinct = [set(words.tolist()) for _, words, _ in self.items]
         sizes = _classes(np.array([len(w) for _, w, _ in self.items] or [1]))
         self.samples = {n: samples_needed(n, edits_percent) for n in sorted(set(sizes.tolist()))} if self.items else {}
+        #: Each window's item, and its distance from the item's beginning.
+        self.windows = [(i, offset) for i, (_, words, _) in enumerate(self.items)
+                        for offset in sorted({0, len(words) - int(sizes[i])})]
+        begins = np.cumsum([0] + [len(words) for _, words, _ in self.items])
         found: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for size, number in self.samples.items():
-            members = np.flatnonzero(sizes == size)
-            lengths = [len(self.items[i][1]) for i in members]
-            joined = np.concatenate([self.items[i][1] for i in members])
-            for n, sample, value in _signatures(joined, np.cumsum([0] + lengths[:-1]), {size: number}):
-                found[n, sample] = list(zip(value.tolist(), members.tolist()))
+            members = [w for w, (i, _) in enumerate(self.windows) if sizes[i] == size]
+            starts = np.array([begins[i] + offset for i, offset in map(self.windows.__getitem__, members)])
+            joined = np.concatenate([words for _, words, _ in self.items])
+            for n, sample, value in _signatures(joined, starts, {size: number}):
+                found[n, sample] = list(zip(value.tolist(), members))
         self.tables = {}
         for key, pairs in found.items():
             values, numbers = (np.array(c, kind) for c, kind in zip(zip(*sorted(pairs)), (np.uint64, np.int64)))
@@ -158,8 +191,7 @@ class ItemIndex:
 
     def search(self, part: Texts) -> Iterator[tuple[int, int, int, int, int]]:
         """(text number, item_id, first word, words, edits) of each match, the best start of overlapping ones."""
-        starts, ends, first = part.words()
-        words = part.hashes(starts, ends, lower=True)
+        words, first = _symbols(part)
         if not len(words) or not self.items:
             return
         candidates = set()
@@ -171,19 +203,23 @@ class ItemIndex:
                 left = np.searchsorted(values, value[likely], side="left")
                 right = np.searchsorted(values, value[likely], side="right")
                 for at, a, b in zip(likely[right > left].tolist(), left[right > left], right[right > left]):
-                    candidates.update((begin + at, number) for number in numbers[a:b].tolist())
+                    candidates.update((begin + at, window) for window in numbers[a:b].tolist())
+        likely = {(int(np.searchsorted(first, at, side="right")) - 1, self.windows[w][0], at - self.windows[w][1])
+                  for at, w in candidates}
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for at, number in sorted(candidates):
+        for text, number, at in sorted(likely):
             item_id, item, most = self.items[number]
-            text = int(np.searchsorted(first, at, side="right")) - 1
-            passage = words[at : min(first[text + 1], at + len(item) + most)]
-            if len(self.distinct[number].difference(passage.tolist())) > most:
+            own, at = words[first[text] : first[text + 1]], at - int(first[text])
+            if (text, item_id) in best and best[text, item_id][0] == 0:
+                continue  # the first verbatim match is the best one
+            near = own[max(at - most, 0) : max(at + len(item) + 2 * most, 0)]
+            if len(self.distinct[number].difference(near.tolist())) > most:
                 continue  # each missing word takes an edit
-            edits, used = edit_distance(item, passage, most)
-            if edits <= most and (edits, at) < best.get((text, item_id), (most + 1, 0))[:2]:
-                best[text, item_id] = (edits, at, used)
-        for (text, item_id), (edits, at, used) in sorted(best.items()):
-            yield text, item_id, at - int(first[text]), used, edits
+            match = best_match(item, own, at, most)
+            if match[0] <= most and match < best.get((text, item_id), (most + 1, 0, 0)):
+                best[text, item_id] = match
+        for (text, item_id), (edits, start, end) in sorted(best.items()):
+            yield text, item_id, start, end - start, edits
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -201,7 +237,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def find_items(docs: DataFrame, benchmark: DataFrame, edits_percent: int = 10) -> DataFrame:
     """Find benchmark items within documents.
 
-    Words are compared with A-Z in lower case. A match may have up to `edits_percent` percent of
+    Words are compared with A-Z in lower case; each Chinese or Japanese character counts as a
+    word. A match may have up to `edits_percent` percent of
     the item's words inserted, deleted or replaced; of passages with that many edits at least
     RECALL are found, and all verbatim ones. Items of fewer than five words are common
     phrases rather than evidence and aren't searched for; null and empty texts match nothing.

@@ -115,16 +115,16 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
     """The k best vectors of `base` by inner product for each query, a query's own id left out.
 
     Both tables have id (long) and vector (array of double, see `usable`). Vectors of another
-    length than the first sampled one take no part. Equal scores rank the smaller id first.
+    length than the most common one in `base` (ties: the smaller) take no part. Equal scores rank the smaller id first.
     Returns query_id, rank (from 1), id and score; there are no rows without a candidate. Long
     lists, and long lists of queries that scan one list, are split into groups of bounded size.
     """
     spark = base.sparkSession
     out = "query_id long, rank int, id long, score double"
-    first = base.orderBy(F.xxhash64("id"), "id").first()
-    if first is None:
+    common = base.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    if common is None:
         return spark.createDataFrame([], out)
-    right_size = F.size("vector") == len(first.vector)
+    right_size = F.size("vector") == common["size"]
     base, queries = base.where(right_size), queries.where(right_size)
     lists = fit_lists(base, base.count(), k)
 

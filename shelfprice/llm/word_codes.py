@@ -39,15 +39,16 @@ def chunk_starts(part: Texts) -> np.ndarray:
 class WordCodes:
     """Encodes texts through a table of the words seen so far.
 
-    `encode_words` gives each word's token ids as the bytes of 32-bit integers.
-    Chunks (see `chunk_starts`) and words are remembered up to `limit` entries each; then the
-    tables start afresh, which costs time and never changes a result.
+    `encode_words` gives each word's token ids as the bytes of 32-bit integers. Words, and
+    chunks of several words (see `chunk_starts`), are remembered up to about `limit` bytes; then
+    the table starts afresh, which costs time and never changes a result. A word alone splits
+    into itself, so one table serves both.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], limit: int = 800_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], limit: int = 150_000_000):
         self.encode_words, self.limit = encode_words, limit
-        self.chunks: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.codes: dict[bytes, bytes] = {}
+        self.size = 0
 
     def encode(self, part: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in one array, and offsets: text i has ids[offsets[i]:offsets[i + 1]]."""
@@ -58,22 +59,24 @@ class WordCodes:
             None, pa.py_buffer(np.append(starts, len(part.data)).astype(np.int64)),
             pa.py_buffer(np.ascontiguousarray(part.data))]).dictionary_encode()
         distinct = chunks.dictionary.to_pylist()
-        new = [c for c in distinct if c not in self.chunks]
-        if len(self.chunks) + len(new) > self.limit:
-            self.chunks.clear()
-            new = distinct
-        self._learn(new)
-        codes = pa.array([self.chunks[c] for c in distinct], pa.large_binary()).take(chunks.indices)
+        if self.size > self.limit:
+            self.codes, self.size = {}, 0
+        self._learn([c for c in distinct if c not in self.codes])
+        codes = pa.array([self.codes[c] for c in distinct], pa.large_binary()).take(chunks.indices)
         _, places, ids = codes.buffers()
         places = np.frombuffer(places, np.int64)[: len(codes) + 1] // 4
         return np.frombuffer(ids, np.int32)[: places[-1]], places[np.searchsorted(starts, part.offsets)]
 
     def _learn(self, chunks: list[bytes]) -> None:
         split = [_SPLIT.findall(c.decode()) for c in chunks]
-        wanted = set().union(*split)
-        if len(self.words) + len(wanted) > self.limit:
-            self.words.clear()
-        new = sorted(wanted - self.words.keys())
+        new = {word: word.encode() for word in sorted(set().union(*split))}
+        new = {word: data for word, data in new.items() if data not in self.codes}
         if new:
-            self.words.update(zip(new, self.encode_words(new)))
-        self.chunks.update((c, b"".join(map(self.words.__getitem__, words))) for c, words in zip(chunks, split))
+            self._keep(new.values(), self.encode_words(list(new)))
+        several = [(c, words) for c, words in zip(chunks, split) if len(words) > 1]
+        self._keep([c for c, _ in several], [b"".join(self.codes[w.encode()] for w in words) for _, words in several])
+
+    def _keep(self, pieces: Iterable[bytes], codes: Iterable[bytes]) -> None:
+        for piece, code in zip(pieces, codes, strict=True):
+            self.codes[piece] = code
+            self.size += len(piece) + len(code) + 160  # two byte strings and their place in the table

@@ -197,6 +197,32 @@ def test_passages_with_all_edits_reach_the_recall(spark):
     assert found.where("doc_id = item_id").count() >= decontaminate.RECALL * len(items)
 
 
+def test_passages_that_lack_a_tenth_are_found(spark):
+    draw = random.Random(9)
+    items = [(i, words(draw, draw.randrange(20, 200), 50000)) for i in range(400)]
+    rows = []
+    for i, text in items:
+        w = text.split(" ")
+        tenth = len(w) // 10
+        for part, gap in enumerate([0, (len(w) - tenth) // 2, len(w) - tenth]):
+            rows.append((10 * i + part, f"{words(draw, 9, 50000)} {' '.join(w[:gap] + w[gap + tenth:])} {words(draw, 9, 50000)}"))
+    found = decontaminate.find_items(spark.createDataFrame(rows, "doc_id long, text string").repartition(8),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    found = found.where("doc_id div 10 = item_id").groupBy((F.col("doc_id") % 10).alias("part")).count().collect()
+    assert len(found) == 3 and all(r["count"] >= decontaminate.RECALL * len(items) for r in found)
+
+
+def test_items_without_spaces_and_short_texts(spark):
+    # made-up questions in scripts without spaces
+    items = [(1, "光合作用主要发生在植物细胞的哪一个部分？"), (2, "one two three four five"), (3, "月の満ち欠けはなぜ起こるのですか")]
+    rows = [(1, "前言。光合作用主要发生在植物细胞的哪一个部分？答案"), (2, "x one two three four five"), (3, "one two three four 5"),
+            (4, "a月の満ち欠けはなぜ起こるのですか b"), (5, "光合作用"), (6, "光合作用主要发生在动物细胞的哪一个部分？")]
+    found = decontaminate.find_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.edits) for r in found.collect()) == [
+        (1, 1, 3, 0), (2, 2, 1, 0), (4, 3, 1, 0), (6, 1, 0, 1)]
+
+
 def test_license_notices_are_found(spark, docs):
     # made-up documents around public license notices
     rows = [(1, "Some words. Released under the MIT license. More words."), (2, "released under another license"),
@@ -254,9 +280,9 @@ def test_neighbours_match_brute_force(spark):
     x = centres[draw.integers(12, size=1500)] + 0.6 * draw.normal(size=(1500, 24))
     x[:200] = x[0]  # a large group of equal vectors
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
-    odd = [(5000, None), (5001, [0.0] * 24), (5002, [float("nan")] * 24), (5003, [None] * 24), (5004, [])]
+    odd = [(4999, [9.0] * 3), (5000, None), (5001, [0.0] * 24), (5002, [float("nan")] * 24), (5003, [None] * 24), (5004, [])]
     base = nearest.usable(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"))
-    assert base.count() == 1500
+    assert base.count() == 1501  # one is shorter than the others
     found = {}
     for r in nearest.nearest_neighbours(base, base.where("id % 20 = 0"), k=10).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.id)

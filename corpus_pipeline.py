@@ -23,8 +23,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_root: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Drop lines that a document with a smaller doc_id holds too."""
+    """Drop lines that a document with a smaller doc_id holds too, and bring n_chars, if there, up to date."""
     shorter = line_dedup.keep_first_lines(docs)
+    if "n_chars" not in docs.columns:
+        return shorter
     return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.sources.storage import materialize
+from shelfprice.llm.tables import stored
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
@@ -30,12 +30,12 @@ def components(edges: DataFrame) -> DataFrame:
     the number of turns grows with the logarithm of a component's size, and no task ever
     holds a component. Self-loops and repeated edges don't matter.
     """
-    edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .where("a > b").distinct())
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .where("a > b").distinct(), "components")
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         state = now
-        edges = materialize(_stars(_stars(edges, larger=True), larger=False))
+        edges = stored(_stars(_stars(edges, larger=True), larger=False), "components")

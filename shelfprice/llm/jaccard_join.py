@@ -24,14 +24,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import components
-from shelfprice.llm.tables import broadcast_if_small
+from shelfprice.llm.tables import broadcast_if_small, stored
 from shelfprice.llm.texts import mix, shingle_sets, texts
-from shelfprice.sources.storage import materialize
 
 COMMON_SHINGLES = 1 << 17
 COUNTED_TOGETHER = 1 << 22
 
 
+def _kept(table: DataFrame) -> DataFrame:
+    """The table written to the shared folder: each is read several times."""
+    return stored(table, "jaccard_join")
+
+
 def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) -> np.ndarray:
     """Sorted hashes of the (at most `most`) shingles that most documents hold.
 
@@ -101,7 +105,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add n_a, n_b and overlap to pairs of set ids (a, b)."""
-    pairs = materialize(pairs.select("a", "b", *(c for c in pairs.columns if c not in ("a", "b"))))
+    pairs = _kept(pairs.select("a", "b", *(c for c in pairs.columns if c not in ("a", "b"))))
     one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     other = other.join(broadcast_if_small(pairs.select("b").distinct()), "b", "left_semi")
     return (one.join(broadcast_if_small(pairs), "a").join(other, "b")
@@ -119,18 +123,18 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable over links.
     """
     docs = docs.select("doc_id", "text")
-    index = materialize(shingle_index(docs, size, percent, common_shingles(docs, size)))
+    index = _kept(shingle_index(docs, size, percent, common_shingles(docs, size)))
     distinct = (index.where("n > 0").groupBy("key", "key2")
                 .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("indexed").alias("indexed")))
     lists = (distinct.select("id", "n", F.posexplode("indexed").alias("pos", "token"))
              .select("token", "id", "n", (F.col("n") - F.col("pos")).alias("rest")).repartition("token"))
     # In order of size, a set without a partner of fitting size next to it has none in the list.
     by_size = Window.partitionBy("token").orderBy("n", "id")
-    lists = materialize(lists.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
+    lists = _kept(lists.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
                         .where(f"100 * below >= {percent} * n OR 100 * n >= {percent} * above")
                         .drop("below", "above"))
     needed = lists.select(F.col("id").alias("doc_id")).distinct()
-    sets = materialize(_sets(docs.join(broadcast_if_small(needed), "doc_id", "left_semi"), size))
+    sets = _kept(_sets(docs.join(broadcast_if_small(needed), "doc_id", "left_semi"), size))
     enough = f"{100 + percent} * overlap >= {percent} * (n_a + n_b)"
 
     # Stars: sets that share their first listed shingle look to the smallest id among them.
@@ -138,9 +142,9 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                                     F.first("n").alias("n"))
     leaders = first.groupBy("token").agg(F.min("id").alias("b"))
     tried = _overlaps(first.join(leaders, "token").where("id != b").select(F.col("id").alias("a"), "b"), sets)
-    followers = materialize(tried.where(enough).select(F.col("a").alias("id"), F.col("b").alias("leader"),
+    followers = _kept(tried.where(enough).select(F.col("a").alias("id"), F.col("b").alias("leader"),
                                                        (F.col("n_a") - F.col("overlap")).alias("lost")))
-    members = materialize(first.select("id", "n").join(followers, "id", "left").select(
+    members = _kept(first.select("id", "n").join(followers, "id", "left").select(
         "id", "n", F.coalesce("leader", "id").alias("leader"), F.coalesce("lost", F.lit(0)).alias("lost")))
 
     # Index lists in blocks: one row for each star and size class under each token.
@@ -157,7 +161,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
              .where(f"100 * high_a >= {percent} * low_b AND 100 * high_b >= {percent} * low_a")
              .where(f"{100 + percent} * least(rest_a, rest_b) >= {percent} * (low_a + low_b)")
              .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")).distinct())
-    compared = materialize(_overlaps(pairs, sets))
+    compared = _kept(_overlaps(pairs, sets))
     links = (compared.where(enough).select("a", "b")
              .union(followers.select(F.col("id").alias("a"), F.col("leader").alias("b"))))
     found = components(links)
@@ -196,9 +200,9 @@ def _member_links(apart: DataFrame, members: DataFrame, found: DataFrame, sets:
     doubt = (open_.join(named(members, leader="a", id="id", n="n", lost="lost"), "a")
              .where(f"{100 + percent} * (overlap + lost + far_b) >= {percent} * (n + low_b)")
              .select(F.col("id").alias("a"), "b", "low_b", "far_b"))
-    near = materialize(_overlaps(doubt, sets))
+    near = _kept(_overlaps(doubt, sets))
     rest = (near.where(f"NOT ({enough}) AND far_b > 0").select("a", "b", "n_a", "overlap")
             .join(named(members, leader="b", id="id", n="n", lost="lost"), "b").where("id != b")
             .where(f"{100 + percent} * (overlap + lost) >= {percent} * (n_a + n)")
             .select("a", F.col("id").alias("b")))
-    return materialize(near.where(enough).select("a", "b").union(_overlaps(rest, sets).where(enough).select("a", "b")))
+    return _kept(near.where(enough).select("a", "b").union(_overlaps(rest, sets).where(enough).select("a", "b")))

@@ -9,6 +9,7 @@ expressions and each URL is matched without a join.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.config import MAX_INLINE_ROWS
 from shelfprice.functions.matching import small_rows, substring_pairs
+from shelfprice.functions.ordering import with_position
 from shelfprice.functions.text import computed, spread_for_parsing, unicode_trim
 
 # Namespace prefix of an opening or closing tag, e.g. '<sm:' or '</s:'.
@@ -184,6 +186,28 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
                        F.col("_best.fetched_at").alias("fetched_at"), "n_fetches"))
 
 
+def crawl_plan(selected: DataFrame, pages: DataFrame, now: datetime | None = None, max_age_s: int = 86_400,
+               every_s: int = 2) -> DataFrame:
+    """Which selected pages must be fetched, and when, with one request to a store every ``every_s`` seconds.
+
+    A fetch that failed (404, 500, 502, 503) doesn't count, nor one after ``now``, by default the
+    latest fetch. Pages never fetched come first, then those fetched longest ago. All stores are
+    numbered in one distributed sort, so a large store isn't queued by a single task.
+    """
+    now = now or pages.agg(F.max("fetched_at")).first()[0]
+    kept = (pages.where(~F.col("status").isin(404, 500, 502, 503) & (F.col("fetched_at") <= F.lit(now)))
+                 .groupBy("store", "url").agg(F.max("fetched_at").alias("last_kept")))
+    age = F.unix_micros(F.lit(now)) - F.unix_micros("last_kept")
+    due = (selected.join(kept, ["store", "url"], "left")
+                   .where(F.col("last_kept").isNull() | (age > max_age_s * 1_000_000)))
+    order = F.coalesce(F.unix_micros("last_kept"), F.lit(-(1 << 62)))
+    placed = with_position(due.withColumn("_order", order), ["store", "_order", "url"], "_place")
+    firsts = placed.groupBy("store").agg(F.min("_place").alias("_first"))
+    return (placed.join(firsts, "store").withColumn("position", F.col("_place") - F.col("_first") + 1)
+                  .select("store", "url", "category", "last_kept", "position",
+                          ((F.col("position") - 1) * every_s).alias("start_s")))
+
+
 def sitemap_coverage(selected: DataFrame, pages: DataFrame) -> DataFrame:
     """Selected URLs with no status-200 page, with the count of failed fetches."""
     stats = (pages.groupBy("store", "url")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.operators import basket as B
 from shelfprice.operators import inflation as I
+from shelfprice.sources.storage import materialize
 
 FIRST_MONTH, LAST_MONTH = date(2016, 1, 1), date(2024, 12, 1)
 
@@ -59,6 +60,33 @@ def basket_as_of(products: DataFrame, readings: DataFrame, categories: DataFrame
     return B.basket_summary(B.basket_lines(priced, categories, by=by), by=by)
 
 
+def basket_change_drivers(products: DataFrame, readings: DataFrame, categories: DataFrame,
+                          start: date = FIRST_MONTH, end: date = LAST_MONTH) -> DataFrame:
+    """Why each store's cheapest basket got dearer or cheaper from one 1 January to the next.
+
+    `price_effect` is the change had the buyer stayed with the product of the year before;
+    `switch_effect`, never above 0, is what buying the now cheapest one saves. Both add up to the
+    change of the line's cost exactly.
+    """
+    known = B.small_dimension(categories.select("category_id", "category", "required_qty"))
+    priced = prices_as_of(products.select("product_id", "store", "category_id").join(known, "category_id"),
+                          readings, start, end, yearly=True)
+    priced = materialize(priced.select("product_id", "store", "category_id", "category", F.year("as_of").alias("year"),
+                                       "price", "unit_price",
+                                       (F.col("required_qty") * F.col("unit_price")).cast("decimal(32,5)").alias("cost")))
+    keys = ["store", "category", "year"]
+    best = (B.cheapest_per_category(priced, ["store", "category", "year"]).select(*keys, "product_id")
+            .join(priced.select("product_id", "year", "cost"), ["product_id", "year"]))
+    after = best.select(*keys, F.col("product_id").alias("product_after"), F.col("cost").alias("cost_after"))
+    before = best.select("store", "category", (F.col("year") + 1).alias("year"),
+                         F.col("product_id").alias("product_before"), F.col("cost").alias("cost_before"))
+    kept = priced.select(F.col("product_id").alias("product_before"), "year", F.col("cost").alias("_kept"))
+    return (after.join(before, keys).join(kept, ["product_before", "year"])
+            .select("store", "year", "category", "product_before", "product_after", "cost_before", "cost_after",
+                    (F.col("_kept") - F.col("cost_before")).cast("decimal(32,5)").alias("price_effect"),
+                    (F.col("cost_after") - F.col("_kept")).cast("decimal(32,5)").alias("switch_effect")))
+
+
 def deflation_check(products: DataFrame, readings: DataFrame, categories: DataFrame, rates: DataFrame,
                     min_year: int = FIRST_MONTH.year) -> DataFrame:
     """How far deflated basket prices are from those really observed, per series and year.
@@ -182,3 +210,26 @@ def price_periods(readings: DataFrame) -> DataFrame:
                                                      F.count(F.lit(1)).alias("n_readings"))
     following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
     return periods.select("product_id", "valid_from", following.alias("valid_to"), "price", "n_readings")
+
+
+def discount_check(periods: DataFrame, at_most_percent: int = 90, days: int = 90) -> DataFrame:
+    """Every temporary price cut, against the price before it and the lowest price of the days before.
+
+    A period is a discount if its price is at most `at_most_percent` of the prices both just before
+    and just after it. `real_pct` compares it with the lowest price that was valid at any moment
+    of the last `days`; it is 0 or less if the product was as cheap shortly before.
+    """
+    line = Window.partitionBy("product_id").orderBy("valid_from")
+    # The price before a period ends where the period begins: it counts for `days` from there.
+    recent = Window.partitionBy("product_id").orderBy("_micros").rangeBetween(1 - days * 86_400_000_000, 0)
+    around = (periods.withColumns({"price_before": F.lag("price").over(line), "_after": F.lead("price").over(line),
+                                   "_micros": F.unix_micros("valid_from")})
+              .withColumn("lowest_before", F.min("price_before").over(recent)))
+
+    def cut(other: str) -> Column:
+        return (1 - F.try_divide(F.col("price").cast("double"), F.col(other).cast("double"))) * 100
+
+    deep = [F.col("price") * 100 <= F.col(c) * at_most_percent for c in ("price_before", "_after")]
+    return around.where(deep[0] & deep[1]).select(
+        "product_id", "valid_from", "valid_to", "price", "price_before", "lowest_before",
+        cut("price_before").alias("claimed_pct"), cut("lowest_before").alias("real_pct"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.functions.ordering import exact_median
 from shelfprice.functions.text import folded, unicode_trim, words_of
 from shelfprice.operators import basket as B
 from shelfprice.operators.extract import PACK_SIZE
+from shelfprice.sources.storage import materialize
 
 #: Stores of one name that a task pairs with all others; names in more stores are split over tasks.
 NAME_BLOCK = 1_000
@@ -103,3 +106,76 @@ def whole_pack_basket(products: DataFrame, categories: DataFrame) -> DataFrame:
     return best.select("store", "category", "tier", "product_id", "packs",
                        (F.col("packs") * F.col("_size") - F.col("required_qty")).cast("decimal(18,6)").alias("surplus"),
                        "cost", total("tier").alias("tier_total"), total().alias("full_total"))
+
+
+def missing_brands(products: DataFrame) -> DataFrame:
+    """Brands of products that lack one, found in their names among all brands of the catalogue.
+
+    A name holds a brand if the brand's words stand in it side by side, case and accents aside.
+    The brand with the most words counts, then the one that begins first. It is written as most
+    products write it (ties: the first in code point order). Every run of words in a name that is
+    no longer than the longest brand is looked up once, so names don't meet all brands.
+    """
+    spelled = unicode_trim(F.col("brand"))
+    known = (products.where("brand IS NOT NULL").groupBy(spelled.alias("found_brand")).agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_words", words_of(folded(F.col("found_brand")))).where(F.size("_words") > 0))
+    brands = materialize(known.groupBy(F.array_join("_words", " ").alias("_key"), F.size("_words").alias("_size"))
+                         .agg(F.min(F.struct((-F.col("_n")).alias("less"), "found_brand")).alias("_first"))
+                         .select("_key", "_size", "_first.found_brand"))
+    longest = brands.agg(F.max("_size")).first()[0] or 0
+    words = F.col("_words")
+    lengths = F.sequence(F.lit(1), F.least(F.size(words), F.lit(longest)))
+    nameless = (products.where(F.coalesce(spelled, F.lit("")) == "").select("product_id", "name")
+                .withColumn("_words", words_of(folded(F.col("name")))).where(F.size(words) > 0))
+    runs = (nameless.where(F.lit(longest > 0)).select("product_id", "_words", F.explode(lengths).alias("_size"))
+            .select("product_id", "_words", "_size", F.explode(F.sequence(F.lit(1), F.size(words) - F.col("_size") + 1)).alias("_at"))
+            .select("product_id", "_at", F.array_join(F.slice(words, F.col("_at"), F.col("_size")), " ").alias("_key")))
+    found = (runs.join(B.small_dimension(brands), "_key").groupBy("product_id")
+             .agg(F.min(F.struct((-F.col("_size")).alias("less"), "_at", "found_brand")).alias("_best")))
+    return (products.select("product_id", "store", "name").join(found, "product_id")
+            .select("product_id", "store", "name", "_best.found_brand"))
+
+
+#: Most basket categories for which stores can be paired: each set of categories is one case.
+MOST_CATEGORIES = 12
+
+
+def two_store_basket(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """For each store, the second one that makes the full basket cheapest, each category bought where it costs less.
+
+    No two stores are compared. For each set of categories, the two stores that sell it cheapest
+    are known; the best partner is among them for some set, the store itself selling the rest.
+    `lines` are basket lines. Stores have a row if they lack a category or save with a partner.
+    Ties go to the smaller store code. Baskets of more than MOST_CATEGORIES categories are refused.
+    """
+    ids = sorted(r.category_id for r in categories.select("category_id").distinct().limit(MOST_CATEGORIES + 1).collect())
+    if len(ids) > MOST_CATEGORIES:
+        raise ValueError(f"a basket of more than {MOST_CATEGORIES} categories")
+    cost = (F.col("required_qty") * F.col("unit_price")).cast("decimal(32,5)")
+    own = materialize(lines.where("pick = 'cheapest'").groupBy("store").agg(
+        F.array(*[F.min(F.when(F.col("category_id") == i, cost)) for i in ids]).alias("costs")))
+
+    def total(costs: str, chosen: Column) -> Column:
+        """The cost of the chosen categories; null if the store lacks one."""
+        parts = [F.when(chosen.bitwiseAND(1 << i) == 0, F.lit(0).cast("decimal(32,5)")).otherwise(F.col(costs)[i])
+                 for i in range(len(ids))]
+        return reduce(lambda a, b: a + b, parts).cast("decimal(38,5)")
+
+    every = (1 << len(ids)) - 1
+    bought = own.withColumn("there", F.explode(F.sequence(F.lit(0), F.lit(every))))
+    rank = Window.partitionBy("there").orderBy("part", "store")
+    sellers = (bought.select("there", "store", total("costs", F.col("there")).alias("part")).where("part IS NOT NULL")
+               .withColumn("_rank", F.row_number().over(rank)).where("_rank <= 2")
+               .select("there", F.col("store").alias("partner"), "part"))  # two rows a set
+    here = total("costs", F.lit(every) - F.col("there"))
+    best = (bought.select("store", "there", here.alias("here")).where("here IS NOT NULL")
+            .join(F.broadcast(sellers), "there").where("store <> partner").groupBy("store")
+            .agg(F.min(F.struct((F.col("here") + F.col("part")).alias("total"), "partner")).alias("_best")))
+    both = (own.withColumn("alone", total("costs", F.lit(every))).join(best, "store").select("*", "_best.*")
+            .where("alone IS NULL OR alone > total")
+            .join(own.select(F.col("store").alias("partner"), F.col("costs").alias("theirs")), "partner"))
+    cheaper = F.filter(F.arrays_zip("costs", "theirs"), lambda c: c["theirs"].isNotNull() & (
+        c["costs"].isNull() | (c["theirs"] < c["costs"])))
+    return both.select("store", "partner", F.round("total", 2).cast("decimal(18,2)").alias("total"),
+                       F.round("alone", 2).cast("decimal(18,2)").alias("alone"),
+                       F.size(cheaper).cast("long").alias("n_at_partner"))

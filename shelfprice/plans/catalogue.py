@@ -51,6 +51,12 @@ def sitemap_coverage(spark: SparkSession, root: str) -> DataFrame:
     return D.sitemap_coverage(sel, t.shop_pages)
 
 
+def crawl_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The next crawl: selected pages that are due, in order, with their start times."""
+    t = Tables(spark, root)
+    return D.crawl_plan(D.selected_urls(t.sitemap_docs, t.category_rules, t.blocked_terms), t.shop_pages)
+
+
 def unclassified_product_urls(spark: SparkSession, root: str) -> DataFrame:
     """Product URLs that no category rule matches."""
     t = Tables(spark, root)

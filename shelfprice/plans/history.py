@@ -20,6 +20,17 @@ def deflation_check(spark: SparkSession, root: str) -> DataFrame:
     return H.deflation_check(t.stored_products, t.price_history, t.basket_categories, t.stored_rates)
 
 
+def basket_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which categories, prices and product switches changed each store's cheapest basket within a year."""
+    t = Tables(spark, root)
+    return H.basket_change_drivers(t.stored_products, t.price_history, t.basket_categories)
+
+
+def discount_check(spark: SparkSession, root: str) -> DataFrame:
+    """Price cuts against what the product really cost shortly before."""
+    return H.discount_check(H.price_periods(Tables(spark, root).price_history))
+
+
 def shelf_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Inflation per basket category and month, measured on the shelf prices themselves."""
     t = Tables(spark, root)
@@ -94,7 +105,31 @@ SELECT product_id, store, name, first_price, last_price, expected_price,
        (last_price / nullif(expected_price, 0) - 1) * 100 AS real_change_pct
 FROM expected JOIN stored_products USING (product_id)"""
 
+BASKET_CHANGE_DRIVERS_SQL = f"""WITH {_BASKETS},
+january AS (SELECT o.product_id, o.store, year(o.as_of) AS year, c.category, o.unit_price, c.required_qty * o.unit_price AS cost
+            FROM offers o JOIN basket_categories c USING (category_id) WHERE month(o.as_of) = 1),
+best AS (SELECT * FROM january QUALIFY row_number() OVER (PARTITION BY store, year, category ORDER BY unit_price, product_id) = 1)
+SELECT a.store, a.year, a.category, b.product_id AS product_before, a.product_id AS product_after, b.cost AS cost_before,
+       a.cost AS cost_after, k.cost - b.cost AS price_effect, a.cost - k.cost AS switch_effect
+FROM best a JOIN best b ON b.store = a.store AND b.category = a.category AND b.year = a.year - 1
+JOIN january k ON k.product_id = b.product_id AND k.year = a.year"""
+
+DISCOUNT_CHECK_SQL = """WITH kept AS (
+  SELECT product_id, observed_at AS t, arg_max(price, obs_id) AS price FROM price_history WHERE price > 0 GROUP BY ALL),
+begins AS (SELECT * FROM kept QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY t)),
+periods AS (SELECT product_id, t AS valid_from, price, lead(t) OVER w AS valid_to, lag(price) OVER w AS price_before,
+                   lead(price) OVER w AS price_after FROM begins WINDOW w AS (PARTITION BY product_id ORDER BY t)),
+cuts AS (SELECT * FROM periods WHERE price * 100 <= price_before * 90 AND price * 100 <= price_after * 90),
+lowest AS (SELECT c.product_id, c.valid_from, min(p.price) AS lowest_before
+           FROM cuts c JOIN periods p ON p.product_id = c.product_id AND p.valid_from < c.valid_from
+                                     AND p.valid_to > c.valid_from - INTERVAL 2160 HOUR GROUP BY ALL)
+SELECT product_id, valid_from, valid_to, price, price_before, lowest_before,
+       (1 - CAST(price AS DOUBLE) / price_before) * 100 AS claimed_pct, (1 - CAST(price AS DOUBLE) / lowest_before) * 100 AS real_pct
+FROM cuts JOIN lowest USING (product_id, valid_from)"""
+
 ORACLE_SQL = {
+    "basket_change_drivers": BASKET_CHANGE_DRIVERS_SQL,
+    "discount_check": DISCOUNT_CHECK_SQL,
     "basket_as_of": BASKET_AS_OF_SQL,
     "deflation_check": DEFLATION_CHECK_SQL,
     "shelf_price_index": SHELF_PRICE_INDEX_SQL,

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice import schemas
+from shelfprice.functions.parse import parse_feed_date
 from shelfprice.operators import inflation as I
 from shelfprice.operators import load as L
 from shelfprice.sources.storage import materialize, new_run_dir
@@ -280,6 +281,43 @@ def catalogue_refresh(spark: SparkSession, root: str) -> DataFrame:
     return res.table
 
 
+def refresh_reports_job(docs: DataFrame, pages: DataFrame, rules: DataFrame, terms: DataFrame, rate_feed: DataFrame,
+                        catalogue_path: str, rates_path: str, categories: DataFrame, out: str,
+                        start: str = "2015-01-01", end: str = "2024-12-31") -> DataFrame:
+    """The whole job: extract and load products, load inflation, and report on both.
+
+    New products and months are appended to the tables at ``catalogue_path`` and ``rates_path``;
+    rates outside ``start`` to ``end`` aren't loaded. ``out``, a new folder, gets the product feed, the
+    outcome of every feed row, the rejected rates, the row counts of both loads and the basket
+    reports. Both loads insert only what is missing, so another run after a stop adds nothing
+    twice. Returns the basket history over the loaded tables.
+    """
+    from shelfprice.operators import basket as B
+    from shelfprice.plans.catalogue import catalogue_extract_job
+    from shelfprice.plans.reports import history_of_baskets
+
+    spark = docs.sparkSession
+    feed = catalogue_extract_job(docs, pages, rules, terms, f"{out}/feed")
+    products = product_load_job(feed, catalogue_path, categories, f"{out}/feed_outcomes")
+    month = parse_feed_date(F.col("data"))
+    wanted = rate_feed.where(month.isNull() | month.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
+    rates = rate_ingest_job(wanted, rates_path, f"{out}/rejected_rates")
+    counts = [(load, outcome, n) for load, result in (("products", products), ("rates", rates))
+              for outcome, n in result.counts.items()]
+    spark.createDataFrame(counts, "load string, outcome string, n long").write.parquet(f"{out}/counts")
+    B.basket_reports(B.basket_lines(products.table, categories)).write.parquet(f"{out}/basket_reports")
+    return history_of_baskets(products.table, categories, rates.table)
+
+
+def raw_to_reports(spark: SparkSession, root: str) -> DataFrame:
+    """From landed sitemaps, pages and inflation payloads to the basket history, on copies of the stored tables."""
+    t, run = Tables(spark, root), new_run_dir(spark, "raw_to_reports")
+    return refresh_reports_job(
+        t.sitemap_docs, t.shop_pages, t.category_rules, t.blocked_terms, t.rate_feed,
+        stage_table(t.stored_products, run + "/stored_products"), stage_table(t.stored_rates, run + "/stored_rates"),
+        t.basket_categories, run + "/out")
+
+
 # ----- reference SQL (DuckDB), one statement per job, over views named like the tables -----
 
 _PARSED = r"""parsed AS (

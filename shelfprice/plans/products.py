@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.operators import products as P
+from shelfprice.operators.basket import basket_lines
 from shelfprice.plans.catalogue import extract_records
 from shelfprice.sources.tables import Tables
 
@@ -31,6 +32,17 @@ def whole_pack_basket(spark: SparkSession, root: str) -> DataFrame:
     return P.whole_pack_basket(t.stored_products, t.basket_categories)
 
 
+def missing_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Brands found in the names of stored products that lack one."""
+    return P.missing_brands(Tables(spark, root).stored_products)
+
+
+def two_store_basket(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, the second store that makes the full basket cheapest."""
+    t = Tables(spark, root)
+    return P.two_store_basket(basket_lines(t.stored_products, t.basket_categories), t.basket_categories)
+
+
 # ----- reference SQL (DuckDB), one statement per job, over views named like the tables -----
 
 PRODUCT_IDENTITIES_SQL = r"""WITH sized AS (
@@ -71,7 +83,24 @@ SELECT store, category, tier, product_id, packs, packs * size - required_qty AS
        sum(cost) OVER (PARTITION BY store, tier) AS tier_total, sum(cost) OVER (PARTITION BY store) AS full_total
 FROM best"""
 
+TWO_STORE_BASKET_SQL = """WITH costs AS (
+  SELECT p.store, c.category_id, c.required_qty * min(p.unit_price) AS cost
+  FROM stored_products p JOIN basket_categories c USING (category_id) WHERE price > 0 AND unit_price > 0
+  GROUP BY p.store, c.category_id, c.required_qty),
+stores AS (SELECT DISTINCT store FROM costs),
+alone AS (SELECT store, sum(cost) AS alone FROM costs GROUP BY store HAVING count(*) = (SELECT count(*) FROM basket_categories)),
+pairs AS (SELECT a.store, b.store AS partner, sum(least(x.cost, y.cost)) AS total,
+                 count(*) FILTER (WHERE y.cost IS NOT NULL AND (x.cost IS NULL OR y.cost < x.cost)) AS n_at_partner
+          FROM stores a JOIN stores b ON a.store <> b.store CROSS JOIN basket_categories c
+          LEFT JOIN costs x ON x.store = a.store AND x.category_id = c.category_id
+          LEFT JOIN costs y ON y.store = b.store AND y.category_id = c.category_id
+          GROUP BY a.store, b.store HAVING bool_and(x.cost IS NOT NULL OR y.cost IS NOT NULL)),
+best AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY store ORDER BY total, partner) = 1)
+SELECT store, partner, CAST(round(total, 2) AS DECIMAL(18,2)) AS total, CAST(round(alone, 2) AS DECIMAL(18,2)) AS alone, n_at_partner
+FROM best LEFT JOIN alone USING (store) WHERE alone IS NULL OR alone > total"""
+
 ORACLE_SQL = {
+    "two_store_basket": TWO_STORE_BASKET_SQL,
     "product_identities": PRODUCT_IDENTITIES_SQL,
     "store_assortment_overlap": STORE_ASSORTMENT_OVERLAP_SQL,
     "whole_pack_basket": WHOLE_PACK_BASKET_SQL,

@@ -181,10 +181,16 @@ def basket_history_report(spark: SparkSession, root: str, series: str | None = N
     counts 0.
     """
     t = Tables(spark, root)
-    rates = t.stored_rates
+    return history_of_baskets(t.stored_products, t.basket_categories, t.stored_rates, series, min_year)
+
+
+def history_of_baskets(products: DataFrame, categories: DataFrame, rates: DataFrame, series: str | None = None,
+                       min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    """:func:`basket_history_report` over any catalogue and series."""
+    spark = products.sparkSession
     chosen = _default_series(rates) if series is None else spark.createDataFrame([(series,)], "series string")
     rates = rates.join(F.broadcast(chosen), "series")
-    summary = B.basket_summary(_lines(spark, root))
+    summary = B.basket_summary(B.basket_lines(products, categories))
     zero = F.lit(0).cast("decimal(18,2)")
     per_store = summary.groupBy("store").agg(
         F.coalesce(F.max(F.when(F.col("pick") == "cheapest", F.col("base"))), zero).alias("cheapest_base"),

@@ -154,3 +154,21 @@ def test_rule_hits_agree_for_inline_and_joined_rules(spark, data_dir):
     a = sorted(D.rule_hit_counts(urls, rules).collect())
     b = sorted(D.rule_hit_counts(urls, rules, max_inline=0).collect())
     assert a == b and sum(r.n_won for r in a) > 0
+
+
+def test_crawl_plan_queues_each_store(spark):
+    import datetime as dt
+
+    now = dt.datetime(2024, 5, 2, 12)
+    ages = {"new": [], "failed": [(1, 503)], "old": [(90_000, 200)], "older": [(100_000, 200), (5, 404)],
+            "edge": [(86_400, 200)], "fresh": [(10, 200)], "a": [(90_000, 200)]}
+    pages = [(s, u, now - dt.timedelta(seconds=age), status) for s in ("s1", "s2") for u, fetches in ages.items()
+             for age, status in fetches]
+    pages.append(("s1", "old", now + dt.timedelta(seconds=9), 200))  # after now: doesn't count
+    selected = spark.createDataFrame([(s, u, "Sal") for s in ("s1", "s2") for u in ages], "store string, url string, category string")
+    pages = spark.createDataFrame(pages, "store string, url string, fetched_at timestamp, status int")
+    got = D.crawl_plan(selected, pages, now).orderBy("store", "position").collect()
+    want = ["failed", "new", "older", "a", "old"]
+    assert [(r.store, r.url, r.position, r.start_s) for r in got] == [
+        (s, u, i + 1, 2 * i) for s in ("s1", "s2") for i, u in enumerate(want)]
+    assert D.crawl_plan(selected, pages.limit(0)).count() == 14

@@ -95,3 +95,23 @@ def test_periods_of_unchanged_price(spark):
     got = H.price_periods(readings(spark, rows)).orderBy("valid_from").collect()
     assert [(r.valid_from.day, r.valid_to and r.valid_to.day, int(r.price), r.n_readings) for r in got] == [
         (1, 3, 5, 2), (3, 4, 7, 1), (4, None, 5, 2)]
+
+
+def test_discounts_against_the_days_before(spark):
+    rows = [("2020-01-01", "6"), ("2020-01-10", "10"), ("2020-02-01", "8"), ("2020-02-05", "10"), ("2020-02-10", "9.5"),
+            ("2020-02-11", "10"), ("2020-04-09", "9"), ("2020-05-01", "11"), ("2020-05-02", "5")]
+    starts = [at(t) for t, _ in rows] + [None]
+    periods = spark.createDataFrame([(1, a, b, Decimal(p), 1) for a, b, (_, p) in zip(starts, starts[1:], rows)],
+                                    "product_id long, valid_from timestamp, valid_to timestamp, price decimal(18,2), n_readings long")
+    got = H.discount_check(periods).orderBy("valid_from").collect()
+    # on 9 April, the 6.00 that ended 90 days earlier no longer counts, but the 8.00 does
+    assert [(r.valid_from.month, float(r.price), float(r.price_before), float(r.lowest_before)) for r in got] == [
+        (2, 8, 10, 6), (4, 9, 10, 8)]
+    assert math.isclose(got[0].claimed_pct, 20) and math.isclose(got[0].real_pct, (1 - 8 / 6) * 100)
+
+
+def test_drivers_split_price_and_switch(spark, products, categories):
+    prices = readings(spark, [(1, 1, "2019-12-01", 1, 10), (2, 2, "2019-12-01", 1, 11), (3, 1, "2020-06-01", 1, 15)])
+    got = H.basket_change_drivers(products, prices, categories, dt.date(2020, 1, 1), dt.date(2021, 1, 1)).collect()
+    assert [tuple(map(str, r)) for r in got] == [
+        ("a", "2021", "Arroz", "1", "2", "50.00000", "55.00000", "25.00000", "-20.00000")]

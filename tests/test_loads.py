@@ -203,3 +203,24 @@ def test_one_bad_row_rejects_its_payload(spark):
     assert result.counts == {"loaded": 3, "rejected": 1, "inserted": 3}
     assert [(r.batch_id, r.seq) for r in spark.read.parquet(f"{report}/bad_rows").collect()] == [(1, 1)]
     assert loads.strict_rate_load_job(feed, path).counts["inserted"] == 0
+
+
+def test_whole_job_runs_again_without_adding_anything(spark, data_dir):
+    t = {n: spark.read.parquet(f"{data_dir}/sf0.001/{n}.parquet") for n in
+         ("sitemap_docs", "shop_pages", "category_rules", "blocked_terms", "rate_feed", "stored_products", "stored_rates",
+          "basket_categories")}
+    catalogue, rates = (loads.stage_table(t[n], fresh_path(spark, n)) for n in ("stored_products", "stored_rates"))
+
+    def run():
+        out = fresh_path(spark, "out")
+        report = loads.refresh_reports_job(t["sitemap_docs"], t["shop_pages"], t["category_rules"], t["blocked_terms"],
+                                           t["rate_feed"], catalogue, rates, t["basket_categories"], out)
+        counts = {(r.load, r.outcome): r.n for r in spark.read.parquet(f"{out}/counts").collect()}
+        return sorted(report.collect()), counts, spark.read.parquet(f"{out}/basket_reports").count()
+
+    first, counts, lines = run()
+    assert first and lines and counts["products", "inserted"] and counts["rates", "inserted"]
+    again, counts, _ = run()
+    assert again == first and ("products", "inserted") not in counts and ("rates", "inserted") not in counts
+    months = spark.read.parquet(rates).selectExpr("min(month)", "max(month)").first()
+    assert dt.date(2015, 1, 1) <= months[0] and months[1] <= dt.date(2024, 12, 1)

@@ -57,3 +57,12 @@ def test_whole_packs_reach_the_quantity(spark):
     got = P.whole_pack_basket(products_df(spark, rows), categories).orderBy("category").collect()
     assert [(r.category, r.product_id, r.packs, float(r.surplus), float(r.cost), float(r.tier_total), float(r.full_total))
             for r in got] == [("Sal", 4, 3, 0.2, 15, 15, 18), ("Óleo de Soja", 1, 3, 0, 3, 3, 18)]
+
+
+def test_brands_are_found_as_whole_words(spark):
+    rows = [("a", 1, "x", b, "1", None) for b in ["Sul", "SUL ", "Sul", "Café do Sul", "Zé", "zé", "!", "", None]]
+    names = {"Arroz Sulino 1kg": None, "Arroz SÚL": "Sul", "cafe do sul Ze": "Café do Sul", "Ze Sul": "Zé", "": None, "café sul do": "Sul"}
+    rows += [("a", 1, n, b, "1", None) for n, b in zip(names, [None, "", " ", None, None, None])]
+    got = {r.name: r.found_brand for r in P.missing_brands(products_df(spark, rows)).collect()}
+    assert got == {n: b for n, b in names.items() if b}
+    assert P.missing_brands(products_df(spark, rows[-2:])).count() == 0

@@ -1,11 +1,11 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-A sparse suffix array stands for each batch of documents: suffixes are sampled where the hash
-of their first bytes is the smallest within a window of `length` bytes, so that equal strings
-of that length are sampled at the same place, and they are sorted by that hash. The arrays
-form a logarithmic family: a new batch is merge-scanned against every level, and two levels of
-equal size are merged into one of twice the size, so a suffix is rewritten a logarithmic number
-of times. Matching suffixes are then settled exactly, on hashes of whole strings.
+Sampled suffixes stand for each batch of documents: those where the hash of the first bytes is
+the smallest within a window of `length` bytes, so that equal strings of that length are
+sampled at the same place. A batch is kept as a table of these hashes, its suffix heads. The
+tables form a logarithmic family: a new batch is joined with every level, and two levels of equal
+size are merged into one of twice the size, so a head is rewritten a logarithmic number of
+times. Matching suffixes are then settled exactly, on hashes of whole strings.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def suffix_table(docs: DataFrame, length: int) -> DataFrame:
 
 
 class SuffixFamily:
-    """Sorted arrays of suffix heads in levels, each with its size in batches, the largest first.
+    """Tables of suffix heads in levels, each with its size in batches, the largest first.
 
     Levels of equal size merge when the next batch arrives, so the last batch costs no merge.
     """

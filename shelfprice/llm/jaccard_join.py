@@ -10,6 +10,10 @@ sets over the threshold share one of them. Two relations spare most comparisons:
   overlap with any other set is at most k above the leader's, so only sets for which that
   leaves a doubt are compared themselves.
 
+Candidate pairs first meet as bitmaps of about one bit a shingle, which bound their overlap from
+above; the sets themselves, 64 times as large, are only sent for pairs that this leaves open. Pairs
+that earlier links have joined already aren't compared at all.
+
 Equal sets are handled as one. A group of thousands of near copies thus costs about one
 comparison for each copy, not one for each pair.
 """
@@ -20,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.components import components
@@ -91,16 +95,53 @@ def shingle_index(docs: DataFrame, size: int, percent: int, common: np.ndarray)
         run, "doc_id long, n long, key long, key2 long, indexed array<long>")
 
 
+def parities(one: np.ndarray) -> np.ndarray:
+    """A bitmap of n to 2n bits (64 at least) that tells where an odd number of the set's n shingles fall.
+
+    Adding or removing a shingle changes one bit, so sets differ in at least as many shingles as
+    their bitmaps do in bits.
+    """
+    bits = 64 << max(0, (len(one) - 1).bit_length() - 6)
+    odd = np.bincount((mix(one, 3) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
+    def lists(found: list[np.ndarray]) -> pa.ListArray:
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts(batches):
             found = list(shingle_sets(part, size))
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.rows.column("doc_id"), pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64))],
-                ["id", "shingles"])
+                [part.rows.column("doc_id"), pa.array([len(x) for x in found], pa.int64()),
+                 lists([parities(x) for x in found]), lists(found)], ["id", "n", "bitmap", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, n long, bitmap array<long>, shingles array<long>")
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>")
+
+def _most_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add n_a, n_b and `most`, which the overlap can't exceed, to pairs of set ids (a, b)."""
+    one, other = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bits_{x}"))
+                  for x in "ab")
+    a_wider = F.size("bits_a") > F.size("bits_b")
+    wide, slim = F.when(a_wider, F.col("bits_a")).otherwise(F.col("bits_b")), F.when(
+        a_wider, F.col("bits_b")).otherwise(F.col("bits_a"))
+    width = F.size("slim")
+
+    def xor(x: Column, y: Column) -> Column:
+        return x.bitwiseXOR(y)
+
+    # A bitmap of twice the width folds onto the other one; wider ones tell nothing but their sizes.
+    folded = F.when(F.size("wide") == width, F.col("wide")).when(F.size("wide") == 2 * width, F.zip_with(
+        F.slice("wide", 1, width), F.slice("wide", width + 1, width), xor))
+    apart = F.aggregate(F.zip_with("folded", "slim", xor), F.lit(0), lambda sum_, x: sum_ + F.bit_count(x))
+    return (pairs.join(one, "a").join(other, "b")
+            .withColumns({"wide": wide, "slim": slim}).withColumn("folded", folded)
+            .withColumn("most", F.floor((F.col("n_a") + F.col("n_b") - F.greatest(
+                apart, F.abs(F.col("n_a") - F.col("n_b")))) / 2))
+            .drop("bits_a", "bits_b", "wide", "slim", "folded"))
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -136,12 +177,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     needed = lists.select(F.col("id").alias("doc_id")).distinct()
     sets = _kept(_sets(docs.join(broadcast_if_small(needed), "doc_id", "left_semi"), size))
     enough = f"{100 + percent} * overlap >= {percent} * (n_a + n_b)"
+    possible = f"{100 + percent} * most >= {percent} * (n_a + n_b)"
 
     # Stars: sets that share their first listed shingle look to the smallest id among them.
     first = lists.groupBy("id").agg(F.max_by("token", F.struct("rest", "token")).alias("token"),
                                     F.first("n").alias("n"))
     leaders = first.groupBy("token").agg(F.min("id").alias("b"))
-    tried = _overlaps(first.join(leaders, "token").where("id != b").select(F.col("id").alias("a"), "b"), sets)
+    tried = _overlaps(_most_shared(first.join(leaders, "token").where("id != b").select(F.col("id").alias("a"), "b"),
+                                   sets).where(possible).select("a", "b"), sets)
     followers = _kept(tried.where(enough).select(F.col("a").alias("id"), F.col("b").alias("leader"),
                                                        (F.col("n_a") - F.col("overlap")).alias("lost")))
     members = _kept(first.select("id", "n").join(followers, "id", "left").select(
@@ -161,10 +204,24 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
              .where(f"100 * high_a >= {percent} * low_b AND 100 * high_b >= {percent} * low_a")
              .where(f"{100 + percent} * least(rest_a, rest_b) >= {percent} * (low_a + low_b)")
              .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")).distinct())
-    compared = _kept(_overlaps(pairs, sets))
-    links = (compared.where(enough).select("a", "b")
-             .union(followers.select(F.col("id").alias("a"), F.col("leader").alias("b"))))
+    stars = members.groupBy("leader").agg(F.min("n").alias("low"), F.max("lost").alias("far"))
+    one, other = (stars.select(F.col("leader").alias(x), F.col("low").alias(f"low_{x}"), F.col("far").alias(f"far_{x}"))
+                  for x in "ab")
+    pairs = _kept(_most_shared(pairs, sets).join(one, "a").join(other, "b")
+                  .where(f"{100 + percent} * (most + far_a + far_b) >= {percent} * (low_a + low_b)"))
+
+    # Each star's likeliest partner first: most other pairs then lie within one component.
+    likeliest = F.max_by(F.struct("a", "b"), F.struct(F.col("most") / (F.col("n_a") + F.col("n_b")), "a", "b"))
+    best = (pairs.where(possible).groupBy("a").agg(likeliest.alias("pair"))
+            .union(pairs.where(possible).groupBy("b").agg(likeliest.alias("pair"))).select("pair.*").distinct())
+    links = _kept(_overlaps(best, sets).where(enough).select("a", "b")
+                  .union(followers.select(F.col("id").alias("a"), F.col("leader").alias("b"))))
     found = components(links)
+    compared = _kept(_overlaps(_across(pairs, found).select("a", "b"), sets))
+    more = compared.where(enough).select("a", "b")
+    if not more.isEmpty():
+        links = links.union(more)
+        found = components(links)
 
     further = _member_links(compared.where(f"NOT ({enough})"), members, found, sets, percent)
     if not further.isEmpty():
@@ -176,6 +233,13 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _across(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose sets lie in different components so far."""
+    one, other = (found.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
+    return (pairs.join(one, "a", "left").join(other, "b", "left")
+            .where("coalesce(in_a, a) != coalesce(in_b, b)").drop("in_a", "in_b"))
+
+
 def _member_links(apart: DataFrame, members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets of two stars whose leaders aren't linked, as far as the leaders' overlap allows any.
 
@@ -184,25 +248,24 @@ def _member_links(apart: DataFrame, members: DataFrame, found: DataFrame, sets:
     """
     enough = f"{100 + percent} * overlap >= {percent} * (n_a + n_b)"
     stars = members.groupBy("leader").agg(F.min("n").alias("low"), F.max("lost").alias("far"))
-    label = members.select("id").join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component"))
 
     def named(table: DataFrame, **names: str) -> DataFrame:
         return table.select(*(F.col(c).alias(name) for c, name in names.items()))
 
-    open_ = (apart.select("a", "b", "overlap")
+    open_ = (_across(apart.select("a", "b", "overlap"), found)
              .join(named(stars, leader="a", low="low_a", far="far_a"), "a")
              .join(named(stars, leader="b", low="low_b", far="far_b"), "b")
              .where("far_a + far_b > 0")
-             .where(f"{100 + percent} * (overlap + far_a + far_b) >= {percent} * (low_a + low_b)")
-             .join(named(label, id="a", component="one"), "a").join(named(label, id="b", component="other"), "b")
-             .where("one != other"))
+             .where(f"{100 + percent} * (overlap + far_a + far_b) >= {percent} * (low_a + low_b)"))
     doubt = (open_.join(named(members, leader="a", id="id", n="n", lost="lost"), "a")
              .where(f"{100 + percent} * (overlap + lost + far_b) >= {percent} * (n + low_b)")
              .select(F.col("id").alias("a"), "b", "low_b", "far_b"))
+    doubt = (_most_shared(doubt, sets).where(f"{100 + percent} * (most + far_b) >= {percent} * (n_a + low_b)")
+             .select("a", "b", "low_b", "far_b"))
     near = _kept(_overlaps(doubt, sets))
     rest = (near.where(f"NOT ({enough}) AND far_b > 0").select("a", "b", "n_a", "overlap")
             .join(named(members, leader="b", id="id", n="n", lost="lost"), "b").where("id != b")
             .where(f"{100 + percent} * (overlap + lost) >= {percent} * (n_a + n)")
             .select("a", F.col("id").alias("b")))
+    rest = (_most_shared(rest, sets).where(f"{100 + percent} * most >= {percent} * (n_a + n_b)").select("a", "b"))
     return _kept(near.where(enough).select("a", "b").union(_overlaps(rest, sets).where(enough).select("a", "b")))

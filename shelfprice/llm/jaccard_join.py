@@ -33,6 +33,8 @@ from shelfprice.llm.texts import mix, shingle_sets, texts
 
 COMMON_SHINGLES = 1 << 17
 COUNTED_TOGETHER = 1 << 22
+#: Up to so many ids are sent to the texts; texts are shuffled to the ids beyond that.
+BROADCAST_IDS = 2_000_000
 
 
 def _kept(table: DataFrame) -> DataFrame:
@@ -70,61 +72,59 @@ def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
     return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def parities(one: np.ndarray) -> np.ndarray:
+    """A bitmap of n to 2n bits (64 at least) that tells where an odd number of the set's n shingles fall.
+
+    Adding or removing a shingle changes one bit, so sets differ in at least as many shingles as
+    their bitmaps do in bits.
+    """
+    bits = 64 << max(0, (len(one) - 1).bit_length() - 6)
+    odd = np.bincount((mix(one, 3) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _lists(found: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64))
+
+
 def shingle_index(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Each document's set size, two hashes of the whole set, and the shingles to index it under."""
+    """Each document's set size, two hashes of the whole set, its bitmap, and the shingles to index it under."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts(batches):
-            sizes, keys, keys2, indexed = [], [], [], []
+            sizes, keys, keys2, bitmaps, indexed = [], [], [], [], []
             for one in shingle_sets(part, size):
                 n = len(one)
                 sizes.append(n)
                 keys.append(mix(one, 1).sum(dtype=np.uint64))
                 keys2.append(mix(one, 2).sum(dtype=np.uint64))
+                bitmaps.append(parities(one))
                 if len(common) and n:
                     known = common[np.minimum(np.searchsorted(common, one), len(common) - 1)] == one
                     one = np.concatenate([one[~known], one[known]])
                 indexed.append(one[: n - (percent * n + 99) // 100 + 1] if n else one)
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in indexed])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.rows.column("doc_id"), pa.array(sizes, pa.int64()),
                  *(pa.array(np.array(k, np.uint64).view(np.int64)) for k in (keys, keys2)),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(indexed).view(np.int64))],
-                ["doc_id", "n", "key", "key2", "indexed"])
+                 _lists(bitmaps), _lists(indexed)], ["doc_id", "n", "key", "key2", "bitmap", "indexed"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n long, key long, key2 long, indexed array<long>")
-
-
-def parities(one: np.ndarray) -> np.ndarray:
-    """A bitmap of n to 2n bits (64 at least) that tells where an odd number of the set's n shingles fall.
-
-    Adding or removing a shingle changes one bit, so sets differ in at least as many shingles as
-    their bitmaps do in bits.
-    """
-    bits = 64 << max(0, (len(one) - 1).bit_length() - 6)
-    odd = np.bincount((mix(one, 3) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+        run, "doc_id long, n long, key long, key2 long, bitmap array<long>, indexed array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    def lists(found: list[np.ndarray]) -> pa.ListArray:
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64))
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts(batches):
-            found = list(shingle_sets(part, size))
             yield pa.RecordBatch.from_arrays(
-                [part.rows.column("doc_id"), pa.array([len(x) for x in found], pa.int64()),
-                 lists([parities(x) for x in found]), lists(found)], ["id", "n", "bitmap", "shingles"])
+                [part.rows.column("doc_id"), _lists(list(shingle_sets(part, size)))], ["id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, n long, bitmap array<long>, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "id long, shingles array<long>")
 
 
-def _most_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _most_shared(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Add n_a, n_b and `most`, which the overlap can't exceed, to pairs of set ids (a, b)."""
-    one, other = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bitmap").alias(f"bits_{x}"))
-                  for x in "ab")
+    one, other = (bitmaps.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"),
+                                 F.col("bitmap").alias(f"bits_{x}")) for x in "ab")
     a_wider = F.size("bits_a") > F.size("bits_b")
     wide, slim = F.when(a_wider, F.col("bits_a")).otherwise(F.col("bits_b")), F.when(
         a_wider, F.col("bits_b")).otherwise(F.col("bits_a"))
@@ -144,9 +144,11 @@ def _most_shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .drop("bits_a", "bits_b", "wide", "slim", "folded"))
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add n_a, n_b and overlap to pairs of set ids (a, b)."""
+def _overlaps(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Add n_a, n_b and overlap to pairs of set ids (a, b), from the texts of just these documents."""
     pairs = _kept(pairs.select("a", "b", *(c for c in pairs.columns if c not in ("a", "b"))))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = _kept(_sets(docs.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi"), size))
     one, other = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     other = other.join(broadcast_if_small(pairs.select("b").distinct()), "b", "left_semi")
     return (one.join(broadcast_if_small(pairs), "a").join(other, "b")
@@ -175,7 +177,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                         .where(f"100 * below >= {percent} * n OR 100 * n >= {percent} * above")
                         .drop("below", "above"))
     needed = lists.select(F.col("id").alias("doc_id")).distinct()
-    sets = _kept(_sets(docs.join(broadcast_if_small(needed), "doc_id", "left_semi"), size))
+    bitmaps = _kept(index.select("doc_id", "n", "bitmap").join(broadcast_if_small(needed, BROADCAST_IDS), "doc_id",
+                                                               "left_semi").withColumnRenamed("doc_id", "id"))
     enough = f"{100 + percent} * overlap >= {percent} * (n_a + n_b)"
     possible = f"{100 + percent} * most >= {percent} * (n_a + n_b)"
 
@@ -184,7 +187,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                                     F.first("n").alias("n"))
     leaders = first.groupBy("token").agg(F.min("id").alias("b"))
     tried = _overlaps(_most_shared(first.join(leaders, "token").where("id != b").select(F.col("id").alias("a"), "b"),
-                                   sets).where(possible).select("a", "b"), sets)
+                                   bitmaps).where(possible).select("a", "b"), docs, size)
     followers = _kept(tried.where(enough).select(F.col("a").alias("id"), F.col("b").alias("leader"),
                                                        (F.col("n_a") - F.col("overlap")).alias("lost")))
     members = _kept(first.select("id", "n").join(followers, "id", "left").select(
@@ -207,23 +210,23 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     stars = members.groupBy("leader").agg(F.min("n").alias("low"), F.max("lost").alias("far"))
     one, other = (stars.select(F.col("leader").alias(x), F.col("low").alias(f"low_{x}"), F.col("far").alias(f"far_{x}"))
                   for x in "ab")
-    pairs = _kept(_most_shared(pairs, sets).join(one, "a").join(other, "b")
+    pairs = _kept(_most_shared(pairs, bitmaps).join(one, "a").join(other, "b")
                   .where(f"{100 + percent} * (most + far_a + far_b) >= {percent} * (low_a + low_b)"))
 
     # Each star's likeliest partner first: most other pairs then lie within one component.
     likeliest = F.max_by(F.struct("a", "b"), F.struct(F.col("most") / (F.col("n_a") + F.col("n_b")), "a", "b"))
     best = (pairs.where(possible).groupBy("a").agg(likeliest.alias("pair"))
             .union(pairs.where(possible).groupBy("b").agg(likeliest.alias("pair"))).select("pair.*").distinct())
-    links = _kept(_overlaps(best, sets).where(enough).select("a", "b")
+    links = _kept(_overlaps(best, docs, size).where(enough).select("a", "b")
                   .union(followers.select(F.col("id").alias("a"), F.col("leader").alias("b"))))
     found = components(links)
-    compared = _kept(_overlaps(_across(pairs, found).select("a", "b"), sets))
+    compared = _kept(_overlaps(_across(pairs, found).select("a", "b"), docs, size))
     more = compared.where(enough).select("a", "b")
     if not more.isEmpty():
         links = links.union(more)
         found = components(links)
 
-    further = _member_links(compared.where(f"NOT ({enough})"), members, found, sets, percent)
+    further = _member_links(compared.where(f"NOT ({enough})"), members, found, bitmaps, docs, size, percent)
     if not further.isEmpty():
         found = components(links.union(further))
     classes = (distinct.select("key", "key2", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
@@ -240,7 +243,8 @@ def _across(pairs: DataFrame, found: DataFrame) -> DataFrame:
             .where("coalesce(in_a, a) != coalesce(in_b, b)").drop("in_a", "in_b"))
 
 
-def _member_links(apart: DataFrame, members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _member_links(apart: DataFrame, members: DataFrame, found: DataFrame, bitmaps: DataFrame, docs: DataFrame,
+                  size: int, percent: int) -> DataFrame:
     """Links between sets of two stars whose leaders aren't linked, as far as the leaders' overlap allows any.
 
     First the sets of one star are compared with the other star's leader, then, where that
@@ -260,12 +264,12 @@ def _member_links(apart: DataFrame, members: DataFrame, found: DataFrame, sets:
     doubt = (open_.join(named(members, leader="a", id="id", n="n", lost="lost"), "a")
              .where(f"{100 + percent} * (overlap + lost + far_b) >= {percent} * (n + low_b)")
              .select(F.col("id").alias("a"), "b", "low_b", "far_b"))
-    doubt = (_most_shared(doubt, sets).where(f"{100 + percent} * (most + far_b) >= {percent} * (n_a + low_b)")
+    doubt = (_most_shared(doubt, bitmaps).where(f"{100 + percent} * (most + far_b) >= {percent} * (n_a + low_b)")
              .select("a", "b", "low_b", "far_b"))
-    near = _kept(_overlaps(doubt, sets))
+    near = _kept(_overlaps(doubt, docs, size))
     rest = (near.where(f"NOT ({enough}) AND far_b > 0").select("a", "b", "n_a", "overlap")
             .join(named(members, leader="b", id="id", n="n", lost="lost"), "b").where("id != b")
             .where(f"{100 + percent} * (overlap + lost) >= {percent} * (n_a + n)")
             .select("a", F.col("id").alias("b")))
-    rest = (_most_shared(rest, sets).where(f"{100 + percent} * most >= {percent} * (n_a + n_b)").select("a", "b"))
-    return _kept(near.where(enough).select("a", "b").union(_overlaps(rest, sets).where(enough).select("a", "b")))
+    rest = (_most_shared(rest, bitmaps).where(f"{100 + percent} * most >= {percent} * (n_a + n_b)").select("a", "b"))
+    return _kept(near.where(enough).select("a", "b").union(_overlaps(rest, docs, size).where(enough).select("a", "b")))

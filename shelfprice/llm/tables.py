@@ -10,12 +10,12 @@ from shelfprice.sources.storage import new_run_dir
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """A table of a few number columns, marked for broadcast if it has at most BROADCAST_ROWS rows.
+def broadcast_if_small(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """A table of a few number columns, marked for broadcast if it has at most `most` rows.
 
     Beyond that Spark shuffles both sides; the result is the same.
     """
-    few = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    few = keys.limit(most + 1).count() <= most
     return F.broadcast(keys) if few else keys
 
 

@@ -295,32 +295,59 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(base.limit(0), base).count() == 0
 
 
-def test_main_text_leaves_the_template_out(spark):
+def _page_texts(spark, rows):
+    return {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_marked_articles_stay_whole(spark):
     # made-up pages
-    page = ("<html><head><title>t</title></head><body><nav><a>Menu {0}</a></nav><div class='sideBar'>s{0}</div>"
-            "<article><h1>Title {0}</h1><p>Share this page</p><p>One &amp; two{0}<br>three<p>Four <b>five</b></p>"
-            "<div id='comments'><p>nice {0}</p></div></article><footer>f</footer></body></html>")
+    page = ("<html><head><title>t</title><body><nav><a>Menu {0}</a></nav><div class='sideBar'>s{0}</div>"
+            "<article><h1>Title {0}</h1><h2>Ingredients</h2><p class='related-work'>See {0}</p>"
+            "<p class='share'>Share this page</p><div class='related'>More {0}</div><p>One &amp; two{0}<br>three"
+            "<p>Four <b>five</b></p><div id='comments'><p>nice {0}</p></div></article><footer>f</footer></body></html>")
     rows = [(i, "https://a.example/x", page.format(i)) for i in range(8)]
     rows += [(90, None, None), (91, "https://b.example", ""), (92, "https://b.example", "<p>Only   text"),
              (93, "https://b.example", page.format(93))]
-    got = {r.page_id: (r.text, r.n_chars) for r in
-           page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[3][0] == "Title 3\n\nOne & two3"  # what all pages share is template
-    assert got[90] == got[91] == ("", 0) and got[92] == ("Only text", 9)
-    assert "Share this page" in got[93][0]  # one page alone shows no template
-
-
-def test_articles_keep_text_that_others_agree_on_or_lack(spark):
-    # made-up pages: one of 20 differs in a slot that the others share; a long article has six near copies
-    page = "<nav>{0}</nav><article><h1>Title {0}</h1><p>{1}</p>{2}</article>"
-    rows = [(i, "https://a.example/x", page.format(i, "Own words" if i == 7 else "Same for all", ""))
-            for i in range(20)]
-    long = "<p>The middle</p><p>The end</p>"
-    rows += [(100 + i, "https://b.example/x", page.format(i, f"Start {i}", long if i < 7 else "")) for i in range(20)]
-    got = {r.page_id: r.text for r in
-           page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert (got[3], got[7]) == ("Title 3", "Title 7\n\nOwn words")
-    assert got[102] == "Title 2\n\nStart 2\n\nThe middle\n\nThe end"
+    got = _page_texts(spark, rows)
+    whole = "Title {0}\n\nIngredients\n\nSee {0}\n\n{1}One & two{0} three\n\nFour five"
+    assert got[3] == whole.format(3, "")  # the pages show that the element named "share" is constant
+    assert got[93] == whole.format(93, "Share this page\n\n")  # one page alone shows no template
+    assert (got[90], got[91], got[92]) == ("", "", "Only text")
+
+
+def test_comparing_pages_finds_menus_and_notices_without_names(spark):
+    # made-up pages without article elements or telling class names; number 7 has a notice of its own
+    page = ("<div><a>News {0}</a> <a>Sport {0}</a> <a>Weather {0}</a></div><div>{1}</div>"
+            "<div><h1>Title {0}</h1><p>The story of day {0} begins.</p><h2>Background</h2>"
+            "<p>It goes on {0} and on.</p>{2}</div><div>All rights reserved</div>")
+    rows = [(i, "https://a.example/x", page.format(i, "Closed on Monday" if i == 7 else "We use your data",
+                                                   "<p>An end that few have.</p>" if i < 3 else "")) for i in range(20)]
+    rows += [(100 + i, "https://a.example/copy", rows[7][2]) for i in range(30)]  # copies count once
+    got = _page_texts(spark, rows)
+    story = "Title {0}\n\nThe story of day {0} begins.\n\nBackground\n\nIt goes on {0} and on."
+    assert got[5] == story.format(5)
+    assert got[2] == story.format(2) + "\n\nAn end that few have."
+    assert got[7] == got[110] == "Closed on Monday\n\n" + story.format(7)
+    assert page_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_alignment_matches_a_plain_search():
+    def plain(left, right):
+        """The largest total size over all order-preserving matches of children, by trying them all."""
+        if not left or not right:
+            return 0
+        best = max(plain(left[1:], right), plain(left, right[1:]))
+        if left[0].kind == right[0].kind:
+            best = max(best, min(left[0].size, right[0].size) + plain(left[1:], right[1:]))
+        return best
+
+    one = page_text.parse("<h1>a</h1><ul><li>1<li>2</ul><p>x</p><div><p>y</p></div>")
+    other = page_text.parse("<ul><li>1</ul><div><p>y</p><p>z</p></div><h1>a</h1><p>x</p>")
+    top = [(a, b) for a, b in page_text.align(one, other) if a in one.children]
+    assert sum(min(a.size, b.size) for a, b in top) == plain(one.children, other.children)
+    wide = page_text.parse("<p>x</p><i>y</i>" * 3000), page_text.parse("<i>y</i><b>z</b>" * 3000)
+    assert sum(b.kind == wide[0].children[1].kind for _, b in page_text.align(*wide)) == 3000
 
 
 def test_pipeline_stages_keep_the_columns(spark, data_dir):

@@ -31,7 +31,7 @@ from shelfprice.llm.components import components
 from shelfprice.llm.tables import broadcast_if_small, stored
 from shelfprice.llm.texts import mix, shingle_sets, texts
 
-COMMON_SHINGLES = 1 << 17
+COMMON_SHINGLES = 1 << 20
 COUNTED_TOGETHER = 1 << 22
 #: Up to so many ids are sent to the texts; texts are shuffled to the ids beyond that.
 BROADCAST_IDS = 2_000_000
@@ -42,8 +42,8 @@ def _kept(table: DataFrame) -> DataFrame:
     return stored(table, "jaccard_join")
 
 
-def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) -> np.ndarray:
-    """Sorted hashes of the (at most `most`) shingles that most documents hold.
+def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the (at most `most`) shingles that most documents hold, and their places from rare to common.
 
     Counts are summed over batches that leave out what they hold fewer than four times. The
     result only sets the order in which shingles are indexed, so it never changes an answer.
@@ -69,7 +69,9 @@ def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
 
     top = (docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas())
-    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+    hashes = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], (len(hashes) - order).astype(np.int32)
 
 
 def parities(one: np.ndarray) -> np.ndarray:
@@ -88,8 +90,10 @@ def _lists(found: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(found).view(np.int64))
 
 
-def shingle_index(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+def shingle_index(docs: DataFrame, size: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Each document's set size, two hashes of the whole set, its bitmap, and the shingles to index it under."""
+    hashes, places = common
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts(batches):
             sizes, keys, keys2, bitmaps, indexed = [], [], [], [], []
@@ -99,9 +103,9 @@ def shingle_index(docs: DataFrame, size: int, percent: int, common: np.ndarray)
                 keys.append(mix(one, 1).sum(dtype=np.uint64))
                 keys2.append(mix(one, 2).sum(dtype=np.uint64))
                 bitmaps.append(parities(one))
-                if len(common) and n:
-                    known = common[np.minimum(np.searchsorted(common, one), len(common) - 1)] == one
-                    one = np.concatenate([one[~known], one[known]])
+                if len(hashes) and n:
+                    at = np.minimum(np.searchsorted(hashes, one), len(hashes) - 1)
+                    one = one[np.argsort(np.where(hashes[at] == one, places[at], 0), kind="stable")]
                 indexed.append(one[: n - (percent * n + 99) // 100 + 1] if n else one)
             yield pa.RecordBatch.from_arrays(
                 [part.rows.column("doc_id"), pa.array(sizes, pa.int64()),

@@ -11,6 +11,7 @@ of every frame, so that a reader fetches and decompresses only what it needs.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -126,6 +127,11 @@ def _codes(tokenizer_file: str) -> WordCodes:
                                     for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
 
 
+def arrow_address(folder: str) -> str:
+    """The address under which Arrow knows a folder: Spark's s3a:// and s3n:// are s3:// there."""
+    return re.sub(r"^s3[an]://", "s3://", folder)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> DataFrame:
     """Encode every whole text, end each document with `end_id`, and write token files.
 
@@ -137,7 +143,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
-        files, root = fs.FileSystem.from_uri(folder)
+        files, root = fs.FileSystem.from_uri(arrow_address(folder))
         files.create_dir(root)
         path, own = f"{root}/tokens-{shard:06d}.zst", f"{root}/.{uuid.uuid4().hex}"
         n_docs = n_tokens = 0
@@ -176,7 +182,7 @@ def read_token_files(spark: SparkSession, folder: str, manifest: DataFrame,
     wanted = None if doc_ids is None else set(doc_ids)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = fs.FileSystem.from_uri(arrow_address(folder))
         for batch in batches:
             for row in batch.to_pylist():
                 with store.open_input_file(row["path"]) as file:

@@ -295,6 +295,11 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(base.limit(0), base).count() == 0
 
 
+def test_spark_addresses_of_object_stores():
+    assert token_files.arrow_address("s3a://bucket/tokens") == "s3://bucket/tokens"
+    assert token_files.arrow_address("file:///data/s3a://x") == "file:///data/s3a://x"
+
+
 def _page_texts(spark, rows):
     return {r.page_id: r.text for r in page_text.extract_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

@@ -295,6 +295,27 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(base.limit(0), base).count() == 0
 
 
+def test_texts_above_the_size_of_a_slice(spark):
+    draw = random.Random(5)
+    lines = [f"line {i} {words(draw, 6)}" for i in range(60_000)]
+    first, second = "\n".join(lines), "\n".join(["a line of its own", *lines[1:], "the end is near"])
+    assert len(first) > 1 << 21
+    long = spark.createDataFrame([(1, first), (2, second), (3, "short")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.keep_first_lines(long).collect()}
+    assert kept == {1: first, 2: "a line of its own\nthe end is near", 3: "short"}
+
+    path = tokenizer("byte_bpe_50k.json")
+    folder = f"{shared_dir(spark)}/{uuid.uuid4().hex}"
+    plain = Tokenizer.from_file(path)
+    manifest = token_files.write_token_files(long, path, folder, end_id=2)
+    for row in token_files.read_token_files(spark, folder, manifest).collect():
+        text = {1: first, 2: second, 3: "short"}[row.doc_id]
+        assert np.frombuffer(row.tokens, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
+
+    groups = {r.doc_id: r.component_id for r in jaccard_join.jaccard_components(long).collect()}
+    assert groups == {1: 1, 2: 1, 3: 3}
+
+
 def test_spark_addresses_of_object_stores():
     assert token_files.arrow_address("s3a://bucket/tokens") == "s3://bucket/tokens"
     assert token_files.arrow_address("file:///data/s3a://x") == "file:///data/s3a://x"

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import islice
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -162,18 +163,37 @@ class Outline:
         return sums[ends] - sums[:-1]
 
 
-def _in_turn(left: list[Node], right: list[Node]) -> Iterator[tuple[Node, Node]]:
-    """Pair each node on the right with the next one of its kind on the left, if there is one."""
-    places: dict[int, list[int]] = {}
-    for at, node in enumerate(left):
-        places.setdefault(node.kind, []).append(at)
-    start = 0
-    for node in right:
-        known = places.get(node.kind, [])
-        at = bisect_left(known, start)
-        if at < len(known):
-            start = known[at] + 1
-            yield left[known[at]], node
+def _in_order(left: list[Node], right: list[Node]) -> Iterator[tuple[Node, Node]]:
+    """The order-preserving match of nodes of the same kind that pairs the largest subtrees.
+
+    Sums are found row by row, a row for each node on the left. Only every so many rows are kept;
+    the way back computes those between again, so that long lists take little memory.
+    """
+    shared = {n.kind for n in left} & {n.kind for n in right}
+    left, right = [n for n in left if n.kind in shared], [n for n in right if n.kind in shared]
+    kinds, sizes = np.array([n.kind for n in right], np.int64), np.array([n.size for n in right], np.int32)
+
+    def rows(above: np.ndarray, nodes: list[Node]) -> Iterator[np.ndarray]:
+        for node in nodes:
+            paired = np.where(kinds == node.kind, above[:-1] + np.minimum(sizes, node.size), 0)
+            above = np.append(np.int32(0), np.maximum.accumulate(np.maximum(above[1:], paired)))
+            yield above
+
+    step = isqrt(len(left)) + 1
+    kept = [np.zeros(len(right) + 1, np.int32)]
+    kept += islice(rows(kept[0], left), step - 1, None, step)
+    j = len(right)
+    for first in reversed(range(0, len(left), step)):
+        best = [kept[first // step], *rows(kept[first // step], left[first:first + step])]
+        i = len(best) - 1
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                yield left[first + i], right[j]
 
 
 def align(page: Node, model: Node) -> Iterator[tuple[Node, Node]]:
@@ -181,8 +201,7 @@ def align(page: Node, model: Node) -> Iterator[tuple[Node, Node]]:
 
     Children match if they are of the same kind; among all matches of those between equal first
     and last children, the one that pairs the largest subtrees wins. Each level is settled before
-    the next, so no subtree is aligned twice. Where over a million pairs of children are left,
-    each child takes the next one of its kind.
+    the next, so no subtree is aligned twice.
     """
     stack = [(page, model)]
     while stack:
@@ -198,27 +217,8 @@ def align(page: Node, model: Node) -> Iterator[tuple[Node, Node]]:
             end += 1
             stack.append((left[-end], right[-end]))
         left, right = left[start:len(left) - end], right[start:len(right) - end]
-        if len(left) * len(right) > 1_000_000:
-            stack.extend(_in_turn(left, right))
-            continue
-        best = [[0] * (len(right) + 1)]
-        for one in left:
-            row, above = [0], best[-1]
-            for j, other in enumerate(right):
-                value = above[j + 1] if above[j + 1] > row[j] else row[j]
-                if one.kind == other.kind:
-                    value = max(value, above[j] + min(one.size, other.size))
-                row.append(value)
-            best.append(row)
-        i, j = len(left), len(right)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                stack.append((left[i], right[j]))
+        if left and right:
+            stack.extend(_in_order(left, right))
 
 
 def _apart(node: Node) -> bool:

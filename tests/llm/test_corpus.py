@@ -376,6 +376,14 @@ def test_alignment_matches_a_plain_search():
     assert sum(b.kind == wide[0].children[1].kind for _, b in page_text.align(*wide)) == 3000
 
 
+@pytest.mark.parametrize("items", [30, 1500])
+def test_a_moved_heading_costs_no_other_match(items):
+    story = "<p>x</p><i>y</i>" * items
+    one, other = page_text.parse(story + "<h3>t</h3>"), page_text.parse("<h3>t</h3>" + story)
+    assert {(a.number, b.number) for a, b in page_text.align(one, other) if a in one.children} == {
+        (a.number, b.number) for a, b in zip(one.children, other.children[1:])}
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(f"{root}/documents.parquet")

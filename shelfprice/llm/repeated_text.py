@@ -24,11 +24,13 @@ from shelfprice.sources.storage import new_run_dir
 
 HEAD = 64
 _PLACE_BITS = 30
-SUFFIX = "doc_id long, head long, start int, count int, context long"
+SUFFIX = "doc_id long, head long, start int, count int, ahead int, context long"
+#: Strings that are first compared together, by what all of them cover.
+BLOCK = 8
 
 
 def _suffixes(part: Texts, length: int) -> tuple[np.ndarray, ...]:
-    """Sampled suffixes: text number, hash of the head, first string start served, count of starts, context hash.
+    """Sampled suffixes: text number, hash of the head, first string start served, count of starts, head's distance from the first one, context hash.
 
     Every string of `length` bytes is served by exactly one suffix, and equal strings by
     suffixes with equal heads at the same distance. The context is all that the strings cover.
@@ -36,7 +38,7 @@ def _suffixes(part: Texts, length: int) -> tuple[np.ndarray, ...]:
     head = min(HEAD, length)
     n = len(part.data) - length + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 6
     at = np.arange(len(part.data) - head + 1)
     heads = part.hashes(at, at + head)
     least = (heads >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | at.astype(np.uint64)
@@ -55,17 +57,18 @@ def _suffixes(part: Texts, length: int) -> tuple[np.ndarray, ...]:
     last = np.flatnonzero(inside & np.concatenate([new[1:] | ~inside[1:], [True]]))
     context = part.hashes(starts, last + length) ^ mix(owner[starts] - starts, 3)
     return text[starts], heads[owner[starts]].view(np.int64), starts - part.offsets[text[starts]], last - starts + 1, \
-        context.view(np.int64)
+        owner[starts] - starts, context.view(np.int64)
 
 
 def suffix_table(docs: DataFrame, length: int) -> DataFrame:
     """The sampled suffixes of all documents; see `_suffixes`."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts(batches):
-            text, head, start, count, context = _suffixes(part, length)
+            text, head, start, count, ahead, context = _suffixes(part, length)
             yield pa.RecordBatch.from_arrays(
                 [part.rows.column("doc_id").take(pa.array(text)), pa.array(head), pa.array(start.astype(np.int32)),
-                 pa.array(count.astype(np.int32)), pa.array(context)], ["doc_id", "head", "start", "count", "context"])
+                 pa.array(count.astype(np.int32)), pa.array(ahead.astype(np.int32)), pa.array(context)],
+                ["doc_id", "head", "start", "count", "ahead", "context"])
 
     return docs.select("doc_id", "text").mapInArrow(
         run, SUFFIX)
@@ -99,24 +102,67 @@ class SuffixFamily:
         return reduce(DataFrame.union, found)
 
 
-def _strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Hash of every string served by the wanted suffixes (doc_id, start, count)."""
-    spans = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+def _served(part: Texts) -> tuple[np.ndarray, ...]:
+    """The text number of each struct in the texts' lists of spans, and the structs' fields."""
+    lists = part.rows.column("spans")
+    text = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
+    return text, *(field.to_numpy().astype(np.int64) for field in lists.flatten().flatten())
+
+
+def _counted(count: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on, up to each count."""
+    return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _with_spans(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    # A left join deals the documents out just as the final cut does, so Spark shuffles them once for all.
+    return docs.join(wanted.groupBy("doc_id").agg(F.collect_list(F.struct(
+        *(c for c in wanted.columns if c != "doc_id"))).alias("spans")), "doc_id", "left")
+
+
+def _blocks(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The strings served by the wanted suffixes (doc_id, start, count, ahead), in blocks by their distance from the head.
+
+    `core` is a hash of the bytes that all strings of a block share, `whole` one of all that they
+    cover. Equal strings lie in blocks with equal cores; blocks that are equal as a whole have equal strings.
+    """
+    size = max(1, min(BLOCK, length // 4))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in texts(batches):
+            text, start, count, ahead = _served(part)
+            least = (ahead - count + 1) // size
+            number = ahead // size - least + 1
+            near = (np.repeat(least, number) + _counted(number)) * size
+            text, start, count, ahead = (np.repeat(x, number) for x in (text, start, count, ahead))
+            begin, end = part.offsets[text], part.offsets[text + 1]
+            head, far = begin + start + ahead, near + size - 1
+            first, last = np.maximum(begin + start, head - far), np.minimum(begin + start + count - 1, head - near)
+            core = part.hashes(head - near, head - far + length) ^ mix(near, 4)
+            left = np.maximum(head - far, begin)
+            whole = part.hashes(left, np.minimum(head - near + length, end)) ^ mix(head - left, 5)
+            yield pa.RecordBatch.from_arrays(
+                [part.rows.column("doc_id").take(pa.array(text)), pa.array((first - begin).astype(np.int32)),
+                 pa.array((last - first + 1).astype(np.int32)), pa.array((head - first).astype(np.int32)),
+                 pa.array(core.view(np.int64)), pa.array(whole.view(np.int64))],
+                ["doc_id", "start", "count", "ahead", "core", "whole"])
+
+    return _with_spans(docs, wanted).mapInArrow(
+        run, "doc_id long, start int, count int, ahead int, core long, whole long")
 
+
+def _strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Hash of every string in the wanted spans (doc_id, start, count)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts(batches):
-            lists = part.rows.column("spans")
-            start, count = (lists.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            text = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy())
-            text, start = np.repeat(text, count), np.repeat(start - np.cumsum(count) + count, count)
-            start += np.arange(len(start))
+            text, start, count = _served(part)
+            text, start = np.repeat(text, count), np.repeat(start, count) + _counted(count)
             at = start + part.offsets[text]
             yield pa.RecordBatch.from_arrays(
                 [part.rows.column("doc_id").take(pa.array(text)), pa.array(start.astype(np.int32)),
                  pa.array(part.hashes(at, at + length).view(np.int64))], ["doc_id", "start", "string"])
 
-    # A left join deals the documents out just as the final cut does, so Spark shuffles them once for both.
-    return docs.join(spans, "doc_id", "left").mapInArrow(run, "doc_id long, start int, string long")
+    return _with_spans(docs, wanted).mapInArrow(run, "doc_id long, start int, string long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:
@@ -135,15 +181,21 @@ def repeated_spans(docs: DataFrame, length: int = 200, batches: int = 4) -> Data
     # Equal contexts repeat as a whole. The others may share some of their strings, also with equal ones.
     contexts = stored(
         alike.groupBy("head", "context")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count")).alias("one")), "contexts")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "count", "ahead")).alias("one")), "contexts")
     several = contexts.groupBy("head").agg(F.count("*").alias("contexts")).where("contexts > 1").select("head")
+    end = (F.col("start") + F.col("count") - 1 + length).alias("end")
     whole = (alike.join(contexts.where("copies > 1").select("head", "context"), ["head", "context"])
-             .select("doc_id", "start", (F.col("start") + F.col("count") - 1 + length).alias("end")))
-    copies = F.count("*").over(Window.partitionBy("string"))
-    single = (_strings(docs, contexts.join(several, "head").select("one.*"), length)
-              .withColumn("copies", copies).where("copies > 1")
+             .select("doc_id", "start", end))
+    # Blocks that repeat as a whole are settled. Where others have the same core, the strings of one of each kind are compared.
+    kind = Window.partitionBy("core", "whole", "ahead", "count").orderBy("doc_id", "start")
+    blocks = (_blocks(docs, contexts.join(several, "head").select("one.*"), length)
+              .withColumn("cores", F.count("*").over(Window.partitionBy("core"))).where("cores > 1")
+              .withColumn("copies", F.count("*").over(Window.partitionBy("core", "whole")))
+              .withColumn("nth", F.row_number().over(kind)))
+    single = (_strings(docs, blocks.where("cores > copies AND nth = 1").select("doc_id", "start", "count"), length)
+              .withColumn("copies", F.count("*").over(Window.partitionBy("string"))).where("copies > 1")
               .select("doc_id", "start", (F.col("start") + length).alias("end")))
-    return whole.union(single)
+    return whole.union(blocks.where("copies > 1").select("doc_id", "start", end)).union(single)
 
 
 def drop_repeats(docs: DataFrame, length: int = 200, batches: int = 4) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import uuid
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -144,6 +145,31 @@ def test_repeated_strings_go_everywhere(docs, texts, nothing):
     assert repeated_text.drop_repeats(nothing, length).count() == 0
 
 
+def test_repeats_that_break_off_at_many_places_go_whole(spark):
+    draw, length = random.Random(5), 200
+    passage = "".join(draw.choices("abcdefgh", k=700))
+    cuts = [(a, a + draw.randint(205, 450)) for a in (draw.randint(0, 240) for _ in range(60))]
+    # made-up texts: parts of one passage between other letters, some of them several times
+    texts = ["".join(draw.choices("xyz", k=draw.randint(0, 9))) + passage[a:b] + "".join(draw.choices("xyz", k=i % 4))
+             for i, (a, b) in enumerate(cuts + cuts[:9])]
+    seen = Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
+    gone = {i: len({j for k in range(len(t) - length + 1) if seen[t[k:k + length]] > 1 for j in range(k, k + length)})
+            for i, t in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeated_text.drop_repeats(docs, length).collect()} == gone
+
+
+def test_only_strings_near_the_ends_of_repeats_are_compared_alone(spark, monkeypatch):
+    draw = random.Random(3)
+    passages = ["".join(draw.choices("abcdefgh", k=400)) for _ in range(20)]
+    # made-up texts: the same passages, each time with another character after them
+    docs = spark.createDataFrame([(i, "".join(p + str(i) for p in passages)) for i in range(4)], "doc_id long, text string")
+    compared, strings = [], repeated_text._strings
+    monkeypatch.setattr(repeated_text, "_strings", lambda *args: compared.append(strings(*args)) or compared[-1])
+    assert {r.n_removed for r in repeated_text.drop_repeats(docs, 200).collect()} == {400 * 20}
+    assert sum(c.count() for c in compared) < 4 * 20 * 2 * repeated_text.BLOCK
+
+
 def test_lines_stay_in_their_first_document(docs, texts, nothing):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))

@@ -47,6 +47,9 @@ FROM tokens JOIN pieces USING (id)
 GROUP BY doc ORDER BY doc
 """
 
+#: Words to encode and texts to decode in one query: the more, the more memory each Python worker keeps.
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 5000, 100
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one line for each token, its bytes in base64 and its rank."""
@@ -75,7 +78,11 @@ class BytePairs:
         self.db.execute(f"CREATE TABLE {name} AS FROM loaded")
         self.db.unregister("loaded")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            yield from self._encode_some(words[at : at + WORDS_AT_ONCE])
+
+    def _encode_some(self, words: list[str]) -> list[bytes]:
         encoded = [word.encode() for word in words]
         places = np.concatenate([[0], np.cumsum([len(e) for e in encoded])]).astype(np.int32)
         letters = self.letters[np.frombuffer(b"".join(encoded), np.uint8)]
@@ -97,12 +104,15 @@ class BytePairs:
             return out
         if ids.min() < 0 or ids.max() >= self.size:
             raise ValueError("token id outside the vocabulary")
-        self.db.register("tokens", pa.table({
-            "doc": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
-            "pos": np.arange(len(ids), dtype=np.int32), "id": ids}))
-        found = self.db.sql(DECODE_SQL).fetchall()
-        for i, (text,) in zip(np.flatnonzero(sizes), found, strict=True):
-            out[i] = text.encode("latin-1")
+        for at in range(0, len(sizes), TEXTS_AT_ONCE):
+            some = sizes[at : at + TEXTS_AT_ONCE]
+            part = ids[offsets[at] : offsets[at + len(some)]]
+            self.db.register("tokens", pa.table({
+                "doc": np.repeat(np.arange(len(some), dtype=np.int32), some),
+                "pos": np.arange(len(part), dtype=np.int32), "id": part}))
+            found = self.db.sql(DECODE_SQL).fetchall()
+            for i, (text,) in zip(np.flatnonzero(some), found, strict=True):
+                out[at + i] = text.encode("latin-1")
         return out
 
 

@@ -40,14 +40,15 @@ class WordCodes:
     """Encodes texts through a table of the words seen so far.
 
     `encode_words` gives each word's token ids as the bytes of 32-bit integers. Words, and
-    chunks of several words (see `chunk_starts`), are remembered up to about `limit` bytes; then
-    the table starts afresh, which costs time and never changes a result. A word alone splits
-    into itself, so one table serves both.
+    chunks of several words (see `chunk_starts`), are remembered up to about `limit` bytes. Once
+    half of that is new, those not met since the last such time are forgotten; meeting one again
+    costs time and never changes a result. A word alone splits into itself, so one table serves both.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], limit: int = 150_000_000):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], limit: int = 40_000_000):
         self.encode_words, self.limit = encode_words, limit
         self.codes: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.size = 0
 
     def encode(self, part: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -59,20 +60,26 @@ class WordCodes:
             None, pa.py_buffer(np.append(starts, len(part.data)).astype(np.int64)),
             pa.py_buffer(np.ascontiguousarray(part.data))]).dictionary_encode()
         distinct = chunks.dictionary.to_pylist()
-        if self.size > self.limit:
-            self.codes, self.size = {}, 0
-        self._learn([c for c in distinct if c not in self.codes])
+        if self.size > self.limit // 2:
+            self.older, self.codes, self.size = self.codes, {}, 0
+        self._learn(self._unknown(distinct))
         codes = pa.array([self.codes[c] for c in distinct], pa.large_binary()).take(chunks.indices)
         _, places, ids = codes.buffers()
         places = np.frombuffer(places, np.int64)[: len(codes) + 1] // 4
         return np.frombuffer(ids, np.int32)[: places[-1]], places[np.searchsorted(starts, part.offsets)]
 
+    def _unknown(self, pieces: list[bytes]) -> list[bytes]:
+        """The pieces without known codes; codes of older ones are kept for longer."""
+        new = [p for p in pieces if p not in self.codes]
+        again = [p for p in new if p in self.older]
+        self._keep(again, [self.older.pop(p) for p in again])
+        return [p for p in new if p not in self.codes] if again else new
+
     def _learn(self, chunks: list[bytes]) -> None:
         split = [_SPLIT.findall(c.decode()) for c in chunks]
-        new = {word: word.encode() for word in sorted(set().union(*split))}
-        new = {word: data for word, data in new.items() if data not in self.codes}
+        new = self._unknown([word.encode() for word in sorted(set().union(*split))])
         if new:
-            self._keep(new.values(), self.encode_words(list(new)))
+            self._keep(new, self.encode_words([word.decode() for word in new]))
         several = [(c, words) for c, words in zip(chunks, split) if len(words) > 1]
         self._keep([c for c, _ in several], [b"".join(self.codes[w.encode()] for w in words) for _, words in several])
 

@@ -29,6 +29,8 @@ from shelfprice.llm.texts import texts
 from shelfprice.llm.word_codes import ENCODED_BYTES, WordCodes
 
 FRAME_BYTES = 1 << 18
+#: Memory for the codes of known words in each Python worker; the more, the fewer words are encoded again.
+WORD_TABLE_BYTES = 160_000_000
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 MANIFEST = "shard int, path string, n_docs long, n_tokens long"
 
@@ -124,7 +126,8 @@ def _codes(tokenizer_file: str) -> WordCodes:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True
     return WordCodes(lambda words: (array("i", e.ids).tobytes()
-                                    for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+                                    for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)),
+                     limit=WORD_TABLE_BYTES, splits=True)
 
 
 def arrow_address(folder: str) -> str:

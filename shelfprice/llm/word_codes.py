@@ -14,25 +14,49 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Text to encode at a time: the more, the fewer lookups of the same word.
 ENCODED_BYTES = 1 << 22
 _SPLIT = regex.compile(SPLIT_PATTERN)
-#: Bytes that can begin a white space character: ASCII's, and the first bytes of U+0085, U+00A0, U+1680, U+2000, U+3000.
-_MAY_BE_WHITE = np.zeros(256, bool)
-_MAY_BE_WHITE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
+
+
+def _kinds() -> np.ndarray:
+    """Each byte's kind: 2 ASCII letter, 3 digit, 4 sign, 5 apostrophe, 6 space, 7 other ASCII white space.
+
+    Others are 1, or 0 if they may be or begin white space or aren't printed.
+    """
+    kinds = np.zeros(256, np.uint8)
+    kinds[0x21:0x7F] = 4
+    kinds[0x80:] = 1
+    kinds[[0xC2, 0xE1, 0xE2, 0xE3]] = 0  # first bytes of U+0085, U+00A0, U+1680, U+2000, U+3000
+    kinds[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 2
+    kinds[0x30:0x3A] = 3
+    kinds[0x27], kinds[0x20], kinds[0x09:0x0E] = 5, 6, 7
+    return kinds
+
+
+_KINDS = _kinds()
+#: By the kinds of two neighbours (8 * first + second): whether to cut between them, and whether to cut before both.
+_BETWEEN, _BEFORE = np.zeros((8, 8), bool), np.zeros((8, 8), bool)
+_BETWEEN[2:6, 2:] = True
+_BETWEEN[[2, 3, 4, 4, 5, 5, 5], [2, 3, 4, 5, 4, 5, 2]] = False  # 's and the like are words
+_BETWEEN[7, 1:6] = True
+_BEFORE[6:, 1:6] = True
+_BETWEEN, _BEFORE = _BETWEEN.ravel(), _BEFORE.ravel()
 
 
 def chunk_starts(part: Texts) -> np.ndarray:
     """Places where the texts can be cut so that the pieces split into the same words as the whole.
 
-    The split pattern never joins a space to what stands before it, unless white space
-    stands on both sides. Texts are cut before every other space, and where they begin.
+    Texts are cut where they begin, where ASCII letters, digits, signs and white space meet, and
+    before the last of several white space characters, which the split pattern sets apart or joins
+    to the next word. Most pieces are single words; around other characters they may hold several.
     """
-    data, space = part.data, part.data == 0x20
-    cut = np.zeros(len(data), bool)
-    cut[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x80)
-    word_next = np.zeros(len(data), bool)
-    word_next[:-1] = ~_MAY_BE_WHITE[data[1:]]
-    word_next[part.offsets[1:][part.offsets[1:] > 0] - 1] = False  # what follows there is another text
-    cut = (cut | word_next) & space
-    cut[part.offsets[part.offsets < len(data)]] = True
+    kinds = _KINDS[part.data]
+    pairs = kinds[:-1] * np.uint8(8) + kinds[1:]
+    cut = np.zeros(len(kinds), bool)
+    cut[1:] = _BETWEEN[pairs]
+    before = _BEFORE[pairs]
+    edges = part.offsets[(part.offsets > 0) & (part.offsets < len(kinds))]
+    before[edges - 1] = False  # what follows there is another text
+    cut[:-1] |= before
+    cut[part.offsets[part.offsets < len(kinds)]] = True
     return np.flatnonzero(cut)
 
 
@@ -43,10 +67,12 @@ class WordCodes:
     chunks of several words (see `chunk_starts`), are remembered up to about `limit` bytes. Once
     half of that is new, those not met since the last such time are forgotten; meeting one again
     costs time and never changes a result. A word alone splits into itself, so one table serves both.
+    With `splits`, `encode_words` splits chunks into words itself and gets them as they are.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], limit: int = 40_000_000):
-        self.encode_words, self.limit = encode_words, limit
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], limit: int = 40_000_000,
+                 splits: bool = False):
+        self.encode_words, self.limit, self.splits = encode_words, limit, splits
         self.codes: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.size = 0
@@ -76,6 +102,10 @@ class WordCodes:
         return [p for p in new if p not in self.codes] if again else new
 
     def _learn(self, chunks: list[bytes]) -> None:
+        if self.splits:
+            if chunks:
+                self._keep(chunks, self.encode_words([c.decode() for c in chunks]))
+            return
         split = [_SPLIT.findall(c.decode()) for c in chunks]
         new = self._unknown([word.encode() for word in sorted(set().union(*split))])
         if new:

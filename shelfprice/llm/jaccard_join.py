@@ -1,8 +1,12 @@
 """Exact Jaccard join of documents on word shingles, by means of relations between sets.
 
 Every set is indexed under its first few shingles in a common order, rare ones first: two
-sets over the threshold share one of them. Two relations spare most comparisons:
+sets over the threshold share one of them. Three relations spare most comparisons:
 
+* Unrelated texts often share a shingle, and the more texts there are, the more of them do; hardly
+  any share a whole part of several shingles. Sets are cut into a few more parts than linked ones can
+  differ in. Sets that share a part, directly or over others, form a family, and only sets of one
+  family are compared. (Below a similarity of 75 % parts would be too small to tell sets apart.)
 * Index lists fall into blocks by set size, and blocks whose sizes or token positions can't
   give enough common shingles are skipped.
 * Sets that resemble each other closely form a star around a leader, and the leader's
@@ -20,7 +24,9 @@ comparison for each copy, not one for each pair.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +39,12 @@ from shelfprice.llm.texts import mix, shingle_sets, texts
 
 COMMON_SHINGLES = 1 << 20
 COUNTED_TOGETHER = 1 << 22
+#: Sets are divided into families from this similarity (in %) on.
+PARTS_FROM = 75
+#: Smallest sizes of the classes in which sets are cut into equally many parts.
+SIZE_CLASSES = [1, 2, 3]
+while SIZE_CLASSES[-1] < 1 << 40:
+    SIZE_CLASSES.append(SIZE_CLASSES[-1] * 3 // 2)
 #: Up to so many ids are sent to the texts; texts are shuffled to the ids beyond that.
 BROADCAST_IDS = 2_000_000
 
@@ -43,10 +55,10 @@ def _kept(table: DataFrame) -> DataFrame:
 
 
 def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the (at most `most`) shingles that most documents hold, and their places from rare to common.
+    """Sorted hashes of the (at most `most`) shingles that most documents hold, and how many documents hold each.
 
     Counts are summed over batches that leave out what they hold fewer than four times. The
-    result only sets the order in which shingles are indexed, so it never changes an answer.
+    result only sets which shingles and parts of a set are indexed, so it never changes an answer.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -68,10 +80,43 @@ def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
             yield counted()
 
     top = (docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas())
+           .orderBy(F.desc("n"), "shingle").limit(most).toPandas())
     hashes = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], (len(hashes) - order).astype(np.int32)
+    return hashes[order], top["n"].to_numpy(np.int64)[order]
+
+
+def most_apart(n: int, percent: int) -> int:
+    """How many shingles a set of n can have apart from a set linked to it, both ways together."""
+    return (100 - percent) * (n + 100 * n // percent) // (100 + percent)
+
+
+@lru_cache(maxsize=1000)
+def _part_starts(size_class: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts of sets of a size class begin among all hashes, and a number for each part."""
+    n_parts = 3 * (most_apart(SIZE_CLASSES[size_class + 1] - 1, percent) + 1) // 2 + 2
+    starts = np.arange(n_parts, dtype=np.uint64) * np.uint64((1 << 64) // n_parts)
+    return starts, mix(starts, size_class + 10)
+
+
+def rarest_parts(one: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts that lead to a set's family, given its sorted shingles and how rare each is.
+
+    Linked sets differ in `most_apart` parts at most, so of one more than that, taken in an order
+    that depends on the parts alone, they share one. Both must be cut alike: a set is cut for its own
+    size class and for those of larger sets that it can be linked to.
+    """
+    sums, rare = np.zeros(len(one) + 1, np.uint64), np.zeros(len(one) + 1, np.int64)
+    np.cumsum(mix(one, 4), out=sums[1:])
+    np.cumsum(rarity, out=rare[1:])
+    found = []
+    for size_class in range(bisect_right(SIZE_CLASSES, len(one)) - 1,
+                            bisect_right(SIZE_CLASSES, 100 * len(one) // percent)):
+        starts, numbers = _part_starts(size_class, percent)
+        places = np.append(np.searchsorted(one, starts), len(one))
+        parts = mix(np.diff(sums[places]) + numbers)
+        found.append(parts[np.lexsort((parts, -np.diff(rare[places])))[: most_apart(len(one), percent) + 1]])
+    return np.concatenate(found)
 
 
 def parities(one: np.ndarray) -> np.ndarray:
@@ -91,29 +136,44 @@ def _lists(found: list[np.ndarray]) -> pa.ListArray:
 
 
 def shingle_index(docs: DataFrame, size: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Each document's set size, two hashes of the whole set, its bitmap, and the shingles to index it under."""
-    hashes, places = common
+    """Each document's set size, two hashes of the set, its bitmap, its rarest parts, and the shingles to index it under."""
+    hashes, counts = common
+    # In sixteenths of a bit; shingles that aren't listed count as held by two documents.
+    bits = np.round(16 * np.log2(2 * counts.max(initial=2) / np.append(counts, 2))).astype(np.int64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts(batches):
-            sizes, keys, keys2, bitmaps, indexed = [], [], [], [], []
+            sizes, keys, keys2, bitmaps, parts, indexed = [], [], [], [], [], []
             for one in shingle_sets(part, size):
                 n = len(one)
                 sizes.append(n)
                 keys.append(mix(one, 1).sum(dtype=np.uint64))
                 keys2.append(mix(one, 2).sum(dtype=np.uint64))
                 bitmaps.append(parities(one))
+                rarity = np.full(n, bits[-1])
                 if len(hashes) and n:
                     at = np.minimum(np.searchsorted(hashes, one), len(hashes) - 1)
-                    one = one[np.argsort(np.where(hashes[at] == one, places[at], 0), kind="stable")]
+                    rarity = np.where(hashes[at] == one, bits[at], bits[-1])
+                parts.append(rarest_parts(one, rarity, percent) if n and percent >= PARTS_FROM else one[:0])
+                one = one[np.argsort(-rarity, kind="stable")]
                 indexed.append(one[: n - (percent * n + 99) // 100 + 1] if n else one)
             yield pa.RecordBatch.from_arrays(
                 [part.rows.column("doc_id"), pa.array(sizes, pa.int64()),
                  *(pa.array(np.array(k, np.uint64).view(np.int64)) for k in (keys, keys2)),
-                 _lists(bitmaps), _lists(indexed)], ["doc_id", "n", "key", "key2", "bitmap", "indexed"])
+                 _lists(bitmaps), _lists(parts), _lists(indexed)],
+                ["doc_id", "n", "key", "key2", "bitmap", "parts", "indexed"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n long, key long, key2 long, bitmap array<long>, indexed array<long>")
+        run, "doc_id long, n long, key long, key2 long, bitmap array<long>, parts array<long>, indexed array<long>")
+
+
+def families(sets: DataFrame) -> DataFrame:
+    """Families (id, family) of the sets that share a part with another, from their ids and parts."""
+    first = F.min("id").over(Window.partitionBy("part"))
+    found = components(sets.select("id", F.explode("parts").alias("part")).withColumn("first", first)
+                       .where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    return found.select(F.col("node").alias("id"), F.col("component").alias("family")).union(
+        found.select("component", "component").distinct())
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -172,9 +232,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text")
     index = _kept(shingle_index(docs, size, percent, common_shingles(docs, size)))
     distinct = (index.where("n > 0").groupBy("key", "key2")
-                .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("indexed").alias("indexed")))
-    lists = (distinct.select("id", "n", F.posexplode("indexed").alias("pos", "token"))
-             .select("token", "id", "n", (F.col("n") - F.col("pos")).alias("rest")).repartition("token"))
+                .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("parts").alias("parts"),
+                     F.first("indexed").alias("indexed")))
+    related, token = distinct, F.col("token")
+    if percent >= PARTS_FROM:
+        related = distinct.join(broadcast_if_small(_kept(families(distinct)), BROADCAST_IDS), "id")
+        token = F.xxhash64("token", "family")
+    lists = (related.select("*", F.posexplode("indexed").alias("pos", "token"))
+             .select(token.alias("token"), "id", "n", (F.col("n") - F.col("pos")).alias("rest")).repartition("token"))
     # In order of size, a set without a partner of fitting size next to it has none in the list.
     by_size = Window.partitionBy("token").orderBy("n", "id")
     lists = _kept(lists.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})

@@ -3,8 +3,9 @@
 Vectors are dealt to lists around trained centroids. A query scans the lists whose centroids
 it agrees with most. Within a list the vectors are rotated at random and read in blocks of
 dimensions: from the distance over the first dimensions a hypothesis test tells whether a
-vector can still beat the best ones so far, and most are given up after a block or two. What
-survives is scored on the original vectors in double precision.
+vector can still be among the best, given how well the best of a sample score. All queries of
+a list take each block together, as one matrix product. What survives is scored on the
+original vectors in double precision.
 """
 
 from __future__ import annotations
@@ -22,15 +23,21 @@ SAMPLE_ROWS = 20_000
 MAX_LISTS = 4096
 GROUP_ROWS = 4096
 DIMENSIONS_AT_ONCE = 16
+#: Vectors of the sample that tell each query which score its neighbours reach at least.
+BORDER_ROWS = 4096
+#: Numbers in the largest arrays of a scan.
+VALUES_AT_ONCE = 1 << 22
 CAUTION = 2.1
 
 
 @dataclass
 class Lists:
-    """Centroids of the lists, a random rotation and the number of lists to scan."""
+    """Centroids of the lists, a random rotation, some of the vectors and the number of lists to scan."""
 
     centroids: np.ndarray
     rotation: np.ndarray
+    some_ids: np.ndarray
+    some: np.ndarray
     probes: int
 
     def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
@@ -39,6 +46,15 @@ class Lists:
             return np.tile(np.arange(scores.shape[1]), (len(vectors), 1))
         return np.argpartition(-scores, count - 1, axis=1)[:, :count]
 
+    def borders(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+        """A score for each query that at least k vectors other than its own reach; -inf if too few are known."""
+        if len(self.some) < k:
+            return np.full(len(vectors), -np.inf)
+        scores = vectors @ self.some.T
+        scores[ids[:, None] == self.some_ids] = -np.inf
+        rounding = 1e-9 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(self.some, axis=1).max()
+        return np.partition(scores, -k, axis=1)[:, -k] - rounding
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
@@ -72,7 +88,8 @@ def fit_lists(base: DataFrame, rows: int, neighbours: int, seed: int = 5) -> Lis
         np.add.at(total, owner, distinct)
         filled = np.linalg.norm(total, axis=1) > 1e-9
         centroids[filled] = _unit(total[filled])
-    lists = Lists(centroids, np.linalg.qr(draw.normal(size=(x.shape[1],) * 2))[0], count)
+    lists = Lists(centroids, np.linalg.qr(draw.normal(size=(x.shape[1],) * 2))[0],
+                  sample["id"].to_numpy()[:BORDER_ROWS], x[:BORDER_ROWS], count)
     owner = lists.nearest(x, 1)[:, 0]
     ranks = []
     for at in draw.choice(len(x), min(300, len(x)), replace=False):
@@ -84,31 +101,35 @@ def fit_lists(base: DataFrame, rows: int, neighbours: int, seed: int = 5) -> Lis
     return lists
 
 
-def scan(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, rotation: np.ndarray,
-         k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query id, ids, scores) of the best k vectors for each query, itself left out."""
+def scan(queries: np.ndarray, query_ids: np.ndarray, borders: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+         rotation: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, ids and scores of each query's best k vectors that reach its border, itself left out."""
     size = vectors.shape[1]
-    turned, asked = vectors @ rotation, queries @ rotation
-    square = (vectors**2).sum(1)
-    for query, ask, query_id in zip(queries, asked, query_ids):
-        own = float((query**2).sum())
-        alive = np.flatnonzero(ids != query_id)
-        partial, border = np.zeros(len(alive)), None
+    turned, square = vectors @ rotation, (vectors**2).sum(1)
+    found = []
+    step = max(1, VALUES_AT_ONCE // vectors.size)
+    for at in range(0, len(queries), step):
+        asking, border = queries[at : at + step], borders[at : at + step]
+        asked = asking @ rotation
+        both = (asking**2).sum(1)[:, None] + square
+        # Squared distance that a vector of this length has if it scores just as well as the border.
+        most = np.maximum(both - 2 * border[:, None], 0)
+        alive, partial = query_ids[at : at + step, None] != ids, np.zeros(both.shape)
         for start in range(0, size, DIMENSIONS_AT_ONCE):
-            if len(alive) <= 2 * k:
-                break
             stop = min(start + DIMENSIONS_AT_ONCE, size)
-            partial += ((turned[alive, start:stop] - ask[start:stop]) ** 2).sum(1)
-            if border is None:
-                close = alive[np.argpartition(partial, 2 * k)[: 2 * k]]
-                border = np.partition((vectors[close] * query).sum(1), -k)[-k]
-            # Squared distance that a vector of this length has if it scores just as well as the border.
-            most = np.maximum(own + square[alive] - 2 * border, 0) * (1 + CAUTION / np.sqrt(stop)) ** 2
-            stays = partial * (size / stop) <= most + 1e-9 * (own + square[alive])
-            alive, partial = alive[stays], partial[stays]
-        scores = (vectors[alive] * query).sum(1)
-        best = np.lexsort((ids[alive], -scores))[:k]
-        yield query_id, ids[alive][best], scores[best]
+            one, other = asked[:, start:stop], turned[:, start:stop]
+            partial += (one**2).sum(1)[:, None] + (other**2).sum(1) - 2 * (one @ other.T)
+            caution = 1 + CAUTION / np.sqrt(stop) if stop < size else 1
+            alive &= ~(partial * (size / stop) > most * caution**2 + 1e-9 * both)
+            if np.count_nonzero(alive) * DIMENSIONS_AT_ONCE < alive.size:
+                break
+        query, vector = np.nonzero(alive)
+        scores = (vectors[vector] * asking[query]).sum(1)
+        order = np.lexsort((ids[vector], -scores, query))
+        query, vector, scores = query[order], vector[order], scores[order]
+        best = (np.arange(len(query)) - np.searchsorted(query, query) < k) & ~(scores < border[query])
+        found.append((query_ids[at + query[best]], ids[vector[best]], scores[best]))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -128,6 +149,14 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
     base, queries = base.where(right_size), queries.where(right_size)
     lists = fit_lists(base, base.count(), k)
 
+    def with_borders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                vectors = part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1)
+                ids = part.column("id").to_numpy(zero_copy_only=False)
+                yield part.append_column("border", pa.array(lists.borders(ids, vectors, k)))
+
     def deal(count: int):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -135,13 +164,13 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
                     vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
                     chosen = lists.nearest(vectors, count)
                     rows = pa.array(np.repeat(np.arange(len(chosen)), chosen.shape[1]))
-                    yield pa.RecordBatch.from_arrays(
-                        [*(batch.column(c).take(rows) for c in ("id", "vector")),
-                         pa.array(chosen.ravel().astype(np.int32))], ["id", "vector", "list"])
+                    yield batch.take(rows).append_column("list", pa.array(chosen.ravel().astype(np.int32)))
         return run
 
-    kind = "id long, vector array<double>, list int"
-    dealt, asking = base.mapInArrow(deal(1), kind), queries.mapInArrow(deal(lists.probes), kind)
+    kind, asked_kind = "id long, vector array<double>", "id long, vector array<double>, border double"
+    dealt = base.select("id", "vector").mapInArrow(deal(1), f"{kind}, list int")
+    asking = (queries.select("id", "vector").mapInArrow(with_borders, asked_kind)
+              .mapInArrow(deal(lists.probes), f"{asked_kind}, list int"))
 
     def groups(table: DataFrame) -> dict[int, int]:
         return {r.list: -(-r["count"] // GROUP_ROWS) for r in table.groupBy("list").count().collect()}
@@ -159,11 +188,9 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
     def search(one: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if one.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        found = list(scan(np.array(asked["vector"].tolist()), one["id"].to_numpy(), np.array(one["vector"].tolist()),
-                          asked["id"].to_numpy(), lists.rotation, k))
-        return pd.DataFrame({"query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]),
-                             "id": np.concatenate([i for _, i, _ in found]),
-                             "score": np.concatenate([s for _, _, s in found])})
+        found = scan(np.array(asked["vector"].tolist()), asked["id"].to_numpy(), asked["border"].to_numpy(),
+                     one["id"].to_numpy(), np.array(one["vector"].tolist()), lists.rotation, k)
+        return pd.DataFrame(dict(zip(("query_id", "id", "score"), found)))
 
     keys = ["list", "part", "ask"]
     found = (split(dealt, "part", "ask").groupBy(*keys).cogroup(split(asking, "ask", "part").groupBy(*keys))

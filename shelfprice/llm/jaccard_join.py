@@ -54,6 +54,16 @@ def _kept(table: DataFrame) -> DataFrame:
     return stored(table, "jaccard_join")
 
 
+def held_often(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes found at least four times in the given arrays, and how many times; empties the list to save memory."""
+    values = np.concatenate(held)
+    held.clear()
+    values.sort()
+    # In order, a hash found n times equals the third one after it n - 3 times.
+    often, counts = np.unique(values[:-3][values[:-3] == values[3:]], return_counts=True)
+    return often, counts + 3
+
+
 def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the (at most `most`) shingles that most documents hold, and how many documents hold each.
 
@@ -64,10 +74,8 @@ def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
         held, n = [], 0
 
         def counted() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 4
-            return pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])],
-                                              ["shingle", "n"])
+            values, counts = held_often(held)
+            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
         for part in texts(batches):
             for one in shingle_sets(part, size):
@@ -75,7 +83,7 @@ def common_shingles(docs: DataFrame, size: int, most: int = COMMON_SHINGLES) ->
                 n += len(one)
             if n > COUNTED_TOGETHER:
                 yield counted()
-                held, n = [], 0
+                n = 0
         if held:
             yield counted()
 

@@ -7,6 +7,7 @@ passes instead of a Python call for each word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
+#: Where the C library has it, returns the memory of freed objects to the system.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -80,10 +83,18 @@ class Texts:
         return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
+def release_memory() -> None:
+    """Return memory that is no longer used to the system: Spark keeps idle Python workers, each with what it holds."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def texts(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut batches into slices of about `limit` bytes of text; nulls count as empty texts.
 
-    A text is never cut: one longer than the limit makes a slice of its own.
+    A text is never cut: one longer than the limit makes a slice of its own. Unused memory is
+    released after each batch.
     """
     for batch in batches:
         values = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
@@ -98,6 +109,7 @@ def texts(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             to = min(to, len(values))
             yield Texts(batch.slice(at, to - at), data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
             at = to
+        release_memory()
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

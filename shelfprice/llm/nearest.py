@@ -25,11 +25,26 @@ GROUP_ROWS = 4096
 DIMENSIONS_AT_ONCE = 16
 #: Vectors of the sample that tell each query which score its neighbours reach at least.
 BORDER_ROWS = 4096
+#: Vectors to deal to their lists at a time.
+DEALT_AT_ONCE = 256
 #: Numbers in the largest arrays of a scan.
 VALUES_AT_ONCE = 1 << 22
 CAUTION = 2.1
 
 
+def _distances(asked: np.ndarray, turned: np.ndarray) -> Iterator[tuple[float, float, np.ndarray]]:
+    """Squared distances of rotated vectors over more and more dimensions, in one array that grows in place.
+
+    With them come the factor to all dimensions and the one by which they may then exceed a limit.
+    """
+    size, partial = turned.shape[1], np.zeros((len(asked), len(turned)))
+    for start in range(0, size, DIMENSIONS_AT_ONCE):
+        stop = min(start + DIMENSIONS_AT_ONCE, size)
+        one, other = asked[:, start:stop], turned[:, start:stop]
+        partial += (one**2).sum(1)[:, None] + (other**2).sum(1) - 2 * (one @ other.T)
+        yield size / stop, (1 + CAUTION / np.sqrt(stop)) ** 2 if stop < size else 1.0, partial
+
+
 @dataclass
 class Lists:
     """Centroids of the lists, a random rotation, some of the vectors and the number of lists to scan."""
@@ -46,14 +61,22 @@ class Lists:
             return np.tile(np.arange(scores.shape[1]), (len(vectors), 1))
         return np.argpartition(-scores, count - 1, axis=1)[:, :count]
 
-    def borders(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-        """A score for each query that at least k vectors other than its own reach; -inf if too few are known."""
+    def borders(self, ids: np.ndarray, vectors: np.ndarray, chosen: np.ndarray, k: int) -> np.ndarray:
+        """A score for each query that k vectors of its chosen lists reach; -inf if too few are known.
+
+        A scan with this border gives up none of these k, so it finds k neighbours at least.
+        """
         if len(self.some) < k:
             return np.full(len(vectors), -np.inf)
-        scores = vectors @ self.some.T
-        scores[ids[:, None] == self.some_ids] = -np.inf
-        rounding = 1e-9 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(self.some, axis=1).max()
-        return np.partition(scores, -k, axis=1)[:, -k] - rounding
+        both = (vectors**2).sum(1)[:, None] + (self.some**2).sum(1)
+        reached = vectors @ self.some.T
+        for factor, caution, partial in _distances(vectors @ self.rotation, self.some @ self.rotation):
+            np.minimum(reached, (both - partial * factor / caution) / 2, out=reached)
+        scanned = np.zeros((len(vectors), len(self.centroids)), bool)
+        np.put_along_axis(scanned, chosen, True, axis=1)
+        out = ~scanned[:, self.nearest(self.some, 1)[:, 0]] | (ids[:, None] == self.some_ids)
+        reached[out] = -np.inf
+        return np.partition(reached, -k, axis=1)[:, -k] - 1e-10 * both.max(axis=1)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -104,23 +127,17 @@ def fit_lists(base: DataFrame, rows: int, neighbours: int, seed: int = 5) -> Lis
 def scan(queries: np.ndarray, query_ids: np.ndarray, borders: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
          rotation: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, ids and scores of each query's best k vectors that reach its border, itself left out."""
-    size = vectors.shape[1]
     turned, square = vectors @ rotation, (vectors**2).sum(1)
     found = []
     step = max(1, VALUES_AT_ONCE // vectors.size)
     for at in range(0, len(queries), step):
         asking, border = queries[at : at + step], borders[at : at + step]
-        asked = asking @ rotation
         both = (asking**2).sum(1)[:, None] + square
         # Squared distance that a vector of this length has if it scores just as well as the border.
         most = np.maximum(both - 2 * border[:, None], 0)
-        alive, partial = query_ids[at : at + step, None] != ids, np.zeros(both.shape)
-        for start in range(0, size, DIMENSIONS_AT_ONCE):
-            stop = min(start + DIMENSIONS_AT_ONCE, size)
-            one, other = asked[:, start:stop], turned[:, start:stop]
-            partial += (one**2).sum(1)[:, None] + (other**2).sum(1) - 2 * (one @ other.T)
-            caution = 1 + CAUTION / np.sqrt(stop) if stop < size else 1
-            alive &= ~(partial * (size / stop) > most * caution**2 + 1e-9 * both)
+        alive = query_ids[at : at + step, None] != ids
+        for factor, caution, partial in _distances(asking @ rotation, turned):
+            alive &= ~(partial * factor > most * caution + 1e-9 * both)
             if np.count_nonzero(alive) * DIMENSIONS_AT_ONCE < alive.size:
                 break
         query, vector = np.nonzero(alive)
@@ -149,28 +166,21 @@ def nearest_neighbours(base: DataFrame, queries: DataFrame, k: int = 20) -> Data
     base, queries = base.where(right_size), queries.where(right_size)
     lists = fit_lists(base, base.count(), k)
 
-    def with_borders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                vectors = part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1)
-                ids = part.column("id").to_numpy(zero_copy_only=False)
-                yield part.append_column("border", pa.array(lists.borders(ids, vectors, k)))
-
-    def deal(count: int):
+    def deal(count: int, borders: bool = False):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-                    chosen = lists.nearest(vectors, count)
-                    rows = pa.array(np.repeat(np.arange(len(chosen)), chosen.shape[1]))
-                    yield batch.take(rows).append_column("list", pa.array(chosen.ravel().astype(np.int32)))
+            for part in (b.slice(at, DEALT_AT_ONCE) for b in batches for at in range(0, b.num_rows, DEALT_AT_ONCE)):
+                vectors = part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1)
+                chosen = lists.nearest(vectors, count)
+                if borders:
+                    ids = part.column("id").to_numpy(zero_copy_only=False)
+                    part = part.append_column("border", pa.array(lists.borders(ids, vectors, chosen, k)))
+                rows = pa.array(np.repeat(np.arange(len(chosen)), chosen.shape[1]))
+                yield part.take(rows).append_column("list", pa.array(chosen.ravel().astype(np.int32)))
         return run
 
-    kind, asked_kind = "id long, vector array<double>", "id long, vector array<double>, border double"
-    dealt = base.select("id", "vector").mapInArrow(deal(1), f"{kind}, list int")
-    asking = (queries.select("id", "vector").mapInArrow(with_borders, asked_kind)
-              .mapInArrow(deal(lists.probes), f"{asked_kind}, list int"))
+    dealt = base.select("id", "vector").mapInArrow(deal(1), "id long, vector array<double>, list int")
+    asking = queries.select("id", "vector").mapInArrow(
+        deal(lists.probes, borders=True), "id long, vector array<double>, border double, list int")
 
     def groups(table: DataFrame) -> dict[int, int]:
         return {r.list: -(-r["count"] // GROUP_ROWS) for r in table.groupBy("list").count().collect()}

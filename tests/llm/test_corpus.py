@@ -324,22 +324,23 @@ def test_neighbours_match_brute_force(spark):
 def test_lists_hand_on_only_vectors_that_can_be_among_the_nearest():
     draw = np.random.default_rng(4)
     x = draw.normal(size=(3000, 32))
+    x[500:560] = x[500]  # a group of equal vectors is given up as a whole, or not at all
     ids, rotation = np.arange(3000), np.linalg.qr(draw.normal(size=(32, 32)))[0]
     lists = nearest.Lists(x[:1], rotation, ids[:1000], x[:1000], 1)
-    borders = lists.borders(ids[:100], x[:100], 10)
+    borders = lists.borders(ids[:100], x[:100], np.zeros((100, 1), int), 10)
     scores = x[:100] @ x.T
     scores[ids[:100], ids[:100]] = -np.inf
-    best = np.argsort(-scores)[:, :10]
+    best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores))[:, :10]
     assert (np.sort(scores)[:, -10] >= borders).all()
-    found, handed_on = set(), 0
+    found, handed_on = set(), np.zeros(100, int)
     for at in range(0, 3000, 100):
         query, near, _ = nearest.scan(x[:100], ids[:100], borders, ids[at : at + 100], x[at : at + 100], rotation, 10)
         found |= set(zip(query.tolist(), near.tolist()))
-        handed_on += len(query)
+        handed_on += np.bincount(query, minlength=100)
     assert len(found & {(q, i) for q in range(100) for i in best[q].tolist()}) >= 0.97 * 1000
-    assert handed_on < 5 * 1000  # each list's ten best would be 30 times as many as the answers
+    assert handed_on.min() >= 10 and handed_on.sum() < 5 * 1000  # each list's ten best would be 30 times as many as the answers
     few = nearest.Lists(x[:1], rotation, ids[:5], x[:5], 1)
-    assert (few.borders(ids[:100], x[:100], 10) == -np.inf).all()
+    assert (few.borders(ids[:100], x[:100], np.zeros((100, 1), int), 10) == -np.inf).all()
 
 
 def test_texts_above_the_size_of_a_slice(spark):

@@ -248,11 +248,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         token = F.xxhash64("token", "family")
     lists = (related.select("*", F.posexplode("indexed").alias("pos", "token"))
              .select(token.alias("token"), "id", "n", (F.col("n") - F.col("pos")).alias("rest")).repartition("token"))
-    # In order of size, a set without a partner of fitting size next to it has none in the list.
+    # In order of size, a set without a partner of fitting size next to it has none in the list. Nor has
+    # one with too few shingles from this one on to be linked even to the smallest set there.
     by_size = Window.partitionBy("token").orderBy("n", "id")
-    lists = _kept(lists.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size)})
+    lists = _kept(lists.withColumns({"below": F.lag("n").over(by_size), "above": F.lead("n").over(by_size),
+                                     "smallest": F.first("n").over(by_size)})
                         .where(f"100 * below >= {percent} * n OR 100 * n >= {percent} * above")
-                        .drop("below", "above"))
+                        .where(f"{100 + percent} * rest >= {percent} * (n + smallest)")
+                        .drop("below", "above", "smallest"))
     needed = lists.select(F.col("id").alias("doc_id")).distinct()
     bitmaps = _kept(index.select("doc_id", "n", "bitmap").join(broadcast_if_small(needed, BROADCAST_IDS), "doc_id",
                                                                "left_semi").withColumnRenamed("doc_id", "id"))
@@ -270,34 +273,19 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     members = _kept(first.select("id", "n").join(followers, "id", "left").select(
         "id", "n", F.coalesce("leader", "id").alias("leader"), F.coalesce("lost", F.lit(0)).alias("lost")))
 
-    # Index lists in blocks: one row for each star and size class under each token.
-    step = float(np.log(100 / percent)) if percent < 100 else 1e-9
-    block = F.floor(F.log("n") / step)
-    blocks = (lists.join(members.select("id", "leader"), "id").withColumn("block", block)
-              .groupBy("token", "leader", "block")
-              .agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("rest").alias("rest")))
-    a = blocks.select("token", "block", *(F.col(c).alias(f"{c}_a") for c in ("leader", "low", "high", "rest")))
-    b = blocks.select("token", F.explode(F.array([F.col("block") + i for i in (-1, 0, 1)])).alias("block"),
-                      *(F.col(c).alias(f"{c}_b") for c in ("leader", "low", "high", "rest")))
-    pairs = (a.join(b, ["token", "block"])
-             .where("leader_a < leader_b")
-             .where(f"100 * high_a >= {percent} * low_b AND 100 * high_b >= {percent} * low_a")
-             .where(f"{100 + percent} * least(rest_a, rest_b) >= {percent} * (low_a + low_b)")
-             .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")).distinct())
+    # Edited versions of one text are mostly linked to that text, if not to each other.
+    links = _kept(_overlaps(_most_shared(_central_sets(lists, members), bitmaps).where(possible).select("a", "b"),
+                            docs, size).where(enough).select("a", "b")
+                  .union(followers.select(F.col("id").alias("a"), F.col("leader").alias("b"))))
+    found = components(links)
+
+    pairs = star_pairs(lists, members, found, percent)
     stars = members.groupBy("leader").agg(F.min("n").alias("low"), F.max("lost").alias("far"))
     one, other = (stars.select(F.col("leader").alias(x), F.col("low").alias(f"low_{x}"), F.col("far").alias(f"far_{x}"))
                   for x in "ab")
-    pairs = _kept(_most_shared(pairs, bitmaps).join(one, "a").join(other, "b")
-                  .where(f"{100 + percent} * (most + far_a + far_b) >= {percent} * (low_a + low_b)"))
-
-    # Each star's likeliest partner first: most other pairs then lie within one component.
-    likeliest = F.max_by(F.struct("a", "b"), F.struct(F.col("most") / (F.col("n_a") + F.col("n_b")), "a", "b"))
-    best = (pairs.where(possible).groupBy("a").agg(likeliest.alias("pair"))
-            .union(pairs.where(possible).groupBy("b").agg(likeliest.alias("pair"))).select("pair.*").distinct())
-    links = _kept(_overlaps(best, docs, size).where(enough).select("a", "b")
-                  .union(followers.select(F.col("id").alias("a"), F.col("leader").alias("b"))))
-    found = components(links)
-    compared = _kept(_overlaps(_across(pairs, found).select("a", "b"), docs, size))
+    pairs = (_most_shared(pairs, bitmaps).join(one, "a").join(other, "b")
+             .where(f"{100 + percent} * (most + far_a + far_b) >= {percent} * (low_a + low_b)"))
+    compared = _kept(_overlaps(pairs.select("a", "b"), docs, size))
     more = compared.where(enough).select("a", "b")
     if not more.isEmpty():
         links = links.union(more)
@@ -313,6 +301,44 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def _central_sets(lists: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each leader and the central set of the longest index list that holds the leader.
+
+    Central is the set with the fewest rarer shingles: a text rather than its edited versions.
+    """
+    central = lists.groupBy("token").agg(
+        F.count("*").alias("sets"), F.max_by("id", F.struct(F.col("rest") / F.col("n"), -F.col("id"))).alias("b"))
+    leaders = members.where("id = leader").select("id")
+    return (lists.join(leaders, "id").join(central, "token").groupBy(F.col("id").alias("a"))
+            .agg(F.max_by("b", F.struct("sets", "token")).alias("b")).where("a != b"))
+
+
+def star_pairs(lists: DataFrame, members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of leaders in different components whose stars hold sets that may be linked by their index lists.
+
+    Lists are joined in blocks, one row for each star and size class under each token. Lists within
+    one component are left out, so a large group of near copies isn't paired with itself.
+    """
+    step = float(np.log(100 / percent)) if percent < 100 else 1e-9
+    placed = (members.join(found.withColumnRenamed("node", "leader"), "leader", "left")
+              .select("id", "leader", F.coalesce("component", "leader").alias("within")))
+    token = Window.partitionBy("token")
+    blocks = _kept(lists.join(placed, "id")
+                   .withColumns({"first": F.min("within").over(token), "last": F.max("within").over(token)})
+                   .where("first != last").withColumn("block", F.floor(F.log("n") / step))
+                   .groupBy("token", "leader", "within", "block")
+                   .agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("rest").alias("rest")))
+    columns = ("leader", "within", "low", "high", "rest")
+    a = blocks.select("token", "block", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = blocks.select("token", F.explode(F.array([F.col("block") + i for i in (-1, 0, 1)])).alias("block"),
+                      *(F.col(c).alias(f"{c}_b") for c in columns))
+    return (a.join(b, ["token", "block"])
+            .where("leader_a < leader_b AND within_a != within_b")
+            .where(f"100 * high_a >= {percent} * low_b AND 100 * high_b >= {percent} * low_a")
+            .where(f"{100 + percent} * least(rest_a, rest_b) >= {percent} * (low_a + low_b)")
+            .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")).distinct())
+
+
 def _across(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs (a, b) whose sets lie in different components so far."""
     one, other = (found.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")

@@ -124,6 +124,39 @@ def test_jaccard_components_lose_no_link(docs, texts, nothing, size, percent):
     assert jaccard_join.jaccard_components(nothing, size, percent).count() == 0
 
 
+def test_edited_versions_of_one_text_are_not_all_paired(spark, monkeypatch):
+    draw = random.Random(8)
+
+    def edited(text, n):
+        text = list(text)
+        for at in draw.sample(range(0, len(text), 5), n):
+            text[at] = f"new{at}.{draw.randrange(3)}"  # a few versions share each edit
+        return text
+
+    # made-up texts: most versions are linked to the first text only, some to a version that isn't linked to it
+    first = [f"word{i}" for i in range(400)]
+    versions = [first] + [edited(first, 4 + i % 4) for i in range(150)]
+    for _ in range(5):
+        versions.append(edited(first, 12))
+        versions.append(edited(versions[-1], 2))
+    sets = [{tuple(v[k:k + 4]) for k in range(len(v) - 3)} for v in versions]
+    label = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    assert label.count(0) > 150 and len(set(label)) > 5
+
+    paired, most_shared = [], jaccard_join._most_shared
+    monkeypatch.setattr(jaccard_join, "_most_shared",
+                        lambda pairs, bitmaps: paired.append(pairs.count()) or most_shared(pairs, bitmaps))
+    texts = spark.createDataFrame([(i, " ".join(v)) for i, v in enumerate(versions)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.jaccard_components(texts, 4, 85).collect()}
+    assert got == dict(enumerate(label))
+    assert sum(paired) < 10 * len(versions)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(5, 60)] + [(90, 80), (80, 80)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**{i: 5 for i in range(6, 61)}, 90: 80}
